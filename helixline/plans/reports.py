@@ -323,3 +323,152 @@ SELECT item_id, max(name) OVER w AS name, result, n AS "count", CAST(sum(n) OVER
        CAST(n AS DOUBLE) * 100 / CAST(sum(n) OVER w AS DOUBLE) AS ratio
 FROM counts WINDOW w AS (PARTITION BY item_id)"""
 )
+
+_DISEASE_IN = "('disease_high', 'disease_avg', 'disease_low')"
+
+FLATTEN_REPORT_ITEMS_SQL = (
+    "WITH " + REPORT_ITEMS_SQL + """
+SELECT report_id, barcode, product_id, section, item_id, name, result, brief_result, multiple, lr_num,
+       mutation_advice, result_advice, genes
+FROM report_items"""
+)
+
+FLATTEN_DISEASE_ITEMS_SQL = (
+    "WITH " + REPORT_ITEMS_SQL + f"""
+SELECT report_id, barcode, section, item_id, name, multiple, lr_num, mutation_advice, result_advice, genes
+FROM report_items WHERE section IN {_DISEASE_IN}"""
+)
+
+FLATTEN_STANDARD_ITEMS_SQL = (
+    "WITH " + REPORT_ITEMS_SQL + """
+SELECT report_id, barcode, section, item_id, name, result, brief_result, genes
+FROM report_items WHERE section IN ('drug', 'trait', 'inherited', 'nutrition')"""
+)
+
+FLATTEN_FITNESS_ITEMS_SQL = (
+    "WITH " + REPORT_ITEMS_SQL + """
+SELECT report_id, barcode, section, category_id, item_id, name, result, brief_result, genes
+FROM report_items WHERE section IN ('fitness_category', 'fitness_detail')"""
+)
+
+DISEASE_RESULT_LABELS_SQL = (
+    "WITH " + REPORT_ITEMS_SQL + f"""
+SELECT report_id, section, item_id, name, coalesce(mutation_advice, '') || coalesce(',' || result_advice, '') AS result
+FROM report_items WHERE section IN {_DISEASE_IN}"""
+)
+
+NESTED_DISTRIBUTION_SQL = (
+    "WITH " + LABELLED_ITEMS_SQL + """,
+counts AS (SELECT item_id, result, max(name) AS name, count(*) AS n FROM accepted GROUP BY item_id, result),
+totals AS (SELECT item_id, max(name) AS name, sum(n) AS total FROM counts GROUP BY item_id)
+SELECT t.item_id, t.name, CAST(t.total AS BIGINT) AS total,
+       list({'result': c.result, 'count': c.n, 'ratio': CAST(c.n AS DOUBLE) * 100 / CAST(t.total AS DOUBLE)} ORDER BY c.result) AS results
+FROM totals t JOIN counts c USING (item_id)
+GROUP BY t.item_id, t.name, t.total"""
+)
+
+PROCESSED_ITEM_NAMES_SQL = (
+    "WITH " + LABELLED_ITEMS_SQL + """
+SELECT DISTINCT name FROM (SELECT item_id, max(name) AS name FROM accepted GROUP BY item_id)"""
+)
+
+DISTRIBUTION_BY_PRODUCT_SQL = (
+    "WITH " + LABELLED_ITEMS_SQL + """,
+counts AS (SELECT product_id, item_id, result, max(name) AS name, count(*) AS n FROM accepted GROUP BY ALL)
+SELECT product_id, item_id, max(name) OVER w AS name, result, n AS "count", CAST(sum(n) OVER w AS BIGINT) AS total,
+       CAST(n AS DOUBLE) * 100 / CAST(sum(n) OVER w AS DOUBLE) AS ratio
+FROM counts WINDOW w AS (PARTITION BY product_id, item_id)"""
+)
+
+MONTHLY_ITEM_DISTRIBUTION_SQL = (
+    "WITH " + LABELLED_ITEMS_SQL + """,
+counts AS (
+  SELECT strftime(timezone('UTC', creation_time), '%Y-%m') AS month, item_id, result, max(name) AS name, count(*) AS n
+  FROM accepted WHERE creation_time IS NOT NULL GROUP BY ALL)
+SELECT month, item_id, max(name) OVER w AS name, result, n AS "count", CAST(sum(n) OVER w AS BIGINT) AS total,
+       CAST(n AS DOUBLE) * 100 / CAST(sum(n) OVER w AS DOUBLE) AS ratio
+FROM counts WINDOW w AS (PARTITION BY month, item_id)"""
+)
+
+# Exact distinct kits per item: what the sketch-based job estimates.
+EXACT_ITEM_BARCODES_SQL = (
+    "WITH " + LABELLED_ITEMS_SQL + """
+SELECT item_id, count(DISTINCT barcode) AS barcodes FROM accepted GROUP BY item_id"""
+)
+
+GENOTYPE_DISTRIBUTION_SQL = (
+    "WITH " + REPORT_ITEMS_SQL + """,
+genes AS (
+  SELECT g.point, g.genotype FROM report_items, unnest(genes) AS t(g)
+  WHERE """ + non_blank_sql("g.point") + " AND " + non_blank_sql("g.genotype") + """
+),
+counts AS (SELECT point, genotype, count(*) AS n FROM genes GROUP BY ALL)
+SELECT point, genotype, n AS "count", CAST(sum(n) OVER w AS BIGINT) AS total,
+       CAST(n AS DOUBLE) * 100 / CAST(sum(n) OVER w AS DOUBLE) AS ratio
+FROM counts WINDOW w AS (PARTITION BY point)"""
+)
+
+LATEST_REPORT_PER_BARCODE_SQL = """
+SELECT barCode AS barcode, _id AS report_id, productId AS product_id, creationTime AS creation_time, report_count
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY barCode ORDER BY creationTime DESC NULLS LAST, _id DESC) AS rn,
+         count(*) OVER (PARTITION BY barCode) AS report_count
+  FROM reports WHERE barCode IS NOT NULL
+) WHERE rn = 1"""
+
+REISSUE_RESULT_CHANGES_SQL = (
+    "WITH " + LABELLED_ITEMS_SQL + """,
+ordered AS (
+  SELECT barCode AS barcode, _id,
+         row_number() OVER (PARTITION BY barCode ORDER BY creationTime DESC NULLS LAST, _id DESC) AS rn
+  FROM reports WHERE barCode IS NOT NULL
+),
+pairs AS (
+  SELECT l.barcode, p._id AS previous_report_id, l._id AS latest_report_id
+  FROM ordered l JOIN ordered p ON l.barcode = p.barcode AND l.rn = 1 AND p.rn = 2
+),
+per_report AS (SELECT report_id, item_id, max(result) AS result FROM accepted GROUP BY ALL),
+prev AS (SELECT pairs.*, item_id, result FROM pairs JOIN per_report ON report_id = previous_report_id),
+last AS (SELECT pairs.*, item_id, result FROM pairs JOIN per_report ON report_id = latest_report_id)
+SELECT coalesce(prev.barcode, last.barcode) AS barcode, coalesce(prev.item_id, last.item_id) AS item_id,
+       coalesce(prev.previous_report_id, last.previous_report_id) AS previous_report_id,
+       coalesce(prev.latest_report_id, last.latest_report_id) AS latest_report_id,
+       prev.result AS previous_result, last.result AS latest_result
+FROM prev FULL OUTER JOIN last ON prev.barcode = last.barcode AND prev.item_id = last.item_id
+WHERE prev.result IS DISTINCT FROM last.result"""
+)
+
+REPORT_SECTION_COUNTS_SQL = (
+    "WITH " + LABELLED_ITEMS_SQL + """,
+item_counts AS (SELECT report_id, count(*) AS items, sum(coalesce(len(genes), 0)) AS genes FROM report_items GROUP BY ALL),
+accepted_counts AS (SELECT report_id, count(*) AS accepted FROM accepted GROUP BY ALL)
+SELECT r._id AS report_id, r.barCode AS barcode, coalesce(i.items, 0)::BIGINT AS items,
+       coalesce(a.accepted, 0)::BIGINT AS accepted, coalesce(i.genes, 0)::BIGINT AS genes
+FROM reports r LEFT JOIN item_counts i ON i.report_id = r._id LEFT JOIN accepted_counts a ON a.report_id = r._id"""
+)
+
+REPORT_REJECTS_SQL = (
+    "WITH " + REPORT_ITEMS_SQL + """,
+checked AS (
+  SELECT *,
+    CASE WHEN NOT """ + non_blank_sql("item_id") + """ THEN 'blank_id'
+         WHEN NOT """ + non_blank_sql("name") + """ THEN 'blank_name'
+         WHEN NOT """ + non_blank_sql(
+        f"CASE WHEN section IN {_DISEASE_IN} THEN coalesce(mutation_advice, '') || coalesce(',' || result_advice, '') ELSE result END"
+    ) + """ THEN 'blank_result' END AS dist_reason,
+    CASE WHEN NOT """ + non_blank_sql("item_id") + """ THEN 'blank_id'
+         WHEN NOT """ + non_blank_sql("name") + f""" THEN 'blank_name'
+         WHEN section NOT IN {_DISEASE_IN} AND NOT """ + non_blank_sql("result") + """ THEN 'blank_result' END AS load_reason
+  FROM report_items
+)
+SELECT 'distribution' AS purpose, _id AS report_id, NULL AS section, NULL AS item_id, NULL AS point, 'no_result_detail' AS reason
+FROM reports WHERE resultDetail IS NULL
+UNION ALL SELECT 'load', _id, NULL, NULL, NULL, 'no_result_detail' FROM reports WHERE resultDetail IS NULL
+UNION ALL SELECT 'load', _id, NULL, NULL, NULL, 'no_barcode' FROM reports WHERE barCode IS NULL
+UNION ALL SELECT 'distribution', report_id, section, item_id, NULL, dist_reason FROM checked WHERE dist_reason IS NOT NULL
+UNION ALL SELECT 'load', report_id, section, item_id, NULL, load_reason FROM checked
+  WHERE barcode IS NOT NULL AND load_reason IS NOT NULL
+UNION ALL SELECT 'load', report_id, section, item_id, g.point, 'bad_genotype'
+  FROM checked, unnest(genes) AS t(g)
+  WHERE barcode IS NOT NULL AND load_reason IS NULL AND (g IS NULL OR g.point IS NULL OR g.genotype IS NULL)"""
+)
