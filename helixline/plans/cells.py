@@ -141,3 +141,119 @@ def before_after_bulk_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     target = bulk_load(C.before_after_cells(parsed, version), f"{root}/cells", str(version), BULK_FILES)
     return spark.read.parquet(target).select("rowkey", "family", "qualifier", "value", "version")
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the jobs above.
+# ---------------------------------------------------------------------------------------
+
+from helixline.plans.reports import REPORT_ITEMS_SQL, non_blank_sql  # noqa: E402
+
+_DISEASE_IN = "('disease_high', 'disease_avg', 'disease_low')"
+
+# Accepted items of the cell load, with their candidate cells.
+LOAD_CELLS_SQL = (
+    REPORT_ITEMS_SQL
+    + """,
+load_items AS (
+  SELECT * FROM report_items
+  WHERE barcode IS NOT NULL AND """ + non_blank_sql("item_id") + " AND " + non_blank_sql("name")
+    + f" AND (section IN {_DISEASE_IN} OR " + non_blank_sql("result") + """)
+),
+field_cells AS (
+  SELECT report_id, item_id || ':' || barcode AS rowkey, 'info' AS family, q.qualifier, q.value, section
+  FROM load_items, unnest(CASE WHEN section IN """ + _DISEASE_IN + """ THEN [
+      {'qualifier': 'product', 'value': coalesce(product_id, '')}, {'qualifier': 'name', 'value': coalesce(name, '')},
+      {'qualifier': 'multiple', 'value': coalesce(multiple, '')}, {'qualifier': 'lr', 'value': coalesce(lr_num, '')},
+      {'qualifier': 'mutation', 'value': coalesce(mutation_advice, '')}, {'qualifier': 'result', 'value': coalesce(result_advice, '')}]
+    ELSE [
+      {'qualifier': 'product', 'value': coalesce(product_id, '')}, {'qualifier': 'name', 'value': coalesce(name, '')},
+      {'qualifier': 'result', 'value': coalesce(result, '')}, {'qualifier': 'briefResult', 'value': coalesce(brief_result, '')}]
+    END) AS t(q)
+),
+gene_cells AS (
+  SELECT report_id, item_id || ':' || barcode AS rowkey, 'info' AS family, g.point AS qualifier, g.genotype AS value, section
+  FROM load_items, unnest(genes) AS t(g) WHERE g.point IS NOT NULL AND g.genotype IS NOT NULL
+)"""
+)
+
+STANDARD_ITEM_CELLS_SQL = (
+    "WITH " + LOAD_CELLS_SQL + f"""
+SELECT report_id, rowkey, family, qualifier, value FROM field_cells WHERE section NOT IN {_DISEASE_IN}"""
+)
+DISEASE_ITEM_CELLS_SQL = (
+    "WITH " + LOAD_CELLS_SQL + f"""
+SELECT report_id, rowkey, family, qualifier, value FROM field_cells WHERE section IN {_DISEASE_IN}"""
+)
+GENOTYPE_CELLS_SQL = "WITH " + LOAD_CELLS_SQL + "\nSELECT report_id, rowkey, family, qualifier, value FROM gene_cells"
+
+REPORT_CELL_LOAD_SQL = (
+    "WITH " + LOAD_CELLS_SQL + """
+SELECT rowkey, family, qualifier, max(value) AS value
+FROM (SELECT rowkey, family, qualifier, value FROM field_cells UNION ALL SELECT rowkey, family, qualifier, value FROM gene_cells)
+GROUP BY ALL"""
+)
+
+NEWEST_CELLS_SQL = """
+SELECT rowkey, family, qualifier, value, version FROM (
+  SELECT *, row_number() OVER (PARTITION BY rowkey, family, qualifier ORDER BY version DESC, value DESC) AS rn
+  FROM result_cells) WHERE rn = 1"""
+
+ROW_CELL_MAPS_SQL = (
+    "WITH newest AS (" + NEWEST_CELLS_SQL + """)
+SELECT rowkey, map_from_entries(list({'k': family || ':' || qualifier, 'v': value})) AS cells, count(*)::INT AS cell_count
+FROM newest GROUP BY rowkey"""
+)
+
+CELL_TABLE_EXPORT_SQL = (
+    "WITH newest AS (" + NEWEST_CELLS_SQL + """)
+SELECT rowkey, rowkey || chr(9) || string_agg(value || chr(9), '' ORDER BY family, qualifier) AS line
+FROM newest GROUP BY rowkey"""
+)
+
+CELL_TABLE_DRIFT_SQL = (
+    "WITH " + LOAD_CELLS_SQL + """,
+loaded AS (
+  SELECT rowkey, family, qualifier, max(value) AS value
+  FROM (SELECT rowkey, family, qualifier, value FROM field_cells UNION ALL SELECT rowkey, family, qualifier, value FROM gene_cells)
+  GROUP BY ALL),
+current AS (""" + NEWEST_CELLS_SQL + """)
+SELECT coalesce(l.rowkey, c.rowkey) AS rowkey, coalesce(l.family, c.family) AS family,
+       coalesce(l.qualifier, c.qualifier) AS qualifier,
+       CASE WHEN c.rowkey IS NULL THEN 'only_loaded' WHEN l.rowkey IS NULL THEN 'only_table' ELSE 'changed' END AS status,
+       l.value AS loaded_value, c.value AS table_value
+FROM loaded l FULL OUTER JOIN current c USING (rowkey, family, qualifier)
+WHERE l.rowkey IS NULL OR c.rowkey IS NULL OR l.value <> c.value"""
+)
+
+INCREMENTAL_REPORT_LOAD_SQL = (
+    "WITH " + LOAD_CELLS_SQL.replace(
+        "FROM reports r,", "FROM (SELECT * FROM reports WHERE creationTime >= TIMESTAMPTZ '2024-07-01 00:00:00+00') r,"
+    ) + """,
+loaded AS (
+  SELECT rowkey, family, qualifier, max(value) AS value, (SELECT max(version) + 1 FROM result_cells) AS version
+  FROM (SELECT rowkey, family, qualifier, value FROM field_cells UNION ALL SELECT rowkey, family, qualifier, value FROM gene_cells)
+  GROUP BY ALL),
+all_cells AS (SELECT rowkey, family, qualifier, value, version FROM result_cells UNION ALL SELECT * FROM loaded)
+SELECT rowkey, family, qualifier, value, version FROM (
+  SELECT *, row_number() OVER (PARTITION BY rowkey, family, qualifier ORDER BY version DESC, value DESC) AS rn
+  FROM all_cells) WHERE rn = 1"""
+)
+
+# Fields of a line: split at tabs after all tabs at its end are removed (none when empty).
+_BULK_FIELDS = "CASE WHEN regexp_replace(value, '\\t+$', '') = '' THEN []::VARCHAR[] ELSE string_split(regexp_replace(value, '\\t+$', ''), chr(9)) END"
+
+BULK_LINE_REJECTS_SQL = f"""
+WITH parsed AS (SELECT line_id, file_path, value, {_BULK_FIELDS} AS f FROM bulk_lines)
+SELECT line_id, file_path, value, len(f)::INT AS field_count,
+       CASE WHEN len(f) < 3 THEN 'too_few_fields' ELSE 'empty_rowkey' END AS reason
+FROM parsed WHERE len(f) < 3 OR f[1] = ''"""
+
+# The bulk-loaded cells without their run-time version.
+BEFORE_AFTER_BULK_LOAD_SQL = f"""
+WITH parsed AS (SELECT {_BULK_FIELDS} AS f FROM bulk_lines),
+good AS (SELECT f FROM parsed WHERE len(f) >= 3 AND f[1] <> '')
+SELECT rowkey, 'info' AS family, qualifier, max(value) AS value FROM (
+  SELECT f[1] AS rowkey, 'before' AS qualifier, f[2] AS value FROM good
+  UNION ALL SELECT f[1], 'after', f[3] FROM good)
+GROUP BY ALL"""

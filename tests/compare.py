@@ -27,8 +27,11 @@ def _norm(v):
 
 
 def _map_norm(v):
+    """Like _norm, but dicts are maps: compared as their entries sorted by key."""
     if isinstance(v, dict):
         return tuple(sorted((_map_norm(k), _map_norm(x)) for k, x in v.items()))
+    if isinstance(v, (Row, list, tuple)):
+        return tuple(_map_norm(x) for x in v)
     return _norm(v)
 
 
@@ -69,9 +72,7 @@ def duckdb_rows(tables_dir: str, sql: str, maps: bool = False):
 
 def spark_rows(df, maps: bool = False):
     norm = _map_norm if maps else _norm
-    if maps:
-        return [tuple(norm(x) for x in r) for r in df.collect()]
-    return [norm(r) for r in df.collect()]
+    return [norm(tuple(r)) for r in df.collect()]
 
 
 def assert_same(df, tables_dir: str, sql: str, maps: bool = False, drop=()):
