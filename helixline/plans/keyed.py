@@ -98,3 +98,58 @@ def cache_json_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     entries = read_table(spark, tables_dir, "cache_entries")
     plain = entries.where(F.col("field").isNull() & F.col("key").startswith("report:json:"))
     return K.decode_distribution_json(plain)
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the jobs above, with their default parameters.
+# ---------------------------------------------------------------------------------------
+
+COUNTER_RUNNING_TOTALS_SQL = """
+SELECT key, seq, delta, CAST(sum(delta) OVER (PARTITION BY key ORDER BY seq ROWS UNBOUNDED PRECEDING) AS BIGINT) AS value
+FROM counter_deltas"""
+
+COUNTER_FINAL_VALUES_SQL = """
+SELECT key, CAST(sum(delta) AS BIGINT) AS value, count(*) AS updates, max(seq) AS last_seq FROM counter_deltas GROUP BY key"""
+
+COLLECTION_SIZES_SQL = "SELECT key, count(*) AS size FROM score_members GROUP BY key"
+
+SORTED_SET_RANK_SLICE_SQL = """
+WITH ranked AS (
+  SELECT key, member, score, row_number() OVER (PARTITION BY key ORDER BY score, member) - 1 AS rank,
+         count(*) OVER (PARTITION BY key) AS size
+  FROM score_members)
+SELECT key, member, score, rank FROM ranked
+WHERE rank >= greatest(size - 10, 0) AND rank <= least(size - 1, size - 1)"""
+
+SCORE_RANGE_PAGE_SQL = """
+WITH ranked AS (
+  SELECT key, member, score, row_number() OVER (PARTITION BY key ORDER BY score DESC, member DESC) - 1 AS position
+  FROM score_members WHERE score BETWEEN 100 AND 500)
+SELECT key, member, score, position FROM ranked WHERE position >= 5 AND position < 25"""
+
+SCORE_RANGE_DROP_SQL = "SELECT key, member, score FROM score_members WHERE score < 0 OR score > 10"
+
+SCORE_UNION_STORE_SQL = """
+SELECT 'rank:union:items' AS key, member, sum(score) AS score
+FROM score_members WHERE starts_with(key, 'rank:item:') GROUP BY member"""
+
+_ALIVE = "(expires_at IS NULL OR expires_at > TIMESTAMPTZ '2024-12-01 00:00:00+00')"
+
+CACHE_LOOKUP_SQL = f"""
+SELECT r.request_id, r.key, r.field, e.value
+FROM key_requests r LEFT JOIN (SELECT * FROM cache_entries WHERE {_ALIVE}) e
+  ON e.key = r.key AND e.field IS NOT DISTINCT FROM r.field"""
+
+CACHE_KEY_EXISTS_SQL = f"""
+SELECT request_id, key FROM key_requests r
+WHERE EXISTS (SELECT 1 FROM cache_entries e WHERE e.key = r.key AND {_ALIVE})"""
+
+CACHE_DELETE_KEYS_SQL = """
+SELECT key, field, value, expires_at FROM cache_entries e
+WHERE NOT EXISTS (SELECT 1 FROM key_requests r WHERE r.key = e.key AND r.field IS NULL)
+  AND NOT EXISTS (SELECT 1 FROM key_requests r WHERE r.key = e.key AND r.field = e.field)"""
+
+CACHE_KEY_MATCH_SQL = """
+SELECT DISTINCT key FROM cache_entries WHERE regexp_full_match(key, 'report:hash:KT0.00000.*', 's')"""
+
+CACHE_EXPIRY_SQL = f"SELECT key, field, value, expires_at FROM cache_entries WHERE {_ALIVE}"

@@ -151,3 +151,85 @@ def decoded_event_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log event bodies decoded as text, malformed bytes replaced rather than failing the job."""
     events = read_table(spark, tables_dir, "flume_events")
     return L.decoded_bodies(events).select("seq", F.col("value").alias("line"), "malformed")
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the jobs above.
+# ---------------------------------------------------------------------------------------
+
+from helixline.plans.reports import REPORT_ITEMS_SQL  # noqa: E402
+
+# Fields of a line: split at tabs after all tabs at its end are removed (none when empty).
+LOG_FIELDS_SQL = (
+    "CASE WHEN regexp_replace(value, '\\t+$', '') = '' THEN []::VARCHAR[] "
+    "ELSE string_split(regexp_replace(value, '\\t+$', ''), chr(9)) END"
+)
+
+# Typed lines and their document keys.
+LOG_DOCUMENTS_SQL = f"""
+parsed AS (SELECT line_id, {LOG_FIELDS_SQL} AS f FROM log_lines),
+typed AS (
+  SELECT line_id, f, len(f) AS field_count,
+         CASE len(f) WHEN 13 THEN 'item_count' WHEN 8 THEN 'remove' WHEN 9 THEN 'inherit' END AS type
+  FROM parsed),
+docs AS (
+  SELECT line_id, type, f, to_json(f) AS content,
+         CASE type WHEN 'item_count' THEN f[1] ELSE f[2] END AS barcode,
+         CASE type WHEN 'remove' THEN f[5] WHEN 'inherit' THEN f[4] END AS item_id
+  FROM typed WHERE type IS NOT NULL),
+keyed AS (SELECT *, barcode || type || coalesce(item_id, '') AS uniq_id FROM docs),
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY uniq_id ORDER BY line_id DESC) AS rn FROM keyed) WHERE rn = 1),
+pairs AS (SELECT line_id, f[2] AS barcode, f[6] AS item FROM parsed WHERE len(f) >= 7)"""
+
+CLASSIFY_LOG_LINES_SQL = "WITH " + LOG_DOCUMENTS_SQL + "\nSELECT line_id, field_count::INT AS field_count, type FROM typed"
+
+REPORT_LOG_BACKFILL_SQL = (
+    "WITH " + LOG_DOCUMENTS_SQL + "\nSELECT uniq_id, type, barcode, item_id, content FROM latest"
+)
+
+DUPLICATE_LOG_IDS_SQL = (
+    "WITH " + LOG_DOCUMENTS_SQL + """
+SELECT uniq_id, count(*) AS lines, count(DISTINCT f) AS contents, max(line_id) AS last_line_id
+FROM keyed GROUP BY uniq_id HAVING count(*) >= 2"""
+)
+
+LOG_DOCUMENT_COUNTS_SQL = (
+    "WITH " + LOG_DOCUMENTS_SQL + """
+SELECT type, count(*) AS documents, count(DISTINCT barcode) AS barcodes FROM latest GROUP BY type"""
+)
+
+BARCODE_LOG_ACTIVITY_SQL = (
+    "WITH " + LOG_DOCUMENTS_SQL + """
+SELECT barcode, count(*) FILTER (WHERE type = 'item_count') AS item_count_docs,
+       count(*) FILTER (WHERE type = 'remove') AS remove_docs, count(*) FILTER (WHERE type = 'inherit') AS inherit_docs
+FROM latest GROUP BY barcode"""
+)
+
+REMOVAL_SUMMARY_BACKFILL_SQL = (
+    "WITH " + LOG_DOCUMENTS_SQL + """
+SELECT barcode, len(list_sort(list(DISTINCT item)))::INT AS count, list_sort(list(DISTINCT item)) AS items
+FROM pairs GROUP BY barcode"""
+)
+
+REMOVED_ITEM_POPULARITY_SQL = (
+    "WITH " + LOG_DOCUMENTS_SQL + """,
+counted AS (SELECT item, count(*) AS lines, count(DISTINCT barcode) FILTER (WHERE barcode <> '') AS barcodes
+            FROM pairs GROUP BY item)
+SELECT item, lines, barcodes, dense_rank() OVER (ORDER BY barcodes DESC)::INT AS rank FROM counted"""
+)
+
+# Exact distinct kits per removed item: what the sketch-based job estimates.
+EXACT_REMOVED_ITEM_BARCODES_SQL = (
+    "WITH " + LOG_DOCUMENTS_SQL + """
+SELECT item, count(DISTINCT barcode) FILTER (WHERE barcode <> '') AS barcodes FROM pairs GROUP BY item"""
+)
+
+REMOVED_ITEMS_IN_REPORTS_SQL = (
+    "WITH " + LOG_DOCUMENTS_SQL + ",\n" + REPORT_ITEMS_SQL + """,
+removals AS (SELECT DISTINCT f[2] AS barcode, f[5] AS item_id FROM typed WHERE type = 'remove'),
+per_kit AS (SELECT barCode AS barcode, count(*) AS reports FROM reports WHERE barCode IS NOT NULL GROUP BY ALL),
+listed AS (SELECT DISTINCT barcode, item_id FROM report_items WHERE barcode IS NOT NULL AND item_id IS NOT NULL)
+SELECT r.barcode, r.item_id, coalesce(k.reports, 0) AS reports, l.item_id IS NOT NULL AS listed
+FROM removals r LEFT JOIN per_kit k ON k.barcode = r.barcode
+LEFT JOIN listed l ON l.barcode = r.barcode AND l.item_id = r.item_id"""
+)
