@@ -153,3 +153,17 @@ CACHE_KEY_MATCH_SQL = """
 SELECT DISTINCT key FROM cache_entries WHERE regexp_full_match(key, 'report:hash:KT0.00000.*', 's')"""
 
 CACHE_EXPIRY_SQL = f"SELECT key, field, value, expires_at FROM cache_entries WHERE {_ALIVE}"
+
+CACHE_JSON_DECODE_SQL = """
+WITH plain AS (SELECT key, value FROM cache_entries WHERE field IS NULL AND starts_with(key, 'report:json:')),
+checked AS (SELECT key, value, coalesce(json_valid(value), false) AS parses FROM plain),
+objects AS (SELECT key, value::JSON AS j FROM checked WHERE parses),
+decoded AS (
+  SELECT key, json_type(j) = 'OBJECT' AS valid, j ->> '$.id' AS item_id, j ->> '$.name' AS name,
+         TRY_CAST(j ->> '$.retioCount' AS BIGINT) AS retio_count,
+         from_json(j -> '$.resultRetios', '[{"result": "VARCHAR", "count": "BIGINT", "ratio": "DOUBLE"}]') AS result_ratios
+  FROM objects)
+SELECT key, valid, CASE WHEN valid THEN item_id END, CASE WHEN valid THEN name END,
+       CASE WHEN valid THEN retio_count END, CASE WHEN valid THEN result_ratios END
+FROM decoded
+UNION ALL SELECT key, false, NULL, NULL, NULL, NULL FROM checked WHERE NOT parses"""

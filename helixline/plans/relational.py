@@ -92,3 +92,36 @@ def word_length_udf(spark: SparkSession, tables_dir: str) -> DataFrame:
     words.createOrReplaceTempView("words")
     spark.sql(WORD_LENGTH_FUNCTION)
     return spark.sql(WORD_LENGTHS)
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the jobs above.
+# ---------------------------------------------------------------------------------------
+
+# Person lines split at commas after trailing commas are removed, with strict integer typing.
+_PERSON_FIELDS_SQL = """
+parsed AS (
+  SELECT line_id, value, CASE WHEN regexp_replace(value, ',+$', '') = '' THEN []::VARCHAR[]
+                              ELSE string_split(regexp_replace(value, ',+$', ''), ',') END AS f
+  FROM person_lines),
+typed AS (
+  SELECT line_id, value, f,
+         CASE WHEN regexp_full_match(f[1], '[+-]?[0-9]+') THEN TRY_CAST(f[1] AS INTEGER) END AS id,
+         f[2] AS name,
+         CASE WHEN regexp_full_match(f[3], '[+-]?[0-9]+') THEN TRY_CAST(f[3] AS INTEGER) END AS age
+  FROM parsed)"""
+
+PERSON_FILE_QUERY_SQL = (
+    "WITH " + _PERSON_FIELDS_SQL + """
+SELECT id, name, age FROM typed WHERE len(f) >= 3 AND id IS NOT NULL AND age IS NOT NULL AND age > 20"""
+)
+
+PERSON_LINE_REJECTS_SQL = (
+    "WITH " + _PERSON_FIELDS_SQL + """
+SELECT line_id, value, CASE WHEN len(f) < 3 THEN 'too_few_fields' WHEN id IS NULL THEN 'bad_id' ELSE 'bad_age' END AS reason
+FROM typed WHERE len(f) < 3 OR id IS NULL OR age IS NULL"""
+)
+
+JDBC_TABLE_LOAD_SQL = "SELECT id, name, age, created_at, dt FROM jdbc_rows"
+
+CATALOG_TABLE_LIST_SQL = "SELECT * FROM (VALUES " + ", ".join(f"('{t}')" for t in INPUT_TABLES) + ") AS t(tableName)"
