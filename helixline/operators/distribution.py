@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 def result_counts(items: DataFrame, group=()) -> DataFrame:
     """Occurrences of each (item, result), with the greatest name seen for that pair.
 
-    Partial aggregation runs before the shuffle, so a hot item or kit costs one row per
-    task rather than one per occurrence.
+    The occurrences are counted per (item, result, name) first: a hash aggregate with a
+    partial step before the shuffle, so a hot item or kit costs one row per task rather
+    than one per occurrence, and no input row is sorted. Picking the greatest name (a
+    string maximum, which needs a sort-based aggregate) then runs only over those counts.
     """
-    return items.groupBy(*group, "item_id", "result").agg(
-        F.count(F.lit(1)).alias("count"), F.max("name").alias("name")
+    by_name = items.groupBy(*group, "item_id", "result", "name").agg(F.count(F.lit(1)).alias("count"))
+    return by_name.groupBy(*group, "item_id", "result").agg(
+        F.sum("count").alias("count"), F.max("name").alias("name")
     )
 
 
