@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from helixline.functions.columns import non_blank
-from helixline.operators.items import DISEASE_NAMES, ITEM_FIELDS, disease_label, flatten_items
+from helixline.operators.items import DISEASE_NAMES, disease_label, flatten_items
 
 REJECT_COLUMNS = ("purpose", "report_id", "section", "item_id", "point", "reason")
 
@@ -22,21 +22,24 @@ def _report_rows(reports: DataFrame, purpose: str, condition, reason: str) -> Da
     )
 
 
-def report_rejects(reports: DataFrame) -> DataFrame:
+def report_rejects(reports: DataFrame, purposes=("distribution", "load")) -> DataFrame:
     """Rejects of the distribution and of the cell load, in one pass over the items.
 
     Report level: no_result_detail (both purposes), no_barcode (load). Item level, first
     reason that applies: blank_id, blank_name, blank_result (the distribution checks the
     labelled result of every item; the load checks the result of non-disease items only).
     Genotype level (load): bad_genotype for an entry of an accepted item whose point or
-    genotype is null.
+    genotype is null, a null entry included.
     """
-    report_level = (
-        _report_rows(reports, "distribution", F.col("resultDetail").isNull(), "no_result_detail")
-        .unionByName(_report_rows(reports, "load", F.col("resultDetail").isNull(), "no_result_detail"))
-        .unionByName(_report_rows(reports, "load", F.col("barCode").isNull(), "no_barcode"))
-    )
-    items = flatten_items(reports, fields=ITEM_FIELDS)
+    load = "load" in purposes
+    report_level = _report_rows(reports, "distribution", F.col("resultDetail").isNull(), "no_result_detail")
+    if load:
+        report_level = report_level.unionByName(
+            _report_rows(reports, "load", F.col("resultDetail").isNull(), "no_result_detail")
+        ).unionByName(_report_rows(reports, "load", F.col("barCode").isNull(), "no_barcode"))
+    # Only the checked leaves are read; genotype lists only for the load's genotype checks.
+    fields = ("section", "item_id", "name", "result", "mutation_advice", "result_advice") + (("genes",) if load else ())
+    items = flatten_items(reports, fields=fields)
     is_disease = F.col("section").isin(*DISEASE_NAMES)
     label = F.when(is_disease, disease_label(F.col("mutation_advice"), F.col("result_advice"))).otherwise(
         F.col("result")
@@ -44,18 +47,19 @@ def report_rejects(reports: DataFrame) -> DataFrame:
     id_name = F.when(~non_blank("item_id"), "blank_id").when(~non_blank("name"), "blank_name")
     dist_reason = id_name.when(~non_blank(label), "blank_result")
     load_reason = id_name.when(~is_disease & ~non_blank("result"), "blank_result")
-    checks = F.array(
-        F.struct(F.lit("distribution").alias("purpose"), dist_reason.alias("reason")),
-        F.when(
-            F.col("barcode").isNotNull(),
-            F.struct(F.lit("load").alias("purpose"), load_reason.alias("reason")),
-        ),
-    )
-    item_level = items.select("report_id", "section", "item_id", "genes", F.inline(F.array_compact(checks)))
-    bad_genes = F.filter("genes", lambda g: g.isNull() | g["point"].isNull() | g["genotype"].isNull())
+    checks = [F.struct(F.lit("distribution").alias("purpose"), dist_reason.alias("reason"))]
+    if load:
+        checks.append(
+            F.when(F.col("barcode").isNotNull(), F.struct(F.lit("load").alias("purpose"), load_reason.alias("reason")))
+        )
+    carried = ["report_id", "section", "item_id"] + (["genes"] if load else [])
+    item_level = items.select(*carried, F.inline(F.array_compact(F.array(*checks))))
     rejected_items = item_level.where(F.col("reason").isNotNull()).select(
         "purpose", "report_id", "section", "item_id", F.lit(None).cast("string").alias("point"), "reason"
     )
+    if not load:
+        return report_level.unionByName(rejected_items)
+    bad_genes = F.filter("genes", lambda g: g.isNull() | g["point"].isNull() | g["genotype"].isNull())
     gene_rows = item_level.where((F.col("purpose") == "load") & F.col("reason").isNull()).select(
         "purpose",
         "report_id",

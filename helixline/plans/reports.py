@@ -23,7 +23,7 @@ from helixline.operators.items import (
     labelled_items,
 )
 from helixline.operators.rejects import report_rejects as reject_rows
-from helixline.session import input_tag, work_path
+from helixline.session import checkpoint_root, input_tag, work_path
 from helixline.sinks.versioned import read_current, upsert
 from helixline.sources.tables import read_table, table_path
 
@@ -94,6 +94,7 @@ def run_distribution_job(spark: SparkSession, reports_path: str, out_root: str,
     The per-(item, result) counts are computed once and checkpointed, so the publications
     reuse them instead of rescanning the reports.
     """
+    checkpoint_root(spark)
     version = version if version is not None else int(time.time() * 1000)
     reports = spark.read.parquet(reports_path)
     counts = dist.result_counts(distribution_items(reports)).checkpoint()
@@ -101,7 +102,7 @@ def run_distribution_job(spark: SparkSession, reports_path: str, out_root: str,
     records = dist.distribution_records(dist.nest_distribution(counts))
     upsert(records, f"{out_root}/distribution_json", batch_id=version)
     upsert(dist.processed_names(counts), f"{out_root}/processed_names", batch_id=version)
-    reject_rows(reports).write.mode("overwrite").parquet(f"{out_root}/rejects/batch_id={version}")
+    reject_rows(reports, ("distribution",)).write.mode("overwrite").parquet(f"{out_root}/rejects/batch_id={version}")
     return {"shares": shares, "records": records, "counts": counts}
 
 

@@ -8,12 +8,16 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-# Settings every job assumes: UTC wall clock, adaptive execution with skew splitting.
+# Settings every job assumes: UTC wall clock, adaptive execution that coalesces small
+# shuffle partitions toward the advisory size and splits skewed join partitions, and scan
+# splits sized so a task's share of a large table fits comfortably in executor memory.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.ui.enabled": "false",
 }
 

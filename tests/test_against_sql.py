@@ -69,3 +69,15 @@ def test_job_matches_sql(spark, data_root, folder, job, sql, options):
     tables = f"{data_root}/{folder}"
     drop = tuple(o for o in options if o != "maps")
     assert_same(job(spark, tables), tables, sql, maps="maps" in options, drop=drop)
+
+
+def test_distribution_job_publishes_rejects_and_names(spark, sf001, tmp_path):
+    """The full job writes the distribution's rejects and processed names beside its result."""
+    out = str(tmp_path / "job")
+    result = reports.run_distribution_job(spark, f"{sf001}/reports.parquet", out, version=7)
+    assert_same(result["shares"], sf001, reports.ITEM_RESULT_DISTRIBUTION_SQL)
+    rejects = spark.read.parquet(f"{out}/rejects").drop("batch_id")
+    sql = f"SELECT * FROM ({reports.REPORT_REJECTS_SQL}) WHERE purpose = 'distribution'"
+    assert_same(rejects.select("purpose", "report_id", "section", "item_id", "point", "reason"), sf001, sql)
+    names = spark.read.parquet(f"{out}/processed_names").select("name")
+    assert_same(names, sf001, reports.PROCESSED_ITEM_NAMES_SQL)
