@@ -189,35 +189,34 @@ def reissue_result_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Items whose result differs between a kit's latest report and the one before it.
 
     The latest and previous reports come from two partial aggregations (no per-kit sort),
-    so a kit with very many re-issues never gathers them in one task.
+    so a kit with very many re-issues never gathers them in one task. The two reports of
+    each kit are tagged with their role once; the accepted items of just those reports are
+    pivoted into previous and latest results by conditional aggregation.
     """
     reports = _reports(spark, tables_dir).where(F.col("barCode").isNotNull())
-    order = F.struct("creationTime", "_id")
-    keyed = reports.select(F.col("barCode").alias("barcode"), "_id", order.alias("o"))
+    keyed = reports.select(F.col("barCode").alias("barcode"), F.struct("creationTime", "_id").alias("o"))
     latest = keyed.groupBy("barcode").agg(F.max("o").alias("latest"))
-    previous = (
+    pairs = (
         keyed.join(latest, "barcode")
         .where(F.col("o") < F.col("latest"))
-        .groupBy("barcode", "latest")
-        .agg(F.max("o").alias("previous"))
+        .groupBy("barcode")
+        .agg(F.max("o").alias("previous"), F.max("latest").alias("latest"))
+        .select("barcode", F.col("previous._id").alias("previous_report_id"), F.col("latest._id").alias("latest_report_id"))
     )
-    pairs = previous.select(
-        "barcode",
-        F.col("previous._id").alias("previous_report_id"),
-        F.col("latest._id").alias("latest_report_id"),
-    )
-    wanted = pairs.select(F.col("previous_report_id").alias("report_id")).union(
-        pairs.select(F.col("latest_report_id").alias("report_id"))
+    roles = pairs.select(
+        "barcode", "previous_report_id", "latest_report_id",
+        F.inline(F.array(
+            F.struct(F.col("previous_report_id").alias("report_id"), F.lit(False).alias("is_latest")),
+            F.struct(F.col("latest_report_id").alias("report_id"), F.lit(True).alias("is_latest")),
+        )),
     )
-    items = distribution_items(reports.join(wanted.withColumnRenamed("report_id", "_id"), "_id", "left_semi"), {"report_id": "_id"})
-    per_report = items.groupBy("report_id", "item_id").agg(F.max("result").alias("result"))
-    prev = pairs.join(per_report.withColumnRenamed("report_id", "previous_report_id"), "previous_report_id")
-    last = pairs.join(per_report.withColumnRenamed("report_id", "latest_report_id"), "latest_report_id")
-    keys = ["barcode", "previous_report_id", "latest_report_id", "item_id"]
-    both = prev.withColumnRenamed("result", "previous_result").join(
-        last.withColumnRenamed("result", "latest_result"), keys, "full_outer"
+    items = distribution_items(reports, {"report_id": "_id"}).select("report_id", "item_id", "result")
+    tagged = items.join(roles, "report_id")
+    per_item = tagged.groupBy("barcode", "previous_report_id", "latest_report_id", "item_id").agg(
+        F.max(F.when(~F.col("is_latest"), F.col("result"))).alias("previous_result"),
+        F.max(F.when(F.col("is_latest"), F.col("result"))).alias("latest_result"),
     )
-    return both.where(~F.col("previous_result").eqNullSafe(F.col("latest_result"))).select(
+    return per_item.where(~F.col("previous_result").eqNullSafe(F.col("latest_result"))).select(
         "barcode", "item_id", "previous_report_id", "latest_report_id", "previous_result", "latest_result"
     )
 
