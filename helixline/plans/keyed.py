@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helixline.operators import keyed as K
+from helixline.plans.reports import NESTED_DISTRIBUTION_SQL as _NESTED_DISTRIBUTION_SQL
 from helixline.session import input_tag, work_path
 from helixline.sources.tables import read_table, table_path
 
@@ -93,6 +94,42 @@ def cache_expiry(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> Da
     )
 
 
+def published_distribution_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check each distribution record published in the cache against the current reports.
+
+    One row per valid cached record with an item id: ``missing`` when the item has no
+    accepted result any more, ``changed`` when its total or any result's count differs,
+    ``current`` otherwise. Both sides are one row per item before they are joined.
+    """
+    from helixline.operators import distribution as dist
+    from helixline.operators.items import distribution_items
+
+    entries = read_table(spark, tables_dir, "cache_entries")
+    plain = entries.where(F.col("field").isNull() & F.col("key").startswith("report:json:"))
+    cached = K.decode_distribution_json(plain).where(F.col("valid") & F.col("item_id").isNotNull())
+    counts = dist.result_counts(distribution_items(read_table(spark, tables_dir, "reports")))
+    current = dist.nest_distribution(counts).select(
+        "item_id",
+        F.col("total").alias("current_total"),
+        F.transform("results", lambda r: F.struct(r["result"].alias("result"), r["count"].alias("count"))).alias("_now"),
+    )
+    joined = cached.join(current, "item_id", "left")
+    before = F.array_sort(
+        F.transform("result_ratios", lambda r: F.struct(r["result"].alias("result"), r["count"].alias("count")))
+    )
+    status = (
+        F.when(F.col("current_total").isNull(), "missing")
+        .when(
+            ~F.col("retio_count").eqNullSafe(F.col("current_total")) | ~before.eqNullSafe(F.col("_now")),
+            "changed",
+        )
+        .otherwise("current")
+    )
+    return joined.select(
+        "key", "item_id", F.col("retio_count").alias("cached_total"), "current_total", status.alias("status")
+    )
+
+
 def cache_json_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cached JSON distribution records turned back into typed rows."""
     entries = read_table(spark, tables_dir, "cache_entries")
@@ -163,7 +200,20 @@ decoded AS (
          TRY_CAST(j ->> '$.retioCount' AS BIGINT) AS retio_count,
          from_json(j -> '$.resultRetios', '[{"result": "VARCHAR", "count": "BIGINT", "ratio": "DOUBLE"}]') AS result_ratios
   FROM objects)
-SELECT key, valid, CASE WHEN valid THEN item_id END, CASE WHEN valid THEN name END,
-       CASE WHEN valid THEN retio_count END, CASE WHEN valid THEN result_ratios END
+SELECT key, valid, CASE WHEN valid THEN item_id END AS item_id, CASE WHEN valid THEN name END AS name,
+       CASE WHEN valid THEN retio_count END AS retio_count, CASE WHEN valid THEN result_ratios END AS result_ratios
 FROM decoded
 UNION ALL SELECT key, false, NULL, NULL, NULL, NULL FROM checked WHERE NOT parses"""
+
+# Status of every valid cached distribution record against the current reports.
+PUBLISHED_DISTRIBUTION_DRIFT_SQL = (
+    "WITH cached AS (" + CACHE_JSON_DECODE_SQL + "),\ncurrent AS (" + _NESTED_DISTRIBUTION_SQL + ")" + """
+SELECT c.key, c.item_id, c.retio_count AS cached_total, n.total AS current_total,
+       CASE WHEN n.item_id IS NULL THEN 'missing'
+            WHEN c.retio_count IS DISTINCT FROM n.total
+              OR list_sort(list_transform(c.result_ratios, lambda x: {'result': x.result, 'count': x.count}))
+                 IS DISTINCT FROM list_transform(n.results, lambda x: {'result': x.result, 'count': x.count})
+            THEN 'changed' ELSE 'current' END AS status
+FROM cached c LEFT JOIN current n ON n.item_id = c.item_id
+WHERE c.valid AND c.item_id IS NOT NULL"""
+)

@@ -60,6 +60,7 @@ CASES = [
     (keyed.cache_key_match, keyed.CACHE_KEY_MATCH_SQL, ()),
     (keyed.cache_expiry, keyed.CACHE_EXPIRY_SQL, ()),
     (keyed.cache_json_decode, keyed.CACHE_JSON_DECODE_SQL, ()),
+    (keyed.published_distribution_drift, keyed.PUBLISHED_DISTRIBUTION_DRIFT_SQL, ()),
 ]
 
 
