@@ -101,13 +101,19 @@ def published_distribution_drift(spark: SparkSession, tables_dir: str) -> DataFr
     accepted result any more, ``changed`` when its total or any result's count differs,
     ``current`` otherwise. Both sides are one row per item before they are joined.
     """
+    entries = read_table(spark, tables_dir, "cache_entries")
+    return distribution_drift(entries, read_table(spark, tables_dir, "reports"))
+
+
+def distribution_drift(entries: DataFrame, reports: DataFrame) -> DataFrame:
+    """Status of each cached distribution record (plain ``report:json:`` entries) against
+    the distribution the reports give now."""
     from helixline.operators import distribution as dist
     from helixline.operators.items import distribution_items
 
-    entries = read_table(spark, tables_dir, "cache_entries")
     plain = entries.where(F.col("field").isNull() & F.col("key").startswith("report:json:"))
     cached = K.decode_distribution_json(plain).where(F.col("valid") & F.col("item_id").isNotNull())
-    counts = dist.result_counts(distribution_items(read_table(spark, tables_dir, "reports")))
+    counts = dist.result_counts(distribution_items(reports))
     current = dist.nest_distribution(counts).select(
         "item_id",
         F.col("total").alias("current_total"),

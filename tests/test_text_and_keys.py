@@ -152,3 +152,14 @@ def test_published_json_decodes_back(spark, sf001):
         source = nested[r["item_id"]]
         assert source["name"] == name and r["retio_count"] == source["total"]
         assert [(x["result"], x["count"]) for x in r["result_ratios"]] == [(x["result"], x["count"]) for x in source["results"]]
+
+
+def test_freshly_published_records_are_current(spark, sf001):
+    from helixline.plans.keyed import distribution_drift
+
+    published = reports.distribution_json(spark, sf001)
+    entries = published.select(
+        F.concat(F.lit("report:json:"), "key").alias("key"), F.lit(None).cast("string").alias("field"), "value"
+    )
+    statuses = {r["status"] for r in distribution_drift(entries, spark.read.parquet(f"{sf001}/reports.parquet")).collect()}
+    assert statuses == {"current"}
