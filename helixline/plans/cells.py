@@ -14,6 +14,7 @@ from helixline.session import input_tag, work_path
 from helixline.sinks.files import bulk_load, export_text
 from helixline.sinks.versioned import read_batches
 from helixline.sources.tables import read_table, reports_since, table_path
+from helixline.plans.reports import REPORT_ITEMS_SQL, non_blank_sql
 
 # Writers used by the report load, whatever the skew of its row keys.
 LOAD_WRITERS = 16
@@ -147,7 +148,6 @@ def before_after_bulk_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Reference SQL (DuckDB dialect) for the jobs above.
 # ---------------------------------------------------------------------------------------
 
-from helixline.plans.reports import REPORT_ITEMS_SQL, non_blank_sql  # noqa: E402
 
 _DISEASE_IN = "('disease_high', 'disease_avg', 'disease_low')"
 

@@ -12,6 +12,7 @@ from helixline.operators.items import ALL_SECTIONS, flatten_items
 from helixline.session import input_tag, work_path
 from helixline.sinks.versioned import VERSION, read_current, upsert
 from helixline.sources.tables import read_table, table_path
+from helixline.plans.reports import REPORT_ITEMS_SQL
 
 SKETCH_LG_K = 14
 
@@ -157,7 +158,6 @@ def decoded_event_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Reference SQL (DuckDB dialect) for the jobs above.
 # ---------------------------------------------------------------------------------------
 
-from helixline.plans.reports import REPORT_ITEMS_SQL  # noqa: E402
 
 # Fields of a line: split at tabs after all tabs at its end are removed (none when empty).
 LOG_FIELDS_SQL = (

@@ -94,22 +94,23 @@ def removal_summaries_table(spark: SparkSession, table: str) -> DataFrame:
 
 # ---- cumulative removals ------------------------------------------------------------------
 
-def _accumulate_items(key, frames, state):
-    """Keep a barcode's set of removed items across batches (bounded by the item catalog)."""
-    items = set(state.get[0]) if state.exists else set()
-    for frame in frames:
-        items.update(frame["item"].tolist())
-    ordered = sorted(items)
-    state.update((ordered,))
-    yield pd.DataFrame({"barcode": [key[0]], "count": [len(ordered)], "items": [ordered]})
-
-
 def stream_cumulative_removals(lines: DataFrame, table: str, checkpoint: str, trigger: dict = REMOVAL_TRIGGER) -> StreamingQuery:
     """Per barcode, every item ever removed, kept as checkpointed operator state; each
     micro-batch upserts the summaries of the barcodes it touched."""
     pairs = L.removal_pairs(lines).select("barcode", "item")
+
+    # Defined here so it ships to the Python workers by value: they need pandas, not this package.
+    def accumulate_items(key, frames, state):
+        """Keep a barcode's set of removed items across batches (bounded by the item catalog)."""
+        items = set(state.get[0]) if state.exists else set()
+        for frame in frames:
+            items.update(frame["item"].tolist())
+        ordered = sorted(items)
+        state.update((ordered,))
+        yield pd.DataFrame({"barcode": [key[0]], "count": [len(ordered)], "items": [ordered]})
+
     summaries = pairs.groupBy("barcode").applyInPandasWithState(
-        _accumulate_items,
+        accumulate_items,
         outputStructType="barcode string, count int, items array<string>",
         stateStructType="items array<string>",
         outputMode="update",
@@ -128,14 +129,6 @@ def cumulative_removals(spark: SparkSession, table: str) -> DataFrame:
 
 # ---- running counts per log type ---------------------------------------------------------
 
-def _count_document(key, frames, state):
-    """Per document id: events seen in this batch, and whether the id is new."""
-    seen = state.get[0] if state.exists else 0
-    events = sum(len(frame) for frame in frames)
-    state.update((seen + events,))
-    yield pd.DataFrame({"type": [key[0]], "events": [events], "new_documents": [0 if seen else 1]})
-
-
 def stream_type_counts(lines: DataFrame, table: str, checkpoint: str, trigger: dict = LOG_TRIGGER) -> StreamingQuery:
     """Running counts of log events and distinct documents per type.
 
@@ -143,8 +136,17 @@ def stream_type_counts(lines: DataFrame, table: str, checkpoint: str, trigger: d
     set per type; each micro-batch writes its per-type increments and the updated totals.
     """
     docs = L.documents(L.classify(lines)).select("type", "uniq_id")
+
+    # Defined here so it ships to the Python workers by value: they need pandas, not this package.
+    def count_document(key, frames, state):
+        """Per document id: events seen in this batch, and whether the id is new."""
+        seen = state.get[0] if state.exists else 0
+        events = sum(len(frame) for frame in frames)
+        state.update((seen + events,))
+        yield pd.DataFrame({"type": [key[0]], "events": [events], "new_documents": [0 if seen else 1]})
+
     per_doc = docs.groupBy("type", "uniq_id").applyInPandasWithState(
-        _count_document,
+        count_document,
         outputStructType="type string, events long, new_documents long",
         stateStructType="events long",
         outputMode="update",
