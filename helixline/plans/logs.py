@@ -154,6 +154,62 @@ def decoded_event_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.decoded_bodies(events).select("seq", F.col("value").alias("line"), "malformed")
 
 
+
+# Own-time field of each layout, and its text format.
+LINE_TIME_POSITIONS = (("item_count", 12), ("remove", 0), ("inherit", 0))
+LINE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# Log files sit in a folder named after their day.
+FILE_DAY_PATTERN = r"/(\d{4}-\d{2}-\d{2})/"
+
+
+def late_log_lines(spark: SparkSession, tables_dir: str, max_days: int = 1) -> DataFrame:
+    """Typed log lines filed in a day folder more than ``max_days`` after their own time.
+
+    Late lines show how far behind the log collection runs; they still belong to the batch
+    that reads them. White space at the end of the time field is ignored; lines whose own
+    time or folder day does not parse are not listed.
+    """
+    typed = L.classify(_lines(spark, tables_dir)).where(F.col("type").isNotNull())
+    pos = None
+    for name, index in LINE_TIME_POSITIONS:
+        cond = F.col("type") == name
+        pos = F.when(cond, F.get("_f", index)) if pos is None else pos.when(cond, F.get("_f", index))
+    barcode = F.when(F.col("type") == "item_count", F.get("_f", 0)).otherwise(F.get("_f", 1))
+    # A line from a CRLF file keeps its carriage return in the last field; it is not part of the time.
+    line_time = F.try_to_timestamp(F.regexp_replace(pos, r"\s+\z", ""), F.lit(LINE_TIME_FORMAT))
+    file_day = F.to_date(F.try_to_timestamp(F.regexp_extract("file_path", FILE_DAY_PATTERN, 1), F.lit("yyyy-MM-dd")))
+    dated = typed.select(
+        "line_id", "type", barcode.alias("barcode"), line_time.alias("line_time"), file_day.alias("file_date")
+    ).withColumn("days_late", F.datediff("file_date", F.to_date("line_time")))
+    return dated.where(F.col("days_late") > max_days)
+
+
+# Delivery later than this after the agent's stamp counts as late.
+LATE_DELIVERY_SECONDS = 60
+
+
+def event_delivery_quality(spark: SparkSession, tables_dir: str, late_seconds: int = LATE_DELIVERY_SECONDS) -> DataFrame:
+    """Per sending agent: events, redeliveries, late deliveries and the longest delay.
+
+    A redelivery repeats an earlier event's body and agent time from the same agent. The
+    repeats are counted after a partial aggregation per (agent, body, time), so a storm of
+    redeliveries never gathers in one task.
+    """
+    events = read_table(spark, tables_dir, "flume_events")
+    delay = (F.unix_micros("received_at") - F.unix_micros("event_time")) / 1e6
+    per_event = events.groupBy("host", "body", "event_time").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.count(F.when(delay > late_seconds, True)).alias("late"),
+        F.max(delay).alias("max_delay"),
+    )
+    return per_event.groupBy("host").agg(
+        F.sum("copies").alias("events"),
+        F.sum(F.col("copies") - 1).alias("redelivered"),
+        F.sum("late").alias("late"),
+        F.max("max_delay").alias("max_delay_seconds"),
+    )
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) for the jobs above.
 # ---------------------------------------------------------------------------------------
@@ -233,3 +289,25 @@ SELECT r.barcode, r.item_id, coalesce(k.reports, 0) AS reports, l.item_id IS NOT
 FROM removals r LEFT JOIN per_kit k ON k.barcode = r.barcode
 LEFT JOIN listed l ON l.barcode = r.barcode AND l.item_id = r.item_id"""
 )
+
+LATE_LOG_LINES_SQL = (
+    "WITH " + LOG_DOCUMENTS_SQL + """,
+dated AS (
+  SELECT t.line_id, t.type, CASE t.type WHEN 'item_count' THEN t.f[1] ELSE t.f[2] END AS barcode,
+         try_strptime(regexp_replace(CASE t.type WHEN 'item_count' THEN t.f[13] ELSE t.f[1] END, '\\s+$', ''),
+                      '%Y-%m-%d %H:%M:%S') AS line_time,
+         TRY_CAST(regexp_extract(l.file_path, '/(\\d{4}-\\d{2}-\\d{2})/', 1) AS DATE) AS file_date
+  FROM typed t JOIN log_lines l USING (line_id) WHERE t.type IS NOT NULL)
+SELECT line_id, type, barcode, line_time, file_date, CAST(date_diff('day', CAST(line_time AS DATE), file_date) AS INT) AS days_late
+FROM dated WHERE date_diff('day', CAST(line_time AS DATE), file_date) > 1"""
+)
+
+EVENT_DELIVERY_QUALITY_SQL = """
+WITH per_event AS (
+  SELECT host, body, event_time, count(*) AS copies,
+         count(*) FILTER (WHERE (epoch_us(received_at) - epoch_us(event_time)) / 1e6 > 60) AS late,
+         max((epoch_us(received_at) - epoch_us(event_time)) / 1e6) AS max_delay
+  FROM flume_events GROUP BY host, body, event_time)
+SELECT host, CAST(sum(copies) AS BIGINT) AS events, CAST(sum(copies - 1) AS BIGINT) AS redelivered,
+       CAST(sum(late) AS BIGINT) AS late, max(max_delay) AS max_delay_seconds
+FROM per_event GROUP BY host"""

@@ -43,6 +43,8 @@ CASES = [
     (logs.removal_summary_backfill, logs.REMOVAL_SUMMARY_BACKFILL_SQL, ("date",)),
     (logs.removed_item_popularity, logs.REMOVED_ITEM_POPULARITY_SQL, ()),
     (logs.removed_items_in_reports, logs.REMOVED_ITEMS_IN_REPORTS_SQL, ()),
+    (logs.late_log_lines, logs.LATE_LOG_LINES_SQL, ()),
+    (logs.event_delivery_quality, logs.EVENT_DELIVERY_QUALITY_SQL, ()),
     (relational.jdbc_table_load, relational.JDBC_TABLE_LOAD_SQL, ()),
     (relational.person_file_query, relational.PERSON_FILE_QUERY_SQL, ()),
     (relational.person_line_rejects, relational.PERSON_LINE_REJECTS_SQL, ()),
