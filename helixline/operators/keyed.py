@@ -7,12 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from helixline.functions.glob import glob_to_regex
-from helixline.operators.ordered import chunked_positions, chunked_running_sum
+from helixline.operators.ordered import DEFAULT_CHUNKS, chunked_positions, chunked_running_sum, range_chunks
 from helixline.schemas import DISTRIBUTION_JSON_DDL
 
-# Width of the ordering ranges a hot key is cut into (counter sequence numbers, scores).
-SEQ_CHUNK = 1 << 20
-SCORE_CHUNK = 16.0
 
 
 def alive(entries: DataFrame, as_of) -> DataFrame:
@@ -67,11 +64,12 @@ def decode_distribution_json(entries: DataFrame) -> DataFrame:
     )
 
 
-def counter_totals(deltas: DataFrame, chunk: float = SEQ_CHUNK) -> DataFrame:
+def counter_totals(deltas: DataFrame, chunks: int = DEFAULT_CHUNKS) -> DataFrame:
     """Each counter's value after every increment, applied in ``seq`` order from zero."""
-    return chunked_running_sum(
-        deltas, ["key"], [F.col("seq")], F.col("delta"), F.floor(F.col("seq") / chunk), "value"
-    ).select("key", "seq", "delta", "value")
+    chunk = range_chunks(deltas, "seq", chunks)
+    return chunked_running_sum(deltas, ["key"], [F.col("seq")], F.col("delta"), chunk, "value").select(
+        "key", "seq", "delta", "value"
+    )
 
 
 def counter_finals(deltas: DataFrame) -> DataFrame:
@@ -84,13 +82,13 @@ def collection_sizes(members: DataFrame) -> DataFrame:
     return members.groupBy("key").agg(F.count(F.lit(1)).alias("size"))
 
 
-def rank_slice(members: DataFrame, start: int, end: int, chunk: float = SCORE_CHUNK) -> DataFrame:
+def rank_slice(members: DataFrame, start: int, end: int, chunks: int = DEFAULT_CHUNKS) -> DataFrame:
     """Members whose rank (score, then member, ascending; 0-based) lies in ``[start, end]``.
 
     Negative positions count from the end of each set; the range is clipped to the set.
     """
     ranked = chunked_positions(
-        members, ["key"], [F.col("score"), F.col("member")], F.floor(F.col("score") / chunk), "rank"
+        members, ["key"], [F.col("score"), F.col("member")], range_chunks(members, "score", chunks), "rank"
     )
     sizes = collection_sizes(members)
 
@@ -110,16 +108,15 @@ def rank_slice(members: DataFrame, start: int, end: int, chunk: float = SCORE_CH
 
 
 def score_page(members: DataFrame, lo: float, hi: float, offset: int, count: int, descending: bool = True,
-               chunk: float = SCORE_CHUNK) -> DataFrame:
+               chunks: int = DEFAULT_CHUNKS) -> DataFrame:
     """Per set, members scoring in ``[lo, hi]`` ordered by score then member, positions
     ``offset`` to ``offset + count - 1``."""
     in_range = members.where(F.col("score").between(lo, hi))
     if descending:
         order = [F.col("score").desc(), F.col("member").desc()]
-        bucket = -F.floor(F.col("score") / chunk)
     else:
         order = [F.col("score"), F.col("member")]
-        bucket = F.floor(F.col("score") / chunk)
+    bucket = range_chunks(in_range, "score", chunks, descending)
     ranked = chunked_positions(in_range, ["key"], order, bucket, "position")
     return ranked.where((F.col("position") >= offset) & (F.col("position") < offset + count)).select(
         "key", "member", "score", "position"

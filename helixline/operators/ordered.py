@@ -11,6 +11,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Chunks an ordering column's range is cut into: enough to spread a key holding a large share
+# of all rows over many tasks, while the per-chunk totals stay a small table.
+DEFAULT_CHUNKS = 4096
+
+
+def range_chunks(df: DataFrame, col: str, chunks: int = DEFAULT_CHUNKS, descending: bool = False) -> Column:
+    """A chunk number that grows along ``col`` (or along ``col`` descending), cutting the
+    column's whole range into about ``chunks`` equal slices.
+
+    The range comes from one small aggregate (two numbers), so the width adapts to the
+    data's scale instead of being fixed in advance.
+    """
+    lo, hi = df.agg(F.min(col), F.max(col)).first()
+    lo = float(lo) if lo is not None else 0.0
+    hi = float(hi) if hi is not None else 0.0
+    width = (hi - lo) / chunks if hi > lo else 1.0
+    chunk = F.floor((F.col(col) - F.lit(lo)) / F.lit(width))
+    return -chunk if descending else chunk
+
 
 def chunked_running_sum(df: DataFrame, keys, order, value: Column, chunk: Column, out: str) -> DataFrame:
     """Add ``out``: the sum of ``value`` over the key's rows up to and including this one.
