@@ -75,3 +75,9 @@ utf16_length_sql = "CAST(octet_length(encode({arg}, 'UTF-16BE')) DIV 2 AS INT)"
 def utf16_length(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     return (F.octet_length(F.encode(c, "UTF-16BE")) / 2).cast("int")
+
+
+def stamp(df, column: str = "date", at=None):
+    """Add the processing time (or the supplied time ``at``); no time is parsed from the data."""
+    value = F.current_timestamp() if at is None else F.lit(at).cast("timestamp")
+    return df.withColumn(column, value)

@@ -35,11 +35,12 @@ def existing_keys(requests: DataFrame, entries: DataFrame, as_of) -> DataFrame:
     return requests.join(keys, "key", "left_semi")
 
 
-def delete_keys(entries: DataFrame, deletes: DataFrame) -> DataFrame:
-    """Remove whole keys (deletes with a null field) and single hash fields."""
-    whole = deletes.where(F.col("field").isNull()).select("key").distinct()
-    fields = deletes.where(F.col("field").isNotNull()).select("key", "field").distinct()
-    return entries.join(whole, "key", "left_anti").join(fields, ["key", "field"], "left_anti")
+def delete_keys(entries: DataFrame, deletes: DataFrame, member: str = "field") -> DataFrame:
+    """Remove whole keys (deletes whose ``member`` is null) and single members: hash fields
+    of cache entries, or set members of sorted sets with ``member="member"``."""
+    whole = deletes.where(F.col(member).isNull()).select("key").distinct()
+    single = deletes.where(F.col(member).isNotNull()).select("key", member).distinct()
+    return entries.join(whole, "key", "left_anti").join(single, ["key", member], "left_anti")
 
 
 def match_keys(entries: DataFrame, pattern: str) -> DataFrame:

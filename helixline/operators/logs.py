@@ -82,6 +82,11 @@ def removal_pairs(lines: DataFrame, col: str = "value") -> DataFrame:
     )
 
 
+def distinct_removals(pairs: DataFrame, group=("barcode",)) -> DataFrame:
+    """Each (barcode, item) pair once."""
+    return pairs.select(*group, "item").dropDuplicates()
+
+
 def removal_summaries(pairs: DataFrame, group=("barcode",)) -> DataFrame:
     """Per barcode: its distinct items sorted by code point, and how many there are.
 

@@ -12,7 +12,8 @@ from helixline.operators import cells as C
 from helixline.operators.items import DISEASE_NAMES, STANDARD_NAMES
 from helixline.session import input_tag, work_path
 from helixline.sinks.files import bulk_load, export_text
-from helixline.sinks.versioned import read_batches
+from helixline.sinks.versioned import balance_for_write
+from helixline.sources.cells import scan_cells
 from helixline.sources.tables import read_table, reports_since, table_path
 from helixline.plans.reports import REPORT_ITEMS_SQL, non_blank_sql
 
@@ -58,7 +59,7 @@ def load_reports(reports: DataFrame, table: str, version: int, writers: int = LO
     older values. The batch is spread evenly over ``writers`` tasks however skewed the keys.
     """
     cells = loaded_cells(reports).withColumn("version", F.lit(version).cast("bigint"))
-    cells.repartition(writers).write.mode("overwrite").parquet(f"{table}/batch_id={version}")
+    balance_for_write(cells, writers).write.mode("overwrite").parquet(f"{table}/batch_id={version}")
     return cells
 
 
@@ -74,18 +75,18 @@ def report_cell_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def newest_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The table as it stands: the newest version of every cell."""
-    return C.newest_cells(read_table(spark, tables_dir, "result_cells"))
+    return scan_cells(spark, table_path(tables_dir, "result_cells"))
 
 
 def row_cell_maps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each row as a map from ``family:qualifier`` to its current value."""
-    return C.row_maps(C.newest_cells(read_table(spark, tables_dir, "result_cells")))
+    return C.row_maps(scan_cells(spark, table_path(tables_dir, "result_cells")))
 
 
 def cell_table_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the table's current values as ``key<TAB>values`` lines into eight sorted files."""
     path = table_path(tables_dir, "result_cells")
-    lines = C.export_lines(C.newest_cells(spark.read.parquet(path)))
+    lines = C.export_lines(scan_cells(spark, path))
     export_text(lines, work_path(spark, "cell_export", input_tag(path)), EXPORT_FILES)
     return lines
 
@@ -93,7 +94,7 @@ def cell_table_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cell_table_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cells where loading all reports would change the current table."""
     loaded = loaded_cells(read_table(spark, tables_dir, "reports"))
-    current = C.newest_cells(read_table(spark, tables_dir, "result_cells"))
+    current = scan_cells(spark, table_path(tables_dir, "result_cells"))
     return C.cell_drift(loaded, current)
 
 
@@ -109,14 +110,13 @@ def incremental_report_load(spark: SparkSession, tables_dir: str, since: str = I
     that batch, resolved to the newest cell.
     """
     base_path = table_path(tables_dir, "result_cells")
-    base = spark.read.parquet(base_path)
+    base = spark.read.parquet(base_path).select("rowkey", "family", "qualifier", "value", "version")
     if load_version is None:
         load_version = base.agg(F.max("version")).first()[0] + 1
     reports = reports_since(read_table(spark, tables_dir, "reports"), F.to_timestamp(F.lit(since)))
     table = work_path(spark, "incremental_cells", input_tag(base_path, since))
     load_reports(reports, table, load_version)
-    appended = read_batches(spark, table).where(F.col("batch_id") == load_version).drop("batch_id")
-    return C.newest_cells(base.unionByName(appended))
+    return scan_cells(spark, base_path, f"{table}/batch_id={load_version}")
 
 
 def bulk_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

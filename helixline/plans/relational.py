@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from helixline.functions.columns import utf16_length_sql
 from helixline.session import input_tag, work_path
+from helixline.sources.catalog import list_tables
 from helixline.sources.delimited import read_delimited
 from helixline.sources.jdbc import read_ranges
 from helixline.sources.tables import read_table, table_path
@@ -57,7 +58,7 @@ def catalog_table_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     session = spark.newSession()
     for name in INPUT_TABLES:
         read_table(session, tables_dir, name).createOrReplaceTempView(name)
-    return session.sql("SHOW TABLES").select("tableName")
+    return list_tables(session)
 
 
 def jdbc_table_load(spark: SparkSession, tables_dir: str, readers: int = JDBC_READERS) -> DataFrame:

@@ -15,6 +15,11 @@ from pyspark.sql.utils import AnalysisException
 VERSION = "_version"
 
 
+def balance_for_write(df: DataFrame, writers: int) -> DataFrame:
+    """Spread rows evenly over ``writers`` tasks however skewed their keys (round robin)."""
+    return df.repartition(writers)
+
+
 def upsert(df: DataFrame, path: str, batch_id, version=None, partitions: int | None = None) -> None:
     """Write ``df`` as batch ``batch_id`` of the table at ``path``.
 
@@ -27,7 +32,7 @@ def upsert(df: DataFrame, path: str, batch_id, version=None, partitions: int | N
         version = F.lit(version)
     out = df.withColumn(VERSION, version.cast("bigint"))
     if partitions:
-        out = out.repartition(partitions)
+        out = balance_for_write(out, partitions)
     out.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
 

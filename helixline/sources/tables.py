@@ -21,11 +21,15 @@ def read_reports(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     """Scan a whole collection of report documents.
 
     Parquet keeps its own nested schema; JSON lines are read with the declared report
-    schema, so no inference pass runs and every leaf arrives as a string.
+    schema, so no inference pass runs and every leaf arrives as a string (numbers keep
+    their spelling). A document id exported in extended JSON (``{"$oid": "..."}``) is
+    unwrapped to its hex string.
     """
     if fmt == "parquet":
         return spark.read.parquet(path)
-    return spark.read.schema(REPORT_DDL).format(fmt).load(path)
+    docs = spark.read.schema(REPORT_DDL).format(fmt).load(path)
+    oid = F.get_json_object(F.col("_id"), "$['$oid']")
+    return docs.withColumn("_id", F.coalesce(oid, F.col("_id")))
 
 
 def reports_since(reports: DataFrame, since) -> DataFrame:

@@ -181,3 +181,28 @@ def test_sql_length_function(spark, word, length):
 
     spark.sql(WORD_LENGTH_FUNCTION)
     assert spark.sql(f"SELECT utf16_length('{word}') AS n").first()["n"] == length
+
+
+def test_extended_json_ids_are_unwrapped(spark, tmp_path):
+    docs = [{"_id": {"$oid": "5a00000000000000000000ab"}, "barCode": "B1"}, {"_id": "plain", "barCode": "B2"}]
+    got = sorted(r["_id"] for r in _reports(spark, tmp_path, docs, "oid.json").collect())
+    assert got == ["5a00000000000000000000ab", "plain"]
+
+
+def test_delete_members_of_sorted_sets(spark):
+    from helixline.operators.keyed import delete_keys
+
+    members = spark.createDataFrame(
+        [("s1", "a", 1.0), ("s1", "b", 2.0), ("s2", "a", 3.0), ("s3", "c", 4.0)], "key string, member string, score double"
+    )
+    deletes = spark.createDataFrame([("s1", "a"), ("s3", None), ("s9", "x")], "key string, member string")
+    left = sorted(tuple(r) for r in delete_keys(members, deletes, member="member").collect())
+    assert left == [("s1", "b", 2.0), ("s2", "a", 3.0)]
+
+
+def test_list_tables_names_temporary_views(spark):
+    from helixline.sources.catalog import list_tables
+
+    session = spark.newSession()
+    session.range(1).createOrReplaceTempView("golden_view")
+    assert "golden_view" in {r["tableName"] for r in list_tables(session).collect()}
