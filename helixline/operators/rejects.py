@@ -2,70 +2,81 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from helixline.functions.columns import non_blank
-from helixline.operators.items import DISEASE_NAMES, disease_label, flatten_items
+from helixline.operators.items import DISEASE_NAMES, disease_label, item_array
 
 REJECT_COLUMNS = ("purpose", "report_id", "section", "item_id", "point", "reason")
+_NULL = F.lit(None).cast("string")
 
 
-def _report_rows(reports: DataFrame, purpose: str, condition, reason: str) -> DataFrame:
-    return reports.where(condition).select(
+def _row(purpose: str, section: Column, item_id: Column, point: Column, reason: Column) -> Column:
+    return F.struct(
         F.lit(purpose).alias("purpose"),
-        F.col("_id").alias("report_id"),
-        F.lit(None).cast("string").alias("section"),
-        F.lit(None).cast("string").alias("item_id"),
-        F.lit(None).cast("string").alias("point"),
-        F.lit(reason).alias("reason"),
+        section.alias("section"),
+        item_id.alias("item_id"),
+        point.alias("point"),
+        reason.alias("reason"),
     )
 
 
 def report_rejects(reports: DataFrame, purposes=("distribution", "load")) -> DataFrame:
-    """Rejects of the distribution and of the cell load, in one pass over the items.
+    """Rejects of the distribution and of the cell load, from one scan with no shuffle.
 
     Report level: no_result_detail (both purposes), no_barcode (load). Item level, first
     reason that applies: blank_id, blank_name, blank_result (the distribution checks the
     labelled result of every item; the load checks the result of non-disease items only).
     Genotype level (load): bad_genotype for an entry of an accepted item whose point or
-    genotype is null, a null entry included.
+    genotype is null, a null entry included. Every reject of a report is generated from
+    that report's row, so nothing is joined or grouped.
     """
     load = "load" in purposes
-    report_level = _report_rows(reports, "distribution", F.col("resultDetail").isNull(), "no_result_detail")
-    if load:
-        report_level = report_level.unionByName(
-            _report_rows(reports, "load", F.col("resultDetail").isNull(), "no_result_detail")
-        ).unionByName(_report_rows(reports, "load", F.col("barCode").isNull(), "no_barcode"))
-    # Only the checked leaves are read; genotype lists only for the load's genotype checks.
     fields = ("section", "item_id", "name", "result", "mutation_advice", "result_advice") + (("genes",) if load else ())
-    items = flatten_items(reports, fields=fields)
-    is_disease = F.col("section").isin(*DISEASE_NAMES)
-    label = F.when(is_disease, disease_label(F.col("mutation_advice"), F.col("result_advice"))).otherwise(
-        F.col("result")
-    )
-    id_name = F.when(~non_blank("item_id"), "blank_id").when(~non_blank("name"), "blank_name")
-    dist_reason = id_name.when(~non_blank(label), "blank_result")
-    load_reason = id_name.when(~is_disease & ~non_blank("result"), "blank_result")
-    checks = [F.struct(F.lit("distribution").alias("purpose"), dist_reason.alias("reason"))]
+    no_detail = F.col("resultDetail").isNull()
+    no_barcode = F.col("barCode").isNull()
+
+    def dist_reason(x: Column) -> Column:
+        label = F.when(x["section"].isin(*DISEASE_NAMES), disease_label(x["mutation_advice"], x["result_advice"])).otherwise(
+            x["result"]
+        )
+        return (
+            F.when(~non_blank(x["item_id"]), "blank_id")
+            .when(~non_blank(x["name"]), "blank_name")
+            .when(~non_blank(label), "blank_result")
+        )
+
+    def load_reason(x: Column) -> Column:
+        return (
+            F.when(~non_blank(x["item_id"]), "blank_id")
+            .when(~non_blank(x["name"]), "blank_name")
+            .when(~x["section"].isin(*DISEASE_NAMES) & ~non_blank(x["result"]), "blank_result")
+        )
+
+    items = item_array(fields=fields)
+    parts = [
+        F.array(F.when(no_detail, _row("distribution", _NULL, _NULL, _NULL, F.lit("no_result_detail")))),
+        F.transform(items, lambda x: F.when(dist_reason(x).isNotNull(), _row("distribution", x["section"], x["item_id"], _NULL, dist_reason(x)))),
+    ]
     if load:
-        checks.append(
-            F.when(F.col("barcode").isNotNull(), F.struct(F.lit("load").alias("purpose"), load_reason.alias("reason")))
+        parts.append(
+            F.array(
+                F.when(no_detail, _row("load", _NULL, _NULL, _NULL, F.lit("no_result_detail"))),
+                F.when(no_barcode, _row("load", _NULL, _NULL, _NULL, F.lit("no_barcode"))),
+            )
         )
-    carried = ["report_id", "section", "item_id"] + (["genes"] if load else [])
-    item_level = items.select(*carried, F.inline(F.array_compact(F.array(*checks))))
-    rejected_items = item_level.where(F.col("reason").isNotNull()).select(
-        "purpose", "report_id", "section", "item_id", F.lit(None).cast("string").alias("point"), "reason"
-    )
-    if not load:
-        return report_level.unionByName(rejected_items)
-    bad_genes = F.filter("genes", lambda g: g.isNull() | g["point"].isNull() | g["genotype"].isNull())
-    gene_rows = item_level.where((F.col("purpose") == "load") & F.col("reason").isNull()).select(
-        "purpose",
-        "report_id",
-        "section",
-        "item_id",
-        F.explode(F.transform(bad_genes, lambda g: g["point"])).alias("point"),
-        F.lit("bad_genotype").alias("reason"),
-    )
-    return report_level.unionByName(rejected_items).unionByName(gene_rows)
+        loadable = F.when(~no_barcode, items)
+        parts.append(
+            F.transform(loadable, lambda x: F.when(load_reason(x).isNotNull(), _row("load", x["section"], x["item_id"], _NULL, load_reason(x))))
+        )
+
+        def bad_genes(x: Column) -> Column:
+            bad = F.filter(x["genes"], lambda g: g.isNull() | g["point"].isNull() | g["genotype"].isNull())
+            rows = F.transform(bad, lambda g: _row("load", x["section"], x["item_id"], g["point"], F.lit("bad_genotype")))
+            return F.when(load_reason(x).isNull(), rows)
+
+        parts.append(F.flatten(F.array_compact(F.transform(F.filter(loadable, lambda x: load_reason(x).isNull()), bad_genes))))
+    rows = F.array_compact(F.flatten(F.array_compact(F.array(*parts))))
+    exploded = reports.select(F.col("_id").alias("report_id"), F.inline(rows))
+    return exploded.select(*REJECT_COLUMNS)

@@ -96,7 +96,10 @@ def dense_rank_desc(df: DataFrame, col: str, rank: str = "rank") -> DataFrame:
     """Dense rank by ``col`` descending (1 = greatest).
 
     Only the distinct values of ``col`` are ranked, in one small window, and the ranks are
-    joined back, so the table itself is never gathered into a single task.
+    joined back, so the table itself is never gathered into a single task. For a column of
+    counts the distinct values are few by construction: k distinct counts add up to at
+    least 0 + 1 + ... + (k - 1) = k(k-1)/2 counted rows, so a trillion rows give at most
+    about 1.4 million values, which bounds the broadcast table.
     """
     values = df.select(col).distinct()
     ranked = values.select(col, F.dense_rank().over(Window.orderBy(F.col(col).desc())).cast("int").alias(rank))
@@ -110,7 +113,8 @@ def removed_item_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.countDistinct(F.when(F.col("barcode") != "", F.col("barcode"))).alias("barcodes"),
     )
-    return dense_rank_desc(counted, "barcodes").select("item", "lines", "barcodes", "rank")
+    # One row per item: checkpointed so ranking and joining back do not read the logs twice.
+    return dense_rank_desc(counted.checkpoint(), "barcodes").select("item", "lines", "barcodes", "rank")
 
 
 def approx_removed_item_barcodes(spark: SparkSession, tables_dir: str) -> DataFrame:
