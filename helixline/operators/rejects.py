@@ -9,7 +9,8 @@ from helixline.functions.columns import non_blank
 from helixline.operators.items import DISEASE_NAMES, disease_label, item_array
 
 REJECT_COLUMNS = ("purpose", "report_id", "section", "item_id", "point", "reason")
-_NULL = F.lit(None).cast("string")
+def _null() -> Column:
+    return F.lit(None).cast("string")
 
 
 def _row(purpose: str, section: Column, item_id: Column, point: Column, reason: Column) -> Column:
@@ -56,19 +57,19 @@ def report_rejects(reports: DataFrame, purposes=("distribution", "load")) -> Dat
 
     items = item_array(fields=fields)
     parts = [
-        F.array(F.when(no_detail, _row("distribution", _NULL, _NULL, _NULL, F.lit("no_result_detail")))),
-        F.transform(items, lambda x: F.when(dist_reason(x).isNotNull(), _row("distribution", x["section"], x["item_id"], _NULL, dist_reason(x)))),
+        F.array(F.when(no_detail, _row("distribution", _null(), _null(), _null(), F.lit("no_result_detail")))),
+        F.transform(items, lambda x: F.when(dist_reason(x).isNotNull(), _row("distribution", x["section"], x["item_id"], _null(), dist_reason(x)))),
     ]
     if load:
         parts.append(
             F.array(
-                F.when(no_detail, _row("load", _NULL, _NULL, _NULL, F.lit("no_result_detail"))),
-                F.when(no_barcode, _row("load", _NULL, _NULL, _NULL, F.lit("no_barcode"))),
+                F.when(no_detail, _row("load", _null(), _null(), _null(), F.lit("no_result_detail"))),
+                F.when(no_barcode, _row("load", _null(), _null(), _null(), F.lit("no_barcode"))),
             )
         )
         loadable = F.when(~no_barcode, items)
         parts.append(
-            F.transform(loadable, lambda x: F.when(load_reason(x).isNotNull(), _row("load", x["section"], x["item_id"], _NULL, load_reason(x))))
+            F.transform(loadable, lambda x: F.when(load_reason(x).isNotNull(), _row("load", x["section"], x["item_id"], _null(), load_reason(x))))
         )
 
         def bad_genes(x: Column) -> Column:
