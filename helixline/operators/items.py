@@ -159,7 +159,15 @@ def accepted_for_load(section: Column | None = None) -> Column:
     )
 
 
-def distribution_items(reports: DataFrame, report_cols=None) -> DataFrame:
-    """Accepted, labelled items: the input of every result distribution."""
+def distribution_items(reports: DataFrame, report_cols=None, strict: bool = False) -> DataFrame:
+    """Accepted, labelled items: the input of every result distribution.
+
+    With ``strict`` the job fails on the first item that would be rejected, instead of
+    leaving it out (the reasons are listed by ``operators.rejects.report_rejects``).
+    """
     items = labelled_items(reports, report_cols)
-    return items.where(accepted_for_distribution(items))
+    accepted = accepted_for_distribution(items)
+    if strict:
+        failure = F.raise_error(F.concat(F.lit("rejected item: "), F.coalesce(F.col("item_id"), F.lit("<null id>"))))
+        return items.where(F.when(accepted, F.lit(True)).otherwise(failure.cast("boolean")))
+    return items.where(accepted)

@@ -9,6 +9,8 @@ from helixline.functions.columns import non_blank
 from helixline.operators.items import DISEASE_NAMES, disease_label, item_array
 
 REJECT_COLUMNS = ("purpose", "report_id", "section", "item_id", "point", "reason")
+
+
 def _null() -> Column:
     return F.lit(None).cast("string")
 

@@ -179,8 +179,10 @@ def late_log_lines(spark: SparkSession, tables_dir: str, max_days: int = 1) -> D
         cond = F.col("type") == name
         pos = F.when(cond, F.get("_f", index)) if pos is None else pos.when(cond, F.get("_f", index))
     barcode = F.when(F.col("type") == "item_count", F.get("_f", 0)).otherwise(F.get("_f", 1))
-    # A line from a CRLF file keeps its carriage return in the last field; it is not part of the time.
-    line_time = F.try_to_timestamp(F.regexp_replace(pos, r"\s+\z", ""), F.lit(LINE_TIME_FORMAT))
+    # A line from a CRLF file keeps its carriage return in the last field; it is not part of the
+    # time. Log times carry no zone, so they stay wall-clock times (timestamp_ntz).
+    parsed = F.try_to_timestamp(F.regexp_replace(pos, r"\s+\z", ""), F.lit(LINE_TIME_FORMAT))
+    line_time = parsed.cast("timestamp_ntz")
     file_day = F.to_date(F.try_to_timestamp(F.regexp_extract("file_path", FILE_DAY_PATTERN, 1), F.lit("yyyy-MM-dd")))
     dated = typed.select(
         "line_id", "type", barcode.alias("barcode"), line_time.alias("line_time"), file_day.alias("file_date")

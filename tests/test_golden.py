@@ -206,3 +206,11 @@ def test_list_tables_names_temporary_views(spark):
     session = spark.newSession()
     session.range(1).createOrReplaceTempView("golden_view")
     assert "golden_view" in {r["tableName"] for r in list_tables(session).collect()}
+
+
+def test_strict_distribution_fails_on_a_rejected_item(spark, tmp_path):
+    reports = _reports(spark, tmp_path)
+    with pytest.raises(Exception, match="rejected item: (t1|d2)"):
+        dist.result_counts(distribution_items(reports, strict=True)).collect()
+    clean = [d for d in REPORTS if d["_id"] == "r3"]
+    assert dist.result_counts(distribution_items(_reports(spark, tmp_path, clean, "clean.json"), strict=True)).count() == 2
