@@ -4,6 +4,8 @@ never adds duplicates; progress and operator state live in the checkpoint folder
 
 from __future__ import annotations
 
+import time
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,18 @@ REMOVAL_TRIGGER = {"processingTime": "3 minutes"}
 REMOVAL_INTERVAL_SECONDS = 180
 
 
+def stop_gracefully(query: StreamingQuery, poll_seconds: float = 0.05, timeout_seconds: float = 600) -> None:
+    """Stop a query between micro-batches: wait until no trigger is running, then stop.
+
+    A batch cut short anyway (a crash, a timeout) is replayed from the checkpoint on the next
+    start, and the per-batch overwrite makes the replay harmless.
+    """
+    deadline = time.time() + timeout_seconds
+    while query.isActive and query.status.get("isTriggerActive") and time.time() < deadline:
+        time.sleep(poll_seconds)
+    query.stop()
+
+
 def _start(stream: DataFrame, write, checkpoint: str, trigger: dict, mode: str = "append", name: str | None = None) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).outputMode(mode)
     if name:
