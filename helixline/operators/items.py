@@ -144,7 +144,7 @@ def labelled_items(reports: DataFrame, report_cols=None) -> DataFrame:
     return items.withColumn("result", label).drop("mutation_advice", "result_advice")
 
 
-def accepted_for_distribution(items: DataFrame) -> Column:
+def accepted_for_distribution() -> Column:
     """Items the distribution counts: non-blank id, name and (labelled) result."""
     return non_blank("item_id") & non_blank("name") & non_blank("result")
 
@@ -166,7 +166,7 @@ def distribution_items(reports: DataFrame, report_cols=None, strict: bool = Fals
     leaving it out (the reasons are listed by ``operators.rejects.report_rejects``).
     """
     items = labelled_items(reports, report_cols)
-    accepted = accepted_for_distribution(items)
+    accepted = accepted_for_distribution()
     if strict:
         failure = F.raise_error(F.concat(F.lit("rejected item: "), F.coalesce(F.col("item_id"), F.lit("<null id>"))))
         return items.where(F.when(accepted, F.lit(True)).otherwise(failure.cast("boolean")))

@@ -14,13 +14,13 @@ from helixline.operators.items import (
     DISEASE_NAMES,
     DISEASE_SECTIONS,
     FITNESS_CATEGORIES,
-    STANDARD_SECTIONS,
-    ITEM_FIELDS,
+    LABEL_FIELDS,
     STANDARD_NAMES,
+    STANDARD_SECTIONS,
     disease_label,
     distribution_items,
     flatten_items,
-    labelled_items,
+    item_array,
 )
 from helixline.operators.rejects import report_rejects as reject_rows
 from helixline.session import checkpoint_root, input_tag, work_path
@@ -36,10 +36,6 @@ def _reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "reports")
 
 
-def _select(df: DataFrame, cols) -> DataFrame:
-    return df.select(*cols)
-
-
 def flatten_report_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All nine item lists as one flat table, tagged with the section, duplicates kept."""
     items = flatten_items(_reports(spark, tables_dir))
@@ -226,22 +222,25 @@ def report_section_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Computed row by row over the nested lists, with no shuffle at all.
     """
-    from helixline.operators.items import item_array
 
-    items = item_array(ALL_SECTIONS, ("section", "item_id", "name", "result", "mutation_advice", "result_advice", "genes"))
     def accepted(x):
-        label = F.when(x["section"].isin(*DISEASE_NAMES), disease_label(x["mutation_advice"], x["result_advice"])).otherwise(x["result"])
+        label = F.when(x["section"].isin(*DISEASE_NAMES), disease_label(x["mutation_advice"], x["result_advice"])).otherwise(
+            x["result"]
+        )
         return non_blank(x["item_id"]) & non_blank(x["name"]) & non_blank(label)
 
+    def genes(acc, x):
+        return acc + F.coalesce(F.size(x["genes"]).cast("bigint"), F.lit(0).cast("bigint"))
+
     reports = _reports(spark, tables_dir)
+    items = item_array(ALL_SECTIONS, LABEL_FIELDS + ("genes",))
     with_items = reports.select(F.col("_id").alias("report_id"), F.col("barCode").alias("barcode"), items.alias("_items"))
-    genes = F.aggregate("_items", F.lit(0).cast("bigint"), lambda acc, x: acc + F.coalesce(F.size(x["genes"]).cast("bigint"), F.lit(0).cast("bigint")))
     return with_items.select(
         "report_id",
         "barcode",
         F.size("_items").cast("bigint").alias("items"),
         F.size(F.filter("_items", accepted)).cast("bigint").alias("accepted"),
-        genes.alias("genes"),
+        F.aggregate("_items", F.lit(0).cast("bigint"), genes).alias("genes"),
     )
 
 
