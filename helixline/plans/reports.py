@@ -230,7 +230,8 @@ def report_section_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         return non_blank(x["item_id"]) & non_blank(x["name"]) & non_blank(label)
 
     def genes(acc, x):
-        return acc + F.coalesce(F.size(x["genes"]).cast("bigint"), F.lit(0).cast("bigint"))
+        # size() of a null list is null or -1 depending on the session's ANSI setting.
+        return acc + F.when(x["genes"].isNull(), F.lit(0)).otherwise(F.size(x["genes"])).cast("bigint")
 
     reports = _reports(spark, tables_dir)
     items = item_array(ALL_SECTIONS, LABEL_FIELDS + ("genes",))

@@ -39,15 +39,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     session without the setting gets a fresh temporary folder, which is then registered
     as the session's checkpoint folder.
     """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        context = spark.sparkContext
+    except Exception:
+        # A Spark Connect session has no local context; only the setting can name the folder.
+        context = None
+    root = (context.getCheckpointDir() if context else None) or spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if context is None or not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
     root = tempfile.mkdtemp(prefix="helixline-")
-    spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    context.setCheckpointDir(root)
+    return context.getCheckpointDir().rstrip("/")
 
 
 def input_tag(*paths: str) -> str:
