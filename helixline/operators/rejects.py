@@ -36,6 +36,7 @@ def report_rejects(reports: DataFrame, purposes=("distribution", "load")) -> Dat
     that report's row, so nothing is joined or grouped.
     """
     load = "load" in purposes
+    distribution = "distribution" in purposes
     fields = ("section", "item_id", "name", "result", "mutation_advice", "result_advice") + (("genes",) if load else ())
     no_detail = F.col("resultDetail").isNull()
     no_barcode = F.col("barCode").isNull()
@@ -58,10 +59,12 @@ def report_rejects(reports: DataFrame, purposes=("distribution", "load")) -> Dat
         )
 
     items = item_array(fields=fields)
-    parts = [
-        F.array(F.when(no_detail, _row("distribution", _null(), _null(), _null(), F.lit("no_result_detail")))),
-        F.transform(items, lambda x: F.when(dist_reason(x).isNotNull(), _row("distribution", x["section"], x["item_id"], _null(), dist_reason(x)))),
-    ]
+    parts = []
+    if distribution:
+        parts.append(F.array(F.when(no_detail, _row("distribution", _null(), _null(), _null(), F.lit("no_result_detail")))))
+        parts.append(
+            F.transform(items, lambda x: F.when(dist_reason(x).isNotNull(), _row("distribution", x["section"], x["item_id"], _null(), dist_reason(x))))
+        )
     if load:
         parts.append(
             F.array(

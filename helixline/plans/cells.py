@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from helixline.operators import cells as C
 from helixline.operators.items import DISEASE_NAMES, STANDARD_NAMES
+from helixline.operators.rejects import report_rejects as reject_rows
 from helixline.session import input_tag, work_path
 from helixline.sinks.files import bulk_load, export_text
 from helixline.sinks.versioned import balance_for_write
@@ -52,23 +53,29 @@ def loaded_cells(reports: DataFrame) -> DataFrame:
     return C.resolve_collisions(C.item_cells(C.load_items(reports)))
 
 
-def load_reports(reports: DataFrame, table: str, version: int, writers: int = LOAD_WRITERS) -> DataFrame:
+def load_reports(reports: DataFrame, table: str, version: int, writers: int = LOAD_WRITERS,
+                 rejects: str | None = None) -> DataFrame:
     """Upsert the reports' cells into the cell table at ``table`` with ``version``.
 
     Only the cells the load produces are written, so qualifiers it does not write keep their
     older values. The batch is spread evenly over ``writers`` tasks however skewed the keys.
+    With ``rejects``, the reports, items and genotype entries the load leaves out are written
+    there with their reasons, as a batch of the same version.
     """
     cells = loaded_cells(reports).withColumn("version", F.lit(version).cast("bigint"))
     balance_for_write(cells, writers).write.mode("overwrite").parquet(f"{table}/batch_id={version}")
+    if rejects:
+        reject_rows(reports, ("load",)).write.mode("overwrite").parquet(f"{rejects}/batch_id={version}")
     return cells
 
 
 def report_cell_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load all reports into the cell table (a fresh table per input) and return the loaded cells."""
     path = table_path(tables_dir, "reports")
-    table = work_path(spark, "report_cells", input_tag(path))
+    root = work_path(spark, "report_cells", input_tag(path))
+    table = f"{root}/cells"
     version = int(time.time() * 1000)
-    load_reports(spark.read.parquet(path), table, version)
+    load_reports(spark.read.parquet(path), table, version, rejects=f"{root}/rejects")
     written = spark.read.parquet(f"{table}/batch_id={version}")
     return written.select("rowkey", "family", "qualifier", "value")
 

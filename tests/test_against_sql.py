@@ -84,3 +84,14 @@ def test_distribution_job_publishes_rejects_and_names(spark, sf001, tmp_path):
     assert_same(rejects.select("purpose", "report_id", "section", "item_id", "point", "reason"), sf001, sql)
     names = spark.read.parquet(f"{out}/processed_names").select("name")
     assert_same(names, sf001, reports.PROCESSED_ITEM_NAMES_SQL)
+
+
+def test_cell_load_sets_aside_its_rejects(spark, sf001, tmp_path):
+    from helixline.plans.cells import load_reports
+
+    table, rejects = str(tmp_path / "cells"), str(tmp_path / "rejects")
+    load_reports(spark.read.parquet(f"{sf001}/reports.parquet"), table, version=3, rejects=rejects)
+    written = spark.read.parquet(rejects).drop("batch_id")
+    sql = f"SELECT * FROM ({reports.REPORT_REJECTS_SQL}) WHERE purpose = 'load'"
+    assert_same(written.select("purpose", "report_id", "section", "item_id", "point", "reason"), sf001, sql)
+    assert_same(spark.read.parquet(table).select("rowkey", "family", "qualifier", "value"), sf001, cells.REPORT_CELL_LOAD_SQL)
