@@ -251,6 +251,39 @@ def report_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
+
+def genotype_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kits whose reports record more than one genotype at the same locus.
+
+    A kit's DNA does not change between re-issues, so differing genotypes point at a
+    sample mix-up or a pipeline error. Genotypes compare exactly (``AG`` and ``GA`` differ);
+    blank loci and genotypes are left out. The per-(kit, locus) sets are built with partial
+    aggregation and hold at most a handful of genotypes each.
+    """
+    reports = _reports(spark, tables_dir).where(F.col("barCode").isNotNull())
+    items = flatten_items(reports, ALL_SECTIONS, ("genes",), {"report_id": "_id", "barcode": "barCode"})
+    genes = items.select("report_id", "barcode", F.inline(F.filter("genes", lambda g: g.isNotNull())))
+    genes = genes.where(non_blank("point") & non_blank("genotype"))
+    grouped = genes.groupBy("barcode", "point").agg(
+        F.sort_array(F.collect_set("genotype")).alias("genotypes"),
+        F.count(F.lit(1)).alias("entries"),
+        F.countDistinct("report_id").alias("reports"),
+    )
+    return grouped.where(F.size("genotypes") >= 2)
+
+
+def shared_item_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names under which several items would be published, and the item that wins.
+
+    Distributions are published keyed by item name, so items sharing a name overwrite each
+    other; the greatest item id is the one kept.
+    """
+    counts = dist.result_counts(distribution_items(_reports(spark, tables_dir)))
+    per_item = counts.groupBy("item_id").agg(F.max("name").alias("name"))
+    shared = per_item.groupBy("name").agg(F.sort_array(F.collect_list("item_id")).alias("item_ids"))
+    return shared.where(F.size("item_ids") >= 2).select("name", "item_ids", F.array_max("item_ids").alias("published_item_id"))
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) stating what the jobs above return, over views named after
 # the input tables. The test suite runs each statement against the same Parquet files.
@@ -472,3 +505,20 @@ UNION ALL SELECT 'load', report_id, section, item_id, g.point, 'bad_genotype'
   FROM checked, unnest(genes) AS t(g)
   WHERE barcode IS NOT NULL AND load_reason IS NULL AND (g IS NULL OR g.point IS NULL OR g.genotype IS NULL)"""
 )
+
+GENOTYPE_CONFLICTS_SQL = (
+    "WITH " + REPORT_ITEMS_SQL + """,
+genes AS (
+  SELECT report_id, barcode, g.point, g.genotype FROM report_items, unnest(genes) AS t(g)
+  WHERE barcode IS NOT NULL AND """ + non_blank_sql("g.point") + " AND " + non_blank_sql("g.genotype") + """
+)
+SELECT barcode, point, list_sort(list(DISTINCT genotype)) AS genotypes, count(*) AS entries, count(DISTINCT report_id) AS reports
+FROM genes GROUP BY barcode, point HAVING count(DISTINCT genotype) >= 2"""
+)
+
+SHARED_ITEM_NAMES_SQL = (
+    "WITH " + LABELLED_ITEMS_SQL + """,
+per_item AS (SELECT item_id, max(name) AS name FROM accepted GROUP BY item_id)
+SELECT name, list_sort(list(item_id)) AS item_ids, max(item_id) AS published_item_id
+FROM per_item GROUP BY name HAVING count(*) >= 2"""
+)

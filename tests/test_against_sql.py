@@ -24,6 +24,8 @@ CASES = [
     (reports.flatten_standard_items, reports.FLATTEN_STANDARD_ITEMS_SQL, ()),
     (reports.flatten_fitness_items, reports.FLATTEN_FITNESS_ITEMS_SQL, ()),
     (reports.disease_result_labels, reports.DISEASE_RESULT_LABELS_SQL, ()),
+    (reports.genotype_conflicts, reports.GENOTYPE_CONFLICTS_SQL, ()),
+    (reports.shared_item_names, reports.SHARED_ITEM_NAMES_SQL, ()),
     (cells.standard_item_cells, cells.STANDARD_ITEM_CELLS_SQL, ()),
     (cells.disease_item_cells, cells.DISEASE_ITEM_CELLS_SQL, ()),
     (cells.genotype_cells, cells.GENOTYPE_CELLS_SQL, ()),
