@@ -214,3 +214,19 @@ def test_strict_distribution_fails_on_a_rejected_item(spark, tmp_path):
         dist.result_counts(distribution_items(reports, strict=True)).collect()
     clean = [d for d in REPORTS if d["_id"] == "r3"]
     assert dist.result_counts(distribution_items(_reports(spark, tmp_path, clean, "clean.json"), strict=True)).count() == 2
+
+
+def test_command_line_runs_a_job_and_a_stream(spark, sf001, tmp_path):
+    from helixline.cli import batch_jobs, main
+    from helixline.plans import keyed
+    from tests.compare import assert_same
+
+    assert {"item_result_distribution", "report_cell_load", "cache_lookup", "word_length_udf"} <= set(batch_jobs())
+    out = str(tmp_path / "sizes")
+    assert main(["run", "collection_sizes", "--tables", sf001, "--out", out], spark=spark) == 0
+    assert_same(spark.read.parquet(out), sf001, keyed.COLLECTION_SIZES_SQL)
+    table = str(tmp_path / "docs")
+    args = ["stream", "report_log_stream", "--events", f"{sf001}/flume_events.parquet", "--table", table,
+            "--checkpoint", str(tmp_path / "ckpt"), "--once"]
+    assert main(args, spark=spark) == 0
+    assert J.log_documents(spark, table).count() > 0
