@@ -52,3 +52,27 @@ def chunked_positions(df: DataFrame, keys, order, chunk: Column, out: str = "pos
     """Add ``out``: the row's 0-based position within its key along ``order``."""
     counted = chunked_running_sum(df, keys, order, F.lit(1).cast("bigint"), chunk, "_n")
     return counted.withColumn(out, F.col("_n") - 1).drop("_n")
+
+
+def chunked_previous(df: DataFrame, keys, order: Column, value: str, chunk: Column, out: str) -> DataFrame:
+    """Add ``out``: ``value`` of the previous row of the same key along ``order`` (null for the
+    first row), without ordering a whole key in one task.
+
+    Inside a chunk this is a plain ``lag``. The first row of a chunk takes the last value of
+    the nearest earlier non-empty chunk of its key, found in a table with one row per
+    (key, chunk). ``order`` must be unique within a key and ``chunk`` must not decrease
+    along it.
+    """
+    keys = list(keys)
+    d = df.withColumn("_chunk", chunk).withColumn("_order", order)
+    local = d.withColumn("_prev", F.lag(value).over(Window.partitionBy(*keys, "_chunk").orderBy("_order")))
+    local = local.withColumn(
+        "_first", F.row_number().over(Window.partitionBy(*keys, "_chunk").orderBy("_order")) == 1
+    )
+    tails = d.groupBy(*keys, "_chunk").agg(F.max(F.struct("_order", F.col(value).alias("_v"))).alias("_tail"))
+    carried = tails.select(
+        *keys, "_chunk", F.lag("_tail._v").over(Window.partitionBy(*keys).orderBy("_chunk")).alias("_carry")
+    )
+    joined = local.join(carried, [*keys, "_chunk"])
+    previous = F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev"))
+    return joined.withColumn(out, previous).drop("_chunk", "_order", "_prev", "_first", "_carry")

@@ -284,6 +284,33 @@ def shared_item_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shared.where(F.size("item_ids") >= 2).select("name", "item_ids", F.array_max("item_ids").alias("published_item_id"))
 
 
+
+def item_result_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every result an item had for a kit, report by report in issue order, with the result
+    of the kit's previous report holding that item and whether it changed.
+
+    Reports are ordered by creation time (null first), then report id. An item listed
+    several times in one report counts with its greatest result. A kit that is re-run
+    constantly is not ordered in one task: its timeline is cut into time-range chunks and
+    only a per-chunk table carries the last result across chunk boundaries.
+    """
+    from helixline.operators.ordered import chunked_previous, range_chunks
+
+    reports = _reports(spark, tables_dir).where(F.col("barCode").isNotNull())
+    cols = {"barcode": "barCode", "report_id": "_id", "creation_time": "creationTime"}
+    items = distribution_items(reports, cols)
+    per_report = items.groupBy("barcode", "item_id", "report_id", "creation_time").agg(F.max("result").alias("result"))
+    seconds = per_report.withColumn("_t", F.unix_seconds("creation_time"))
+    chunk = F.coalesce(range_chunks(seconds.where(F.col("_t").isNotNull()), "_t"), F.lit(-1))
+    ordered = chunked_previous(
+        seconds, ["barcode", "item_id"], F.struct("creation_time", "report_id"), "result", chunk, "previous_result"
+    )
+    changed = F.col("previous_result").isNotNull() & (F.col("previous_result") != F.col("result"))
+    return ordered.select(
+        "barcode", "item_id", "report_id", "creation_time", "result", "previous_result", changed.alias("changed")
+    )
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) stating what the jobs above return, over views named after
 # the input tables. The test suite runs each statement against the same Parquet files.
@@ -522,3 +549,15 @@ per_item AS (SELECT item_id, max(name) AS name FROM accepted GROUP BY item_id)
 SELECT name, list_sort(list(item_id)) AS item_ids, max(item_id) AS published_item_id
 FROM per_item GROUP BY name HAVING count(*) >= 2"""
 )
+
+ITEM_RESULT_HISTORY_SQL = (
+    "WITH " + LABELLED_ITEMS_SQL + """,
+per_report AS (
+  SELECT barcode, item_id, report_id, creation_time, max(result) AS result
+  FROM accepted WHERE barcode IS NOT NULL GROUP BY ALL)
+SELECT barcode, item_id, report_id, creation_time, result,
+       lag(result) OVER w AS previous_result,
+       coalesce(lag(result) OVER w <> result, false) AS changed
+FROM per_report
+WINDOW w AS (PARTITION BY barcode, item_id ORDER BY creation_time ASC NULLS FIRST, report_id)"""
+)

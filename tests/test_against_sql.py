@@ -26,6 +26,7 @@ CASES = [
     (reports.disease_result_labels, reports.DISEASE_RESULT_LABELS_SQL, ()),
     (reports.genotype_conflicts, reports.GENOTYPE_CONFLICTS_SQL, ()),
     (reports.shared_item_names, reports.SHARED_ITEM_NAMES_SQL, ()),
+    (reports.item_result_history, reports.ITEM_RESULT_HISTORY_SQL, ()),
     (cells.standard_item_cells, cells.STANDARD_ITEM_CELLS_SQL, ()),
     (cells.disease_item_cells, cells.DISEASE_ITEM_CELLS_SQL, ()),
     (cells.genotype_cells, cells.GENOTYPE_CELLS_SQL, ()),

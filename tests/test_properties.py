@@ -69,3 +69,26 @@ def test_distribution_adds_up(spark, rows, parts):
         assert sum(r["count"] for r in group) == group[0]["total"] == len(occurrences)
         assert abs(sum(r["ratio"] for r in group) - 100) < 1e-9
         assert {r["name"] for r in group} == {max(x[1] for x in occurrences)}
+
+
+history_rows = st.lists(
+    st.tuples(st.sampled_from(["hot", "k"]), st.integers(0, 500), st.sampled_from(["a", "b", "c"])),
+    min_size=1, max_size=50, unique_by=lambda r: (r[0], r[1]),
+)
+
+
+@SETTINGS
+@given(rows=history_rows, width=st.integers(1, 200))
+def test_chunked_previous_equals_lag(spark, rows, width):
+    from helixline.operators.ordered import chunked_previous
+
+    df = spark.createDataFrame(rows, "key string, t bigint, v string")
+    got = {(r["key"], r["t"]): r["prev"] for r in chunked_previous(
+        df, ["key"], F.col("t"), "v", F.floor(F.col("t") / width), "prev").collect()}
+    want = {}
+    for key in {r[0] for r in rows}:
+        prev = None
+        for _, t, v in sorted((r for r in rows if r[0] == key), key=lambda r: r[1]):
+            want[(key, t)] = prev
+            prev = v
+    assert got == want
