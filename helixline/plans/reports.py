@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -88,18 +89,26 @@ def run_distribution_job(spark: SparkSession, reports_path: str, out_root: str,
     by item name, the processed item names, and the rejects with reasons.
 
     The per-(item, result) counts are computed once and checkpointed, so the publications
-    reuse them instead of rescanning the reports.
+    reuse them instead of rescanning the reports. The three writes are independent Spark
+    jobs and are submitted together from driver threads, so they share the executors.
     """
     checkpoint_root(spark)
     version = version if version is not None else int(time.time() * 1000)
     reports = spark.read.parquet(reports_path)
-    counts = dist.result_counts(distribution_items(reports)).checkpoint()
-    shares = dist.result_shares(counts)
-    records = dist.distribution_records(dist.nest_distribution(counts))
-    upsert(records, f"{out_root}/distribution_json", batch_id=version)
-    upsert(dist.processed_names(counts), f"{out_root}/processed_names", batch_id=version)
-    reject_rows(reports, ("distribution",)).write.mode("overwrite").parquet(f"{out_root}/rejects/batch_id={version}")
-    return {"shares": shares, "records": records, "counts": counts}
+
+    def write_rejects() -> None:
+        rejects = reject_rows(reports, ("distribution",))
+        rejects.write.mode("overwrite").parquet(f"{out_root}/rejects/batch_id={version}")
+
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        pending = [pool.submit(write_rejects)]
+        counts = dist.result_counts(distribution_items(reports)).checkpoint()
+        records = dist.distribution_records(dist.nest_distribution(counts))
+        pending.append(pool.submit(upsert, records, f"{out_root}/distribution_json", version))
+        pending.append(pool.submit(upsert, dist.processed_names(counts), f"{out_root}/processed_names", version))
+        for future in pending:
+            future.result()
+    return {"shares": dist.result_shares(counts), "records": records, "counts": counts}
 
 
 def item_result_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
