@@ -12,6 +12,7 @@ from helixline.operators import cells as C
 from helixline.operators.items import DISEASE_NAMES, STANDARD_NAMES
 from helixline.operators.rejects import report_rejects as reject_rows
 from helixline.session import input_tag, work_path
+from helixline.sinks import write_concurrently
 from helixline.sinks.files import bulk_load, export_text
 from helixline.sinks.versioned import balance_for_write
 from helixline.sources.cells import scan_cells
@@ -63,9 +64,14 @@ def load_reports(reports: DataFrame, table: str, version: int, writers: int = LO
     there with their reasons, as a batch of the same version.
     """
     cells = loaded_cells(reports).withColumn("version", F.lit(version).cast("bigint"))
-    balance_for_write(cells, writers).write.mode("overwrite").parquet(f"{table}/batch_id={version}")
-    if rejects:
+
+    def write_cells() -> None:
+        balance_for_write(cells, writers).write.mode("overwrite").parquet(f"{table}/batch_id={version}")
+
+    def write_rejects() -> None:
         reject_rows(reports, ("load",)).write.mode("overwrite").parquet(f"{rejects}/batch_id={version}")
+
+    write_concurrently(write_cells, *([write_rejects] if rejects else []))
     return cells
 
 
@@ -144,11 +150,17 @@ def before_after_bulk_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     version = int(time.time() * 1000)
     root = work_path(spark, "bulk_load", input_tag(path))
     parsed = C.before_after_lines(spark.read.parquet(path))
-    parsed.where(F.col("reason").isNotNull()).drop("_f").write.mode("overwrite").parquet(
-        f"{root}/rejects/batch_id={version}"
-    )
-    target = bulk_load(C.before_after_cells(parsed, version), f"{root}/cells", str(version), BULK_FILES)
-    return spark.read.parquet(target).select("rowkey", "family", "qualifier", "value", "version")
+    target = f"{root}/cells"
+
+    def write_rejects() -> None:
+        rejects = parsed.where(F.col("reason").isNotNull()).drop("_f")
+        rejects.write.mode("overwrite").parquet(f"{root}/rejects/batch_id={version}")
+
+    def write_cells() -> None:
+        bulk_load(C.before_after_cells(parsed, version), target, str(version), BULK_FILES)
+
+    write_concurrently(write_rejects, write_cells)
+    return spark.read.parquet(f"{target}/batch_id={version}").select("rowkey", "family", "qualifier", "value", "version")
 
 
 # ---------------------------------------------------------------------------------------

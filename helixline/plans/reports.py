@@ -25,6 +25,7 @@ from helixline.operators.items import (
 )
 from helixline.operators.rejects import report_rejects as reject_rows
 from helixline.session import checkpoint_root, input_tag, work_path
+from helixline.sinks import write_concurrently
 from helixline.sinks.versioned import read_current, upsert
 from helixline.sources.tables import read_table, table_path
 
@@ -100,14 +101,16 @@ def run_distribution_job(spark: SparkSession, reports_path: str, out_root: str,
         rejects = reject_rows(reports, ("distribution",))
         rejects.write.mode("overwrite").parquet(f"{out_root}/rejects/batch_id={version}")
 
-    with ThreadPoolExecutor(max_workers=3) as pool:
-        pending = [pool.submit(write_rejects)]
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        # The rejects need no counts: their scan runs while the counts are computed.
+        pending = pool.submit(write_rejects)
         counts = dist.result_counts(distribution_items(reports)).checkpoint()
         records = dist.distribution_records(dist.nest_distribution(counts))
-        pending.append(pool.submit(upsert, records, f"{out_root}/distribution_json", version))
-        pending.append(pool.submit(upsert, dist.processed_names(counts), f"{out_root}/processed_names", version))
-        for future in pending:
-            future.result()
+        write_concurrently(
+            lambda: upsert(records, f"{out_root}/distribution_json", version),
+            lambda: upsert(dist.processed_names(counts), f"{out_root}/processed_names", version),
+        )
+        pending.result()
     return {"shares": dist.result_shares(counts), "records": records, "counts": counts}
 
 
