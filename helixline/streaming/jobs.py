@@ -42,17 +42,23 @@ def _start(stream: DataFrame, write, checkpoint: str, trigger: dict, mode: str =
 
 # ---- report-log documents ----------------------------------------------------------------
 
-def stream_logs(lines: DataFrame, table: str, checkpoint: str, trigger: dict = LOG_TRIGGER, order: str = "seq") -> StreamingQuery:
+def stream_logs(lines: DataFrame, table: str, checkpoint: str, trigger: dict = LOG_TRIGGER,
+                order: str | None = "seq") -> StreamingQuery:
     """Classify each micro-batch of log lines (``value``) and upsert its documents by id.
 
     Within and across batches the document of the greatest ``order`` (the delivery sequence)
-    wins, so redelivered events add nothing.
+    wins, so redelivered events add nothing. Lines without a sequence, such as raw text files
+    (``order=None``), count as newer in a later micro-batch; inside one batch the greatest
+    document wins.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        docs = L.latest_documents(L.documents(L.classify(batch)), order)
+        key = order or "_arrival"
+        if order is None:
+            batch = batch.withColumn(key, F.lit(batch_id).cast("bigint"))
+        docs = L.latest_documents(L.documents(L.classify(batch)), key)
         out = docs.select(
-            "uniq_id", *L.DOCUMENT_FIELDS, F.current_timestamp().alias("date"), F.col(order).alias(VERSION)
+            "uniq_id", *L.DOCUMENT_FIELDS, F.current_timestamp().alias("date"), F.col(key).alias(VERSION)
         )
         upsert(out, table, batch_id=batch_id, version=F.col(VERSION))
 

@@ -230,3 +230,18 @@ def test_command_line_runs_a_job_and_a_stream(spark, sf001, tmp_path):
             "--checkpoint", str(tmp_path / "ckpt"), "--once"]
     assert main(args, spark=spark) == 0
     assert J.log_documents(spark, table).count() > 0
+
+
+def test_text_log_files_stream_into_documents(spark, tmp_path):
+    from helixline.streaming.sources import text_stream
+
+    landing = tmp_path / "logs"
+    landing.mkdir()
+    (landing / "report-00.log").write_text("\n".join(LOG_LINES[:5]) + "\n")
+    (landing / "report-01.log").write_text("\n".join(LOG_LINES[5:]) + "\n")
+    table, ckpt = str(tmp_path / "docs"), str(tmp_path / "ckpt")
+    J.stream_logs(text_stream(spark, str(landing)), table, ckpt, {"availableNow": True}, order=None).awaitTermination()
+    docs = {r["uniq_id"]: json.loads(r["content"]) for r in J.log_documents(spark, table).collect()}
+    assert sorted(docs) == sorted(["B1item_count", "B1removem1", "B1removet1", "B2inheriti1", "removem1", "A&Bremovem1"])
+    # Both B1/m1 lines arrive in one batch: the greater document wins.
+    assert docs["B1removem1"][-1] == "y"
