@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from helixline.operators.cells import sort_cells
 
@@ -11,10 +12,12 @@ def export_text(lines: DataFrame, path: str, files: int = 8) -> None:
     """Replace ``path`` with ``files`` text files of ``line``, each sorted by row key.
 
     Rows are hashed to files by row key, so a key's line lands in exactly one file; there is
-    no order across files.
+    no order across files. The hash is an explicit expression: input already partitioned by
+    row key would otherwise let Spark drop the repartition and merge small partitions, and
+    write fewer files.
     """
     (
-        lines.repartition(files, "rowkey")
+        lines.repartition(files, F.xxhash64("rowkey"))
         .sortWithinPartitions("rowkey")
         .select("line")
         .write.mode("overwrite")

@@ -2,6 +2,7 @@
 log lines, person lines, words and a partitioned table. All rows are made up for the tests."""
 
 import datetime as dt
+from pathlib import Path
 import json
 
 import pytest
@@ -245,3 +246,40 @@ def test_text_log_files_stream_into_documents(spark, tmp_path):
     assert sorted(docs) == sorted(["B1item_count", "B1removem1", "B1removet1", "B2inheriti1", "removem1", "A&Bremovem1"])
     # Both B1/m1 lines arrive in one batch: the greater document wins.
     assert docs["B1removem1"][-1] == "y"
+
+
+def test_export_writes_eight_sorted_files(spark, sf001, tmp_path):
+    from helixline.sinks.files import export_text
+
+    lines = C.export_lines(C.newest_cells(spark.read.parquet(f"{sf001}/result_cells.parquet")))
+    out = tmp_path / "export"
+    export_text(lines, str(out), 8)
+    export_text(lines, str(out), 8)  # replacing the folder leaves one copy
+    files = sorted(out.glob("part-*"))
+    assert len(files) == 8
+    seen = []
+    for f in files:
+        keys = [line.split("\t", 1)[0] for line in f.read_text(encoding="utf-8").split("\n") if line]
+        assert keys == sorted(keys)
+        seen += keys
+    assert len(seen) == len(set(seen)) == lines.count()
+
+
+def test_bulk_load_files_hold_disjoint_sorted_ranges(spark, sf001, tmp_path):
+    from helixline.sinks.files import bulk_load
+
+    parsed = C.before_after_lines(spark.read.parquet(f"{sf001}/bulk_lines.parquet"))
+    target = bulk_load(C.before_after_cells(parsed, 1), str(tmp_path / "cells"), "1", 4)
+    ranges = []
+    for f in sorted(Path(target).glob("part-*.parquet")):
+        rows = [(r["rowkey"], r["family"], r["qualifier"]) for r in spark.read.parquet(str(f)).collect()]
+        assert rows == sorted(rows)
+        ranges.append((rows[0], rows[-1]))
+    ranges.sort()
+    assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+
+
+def test_cell_load_spreads_over_its_writers(spark, sf001, tmp_path):
+    table = tmp_path / "cells"
+    load_reports(spark.read.parquet(f"{sf001}/reports.parquet"), str(table), version=1, writers=16)
+    assert len(list((table / "batch_id=1").glob("part-*.parquet"))) == 16
