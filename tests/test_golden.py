@@ -283,3 +283,19 @@ def test_cell_load_spreads_over_its_writers(spark, sf001, tmp_path):
     table = tmp_path / "cells"
     load_reports(spark.read.parquet(f"{sf001}/reports.parquet"), str(table), version=1, writers=16)
     assert len(list((table / "batch_id=1").glob("part-*.parquet"))) == 16
+
+
+def test_failed_bulk_load_adds_no_files(spark, tmp_path):
+    from helixline.sinks.files import bulk_load
+
+    # A made-up batch in which one cell fails mid-job.
+    cells = spark.range(1000).select(
+        F.format_string("k%04d", "id").alias("rowkey"),
+        F.lit("info").alias("family"),
+        F.lit("before").alias("qualifier"),
+        F.when(F.col("id") == 777, F.raise_error(F.lit("bad cell"))).otherwise(F.lit("v")).cast("string").alias("value"),
+        F.lit(1).cast("bigint").alias("version"),
+    )
+    with pytest.raises(Exception, match="bad cell"):
+        bulk_load(cells, str(tmp_path / "cells"), "1", 4)
+    assert not list((tmp_path / "cells").glob("batch_id=1/part-*"))
