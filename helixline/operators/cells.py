@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from helixline.functions.columns import split_fields, stringify
-from helixline.operators.items import DISEASE_NAMES, accepted_for_load, flatten_items
+from helixline.operators.items import ALL_SECTIONS, DISEASE_NAMES, accepted_for_load, flatten_items
 
 FAMILY = "info"
 CELL_KEY = ("rowkey", "family", "qualifier")
@@ -46,8 +46,6 @@ def _gene_pairs() -> Column:
 
 def load_items(reports: DataFrame, sections=None) -> DataFrame:
     """Items the load accepts, from reports that carry a barcode."""
-    from helixline.operators.items import ALL_SECTIONS
-
     items = flatten_items(reports.where(F.col("barCode").isNotNull()), sections or ALL_SECTIONS)
     return items.where(accepted_for_load())
 
