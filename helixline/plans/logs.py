@@ -173,19 +173,12 @@ def late_log_lines(spark: SparkSession, tables_dir: str, max_days: int = 1) -> D
     that reads them. White space at the end of the time field is ignored; lines whose own
     time or folder day does not parse are not listed.
     """
-    typed = L.classify(_lines(spark, tables_dir)).where(F.col("type").isNotNull())
-    pos = None
-    for name, index in LINE_TIME_POSITIONS:
-        cond = F.col("type") == name
-        pos = F.when(cond, F.get("_f", index)) if pos is None else pos.when(cond, F.get("_f", index))
-    barcode = F.when(F.col("type") == "item_count", F.get("_f", 0)).otherwise(F.get("_f", 1))
-    # A line from a CRLF file keeps its carriage return in the last field; it is not part of the
-    # time. Log times carry no zone, so they stay wall-clock times (timestamp_ntz).
-    parsed = F.try_to_timestamp(F.regexp_replace(pos, r"\s+\z", ""), F.lit(LINE_TIME_FORMAT))
-    line_time = parsed.cast("timestamp_ntz")
+    typed = _typed_line_times(_lines(spark, tables_dir))
     file_day = F.to_date(F.try_to_timestamp(F.regexp_extract("file_path", FILE_DAY_PATTERN, 1), F.lit("yyyy-MM-dd")))
+    # Log times carry no zone, so they are reported as wall-clock times (timestamp_ntz).
     dated = typed.select(
-        "line_id", "type", barcode.alias("barcode"), line_time.alias("line_time"), file_day.alias("file_date")
+        "line_id", "type", "barcode", F.col("line_time").cast("timestamp_ntz").alias("line_time"),
+        file_day.alias("file_date"),
     ).withColumn("days_late", F.datediff("file_date", F.to_date("line_time")))
     return dated.where(F.col("days_late") > max_days)
 
@@ -216,6 +209,55 @@ def event_delivery_quality(spark: SparkSession, tables_dir: str, late_seconds: i
     )
 
 
+
+def _typed_line_times(lines: DataFrame) -> DataFrame:
+    """Typed lines with their barcode and own time (wall clock; trailing white space ignored)."""
+    typed = L.classify(lines).where(F.col("type").isNotNull())
+    pos = None
+    for name, index in LINE_TIME_POSITIONS:
+        cond = F.col("type") == name
+        pos = F.when(cond, F.get("_f", index)) if pos is None else pos.when(cond, F.get("_f", index))
+    barcode = F.when(F.col("type") == "item_count", F.get("_f", 0)).otherwise(F.get("_f", 1))
+    parsed = F.try_to_timestamp(F.regexp_replace(pos, r"\s+\z", ""), F.lit(LINE_TIME_FORMAT))
+    return typed.select("line_id", "type", "file_path", barcode.alias("barcode"), parsed.alias("line_time"))
+
+
+# Percentiles are approximate: rank error at most 1/accuracy of the kits in a product.
+TURNAROUND_ACCURACY = 10000
+
+
+def kit_turnaround(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product of a kit's first report: hours from the kit's first report-log line to that
+    report, as approximate median and 90th percentile, with the number of kits and of kits
+    whose first report came before any log line.
+
+    Kits need a parsable log time and a report with a creation time. Both sides are reduced
+    to one row per kit before the join, so a kit with very many lines or re-issues is one row.
+    """
+    first_line = _typed_line_times(_lines(spark, tables_dir)).where(F.col("line_time").isNotNull()).groupBy(
+        "barcode"
+    ).agg(F.min("line_time").alias("first_line"))
+    reports = read_table(spark, tables_dir, "reports").where(
+        F.col("barCode").isNotNull() & F.col("creationTime").isNotNull()
+    )
+    first_report = reports.groupBy(F.col("barCode").alias("barcode")).agg(
+        F.min(F.struct("creationTime", "_id", "productId")).alias("first")
+    )
+    kits = first_line.join(first_report, "barcode").select(
+        F.col("first.productId").alias("product_id"),
+        ((F.unix_micros("first.creationTime") - F.unix_micros("first_line")) / 3.6e9).alias("hours"),
+    )
+    pct = F.percentile_approx("hours", [0.5, 0.9], TURNAROUND_ACCURACY)
+    return kits.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("kits"),
+        F.count(F.when(F.col("hours") < 0, True)).alias("reported_before_logs"),
+        pct.alias("_p"),
+    ).select(
+        "product_id", "kits", "reported_before_logs",
+        F.col("_p")[0].alias("median_hours"), F.col("_p")[1].alias("p90_hours"),
+    )
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) for the jobs above.
 # ---------------------------------------------------------------------------------------
@@ -317,3 +359,20 @@ WITH per_event AS (
 SELECT host, CAST(sum(copies) AS BIGINT) AS events, CAST(sum(copies - 1) AS BIGINT) AS redelivered,
        CAST(sum(late) AS BIGINT) AS late, max(max_delay) AS max_delay_seconds
 FROM per_event GROUP BY host"""
+
+# Hours from each kit's first log line to its first report, with the report's product: what
+# the turnaround job summarises per product.
+KIT_TURNAROUND_HOURS_SQL = (
+    "WITH " + LOG_DOCUMENTS_SQL + """,
+line_times AS (
+  SELECT CASE t.type WHEN 'item_count' THEN t.f[1] ELSE t.f[2] END AS barcode,
+         try_strptime(regexp_replace(CASE t.type WHEN 'item_count' THEN t.f[13] ELSE t.f[1] END, '\\\\s+$', ''),
+                      '%Y-%m-%d %H:%M:%S') AS line_time
+  FROM typed t WHERE t.type IS NOT NULL),
+first_line AS (SELECT barcode, min(line_time) AS first_line FROM line_times WHERE line_time IS NOT NULL GROUP BY ALL),
+first_report AS (
+  SELECT barCode AS barcode, arg_min(productId, (creationTime, _id)) AS product_id, min(creationTime) AS created
+  FROM reports WHERE barCode IS NOT NULL AND creationTime IS NOT NULL GROUP BY ALL)
+SELECT r.product_id, (epoch_us(r.created) - epoch_us(timezone('UTC', l.first_line))) / 3.6e9 AS hours
+FROM first_line l JOIN first_report r USING (barcode)"""
+)

@@ -163,3 +163,21 @@ def test_freshly_published_records_are_current(spark, sf001):
     )
     statuses = {r["status"] for r in distribution_drift(entries, spark.read.parquet(f"{sf001}/reports.parquet")).collect()}
     assert statuses == {"current"}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_kit_turnaround_counts_and_percentiles(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    hours = {}
+    for product, h in duckdb_rows(tables, logs.KIT_TURNAROUND_HOURS_SQL):
+        hours.setdefault(product, []).append(h)
+    got = {r["product_id"]: r for r in logs.kit_turnaround(spark, tables).collect()}
+    assert set(got) == set(hours)
+    for product, values in hours.items():
+        row, n = got[product], len(values)
+        assert row["kits"] == n and row["reported_before_logs"] == sum(h < 0 for h in values)
+        for p, v in ((0.5, row["median_hours"]), (0.9, row["p90_hours"])):
+            # The returned value is an input value whose rank is within 1/accuracy of p.
+            at_most = sum(h <= v + 1e-9 for h in values) / n
+            below = sum(h < v - 1e-9 for h in values) / n
+            assert at_most >= p - 1e-4 and below <= p + 1e-4
