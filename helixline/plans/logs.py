@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from helixline.operators import logs as L
 from helixline.operators.items import ALL_SECTIONS, flatten_items
 from helixline.session import input_tag, work_path
-from helixline.sinks.versioned import VERSION, read_current, upsert
+from helixline.sinks.versioned import read_current, upsert
 from helixline.sources.tables import read_table, table_path
 from helixline.plans.reports import REPORT_ITEMS_SQL
 
@@ -46,9 +46,9 @@ def report_log_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = work_path(spark, "log_documents", input_tag(path))
     docs = L.latest_documents(L.documents(L.classify(spark.read.parquet(path))), "line_id")
     batch = docs.select(
-        "uniq_id", *L.DOCUMENT_FIELDS, F.current_timestamp().alias("date"), F.col("line_id").alias(VERSION)
+        "uniq_id", *L.DOCUMENT_FIELDS, F.current_timestamp().alias("date"), "line_id"
     )
-    upsert(batch, table, batch_id=backfill_batch_id(path), version=F.col(VERSION))
+    upsert(batch, table, batch_id=backfill_batch_id(path), version="line_id")
     return read_current(spark, table, ["uniq_id"])
 
 

@@ -23,10 +23,14 @@ def balance_for_write(df: DataFrame, writers: int) -> DataFrame:
 def upsert(df: DataFrame, path: str, batch_id, version=None, partitions: int | None = None) -> None:
     """Write ``df`` as batch ``batch_id`` of the table at ``path``.
 
-    ``version`` is a literal or a column giving each record's version; without it the
-    batch id is the version. ``partitions`` spreads the batch evenly over that many writers.
+    ``version`` gives each record's version: the name of a column of ``df`` (which becomes
+    the version), a column expression, or a literal; without it the batch id is the version.
+    ``partitions`` spreads the batch evenly over that many writers.
     """
-    if version is None:
+    if isinstance(version, str):
+        df = df.withColumnRenamed(version, VERSION)
+        version = F.col(VERSION)
+    elif version is None:
         version = F.lit(batch_id)
     elif not isinstance(version, Column):
         version = F.lit(version)

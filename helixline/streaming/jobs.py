@@ -58,9 +58,9 @@ def stream_logs(lines: DataFrame, table: str, checkpoint: str, trigger: dict = L
             batch = batch.withColumn(key, F.lit(batch_id).cast("bigint"))
         docs = L.latest_documents(L.documents(L.classify(batch)), key)
         out = docs.select(
-            "uniq_id", *L.DOCUMENT_FIELDS, F.current_timestamp().alias("date"), F.col(key).alias(VERSION)
+            "uniq_id", *L.DOCUMENT_FIELDS, F.current_timestamp().alias("date"), key
         )
-        upsert(out, table, batch_id=batch_id, version=F.col(VERSION))
+        upsert(out, table, batch_id=batch_id, version=key)
 
     return _start(lines, write, checkpoint, trigger)
 
@@ -89,9 +89,9 @@ def stream_removals(lines: DataFrame, table: str, checkpoint: str, trigger: dict
         latest = summaries.groupBy("barcode").agg(F.max(F.struct("_interval", "items")).alias("w"))
         out = latest.select(
             "barcode", F.col("w.items").alias("items"), F.current_timestamp().alias("date"),
-            F.col("w._interval").alias(VERSION),
+            F.col("w._interval").alias("_interval"),
         )
-        upsert(out, table, batch_id=batch_id, version=F.col(VERSION))
+        upsert(out, table, batch_id=batch_id, version="_interval")
 
     return _start(lines, write, checkpoint, trigger)
 

@@ -92,3 +92,32 @@ def test_chunked_previous_equals_lag(spark, rows, width):
             want[(key, t)] = prev
             prev = v
     assert got == want
+
+
+batches = st.lists(
+    st.lists(st.tuples(st.sampled_from(["k1", "k2", "hot"]), st.integers(0, 5), st.sampled_from(["a", "b", "c"])),
+             min_size=1, max_size=8, unique_by=lambda r: r[0]),
+    min_size=1, max_size=4,
+)
+
+
+@SETTINGS
+@given(batches=batches, replays=st.lists(st.integers(0, 3), max_size=3))
+def test_upserts_are_idempotent_and_newest_wins(spark, tmp_path_factory, batches, replays):
+    from helixline.sinks.versioned import read_current, upsert
+
+    path = str(tmp_path_factory.mktemp("versioned"))
+    schema = "key string, version bigint, value string"
+    frames = [spark.createDataFrame(b, schema) for b in batches]
+    for i, df in enumerate(frames):
+        upsert(df, path, batch_id=i, version="version")
+    for i in replays:
+        if i < len(frames):
+            upsert(frames[i], path, batch_id=i, version="version")
+    got = {r["key"]: r["value"] for r in read_current(spark, path, ["key"]).collect()}
+    want = {}
+    for b in batches:
+        for key, version, value in b:
+            if key not in want or (version, value) > want[key]:
+                want[key] = (version, value)
+    assert got == {k: v for k, (_, v) in want.items()}
