@@ -108,19 +108,32 @@ def row_maps(current: DataFrame) -> DataFrame:
     return rows.select("rowkey", "cells", F.size("cells").alias("cell_count"))
 
 
-def cell_drift(loaded: DataFrame, current: DataFrame) -> DataFrame:
-    """Cells where a load and the table disagree: only_loaded, only_table or changed."""
-    l = loaded.select(*CELL_KEY, F.col("value").alias("loaded_value"), F.lit(True).alias("_l"))
-    t = current.select(*CELL_KEY, F.col("value").alias("table_value"), F.lit(True).alias("_t"))
-    both = l.join(t, list(CELL_KEY), "full_outer")
-    status = (
-        F.when(F.col("_t").isNull(), "only_loaded")
-        .when(F.col("_l").isNull(), "only_table")
-        .when(F.col("loaded_value") != F.col("table_value"), "changed")
+def cell_drift(candidates: DataFrame, cells: DataFrame) -> DataFrame:
+    """Cells where a load and the table disagree: only_loaded, only_table or changed.
+
+    ``candidates`` are a load's cells before collisions are resolved; ``cells`` are the
+    table's stored cell versions. Both are unioned and reduced in one aggregation per cell:
+    the load's value is the greatest candidate and the table's the newest version, so the
+    comparison costs a single shuffle and no join.
+    """
+    newest_type = "struct<version:bigint,value:string>"
+    loaded = candidates.select(
+        *CELL_KEY, F.col("value").alias("_loaded"), F.lit(None).cast(newest_type).alias("_stored")
     )
-    return both.select(*CELL_KEY, status.alias("status"), "loaded_value", "table_value").where(
-        F.col("status").isNotNull()
+    stored = cells.select(
+        *CELL_KEY, F.lit(None).cast("string").alias("_loaded"), F.struct("version", "value").alias("_stored")
+    )
+    both = loaded.unionByName(stored).groupBy(*CELL_KEY).agg(
+        F.max("_loaded").alias("loaded_value"), F.max("_stored").alias("_newest")
+    )
+    status = (
+        F.when(F.col("_newest").isNull(), "only_loaded")
+        .when(F.col("loaded_value").isNull(), "only_table")
+        .when(F.col("loaded_value") != F.col("_newest.value"), "changed")
     )
+    return both.select(
+        *CELL_KEY, status.alias("status"), "loaded_value", F.col("_newest.value").alias("table_value")
+    ).where(F.col("status").isNotNull())
 
 
 def before_after_lines(lines: DataFrame) -> DataFrame:

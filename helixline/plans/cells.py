@@ -106,9 +106,9 @@ def cell_table_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cell_table_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cells where loading all reports would change the current table."""
-    loaded = loaded_cells(read_table(spark, tables_dir, "reports"))
-    current = scan_cells(spark, table_path(tables_dir, "result_cells"))
-    return C.cell_drift(loaded, current)
+    candidates = C.item_cells(C.load_items(read_table(spark, tables_dir, "reports")))
+    stored = read_table(spark, tables_dir, "result_cells")
+    return C.cell_drift(candidates, stored)
 
 
 # Default start of the incremental load.
