@@ -22,7 +22,6 @@ INPUT_TABLES = (
     "reports", "log_lines", "flume_events", "result_cells", "bulk_lines", "person_lines",
     "jdbc_rows", "warehouse_rows", "cache_entries", "counter_deltas", "score_members", "key_requests",
 )
-JDBC_COLUMNS = "id, name, age, created_at, dt"
 JDBC_READERS = 8
 
 

@@ -25,7 +25,6 @@ RESULT_DETAIL = (
 # Column-list form, accepted directly by DataFrameReader.schema.
 REPORT_DDL = f"_id string, barCode string, productId string, creationTime timestamp, resultDetail {RESULT_DETAIL}"
 
-CELL_DDL = "rowkey string, family string, qualifier string, value string, version bigint"
 LOG_DOCUMENT_DDL = (
     "uniq_id string, type string, barcode string, item_id string, content string, date timestamp"
 )

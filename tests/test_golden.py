@@ -132,6 +132,7 @@ def test_log_documents_and_removal_summary(spark):
     assert sorted(latest) == sorted(["B1item_count", "B1removem1", "B1removet1", "B2inheriti1", "removem1", "A&Bremovem1"])
     assert json.loads(latest["B1removem1"]["content"]) == ["t", "B1", "x", "x", "m1", "Aspirin", "x", "y"]
     assert latest["B1item_count"]["item_id"] is None
+    assert L.distinct_removals(L.removal_pairs(lines)).count() == 7
     summary = {r["barcode"]: (r["count"], r["items"]) for r in L.removal_summaries(L.removal_pairs(lines)).collect()}
     assert summary == {
         "1": (1, ["5"]), "B1": (2, ["Aspirin", "Earwax"]), "B2": (1, ["Iron"]), "B3": (1, ["Aspirin"]),
