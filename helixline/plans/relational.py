@@ -22,6 +22,7 @@ INPUT_TABLES = (
     "reports", "log_lines", "flume_events", "result_cells", "bulk_lines", "person_lines",
     "jdbc_rows", "warehouse_rows", "cache_entries", "counter_deltas", "score_members", "key_requests",
 )
+# Parallel range reads of the relational source.
 JDBC_READERS = 8
 
 
