@@ -258,6 +258,39 @@ def kit_turnaround(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+
+# Positions of the removal layout's item id, item name, reason and status fields.
+REMOVAL_FIELDS = (("item_id", 4), ("item_name", 5), ("reason", 6), ("status", 7))
+# Positions of the inherited-variant layout's locus, change and level fields.
+INHERIT_FIELDS = (("locus", 6), ("change", 7), ("level", 8))
+
+
+def _kits(barcode) -> F.Column:
+    return F.countDistinct(F.when(barcode != "", barcode)).alias("kits")
+
+
+def removal_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per removed item, how often each removal reason and status is logged, and for how
+    many distinct kits (non-empty barcodes). Only lines of the removal layout count."""
+    typed = L.classify(_lines(spark, tables_dir)).where(F.col("type") == "remove")
+    fields = [F.get("_f", pos).alias(name) for name, pos in REMOVAL_FIELDS]
+    rows = typed.select(F.get("_f", 1).alias("barcode"), *fields)
+    return rows.groupBy(*[name for name, _ in REMOVAL_FIELDS]).agg(
+        F.count(F.lit(1)).alias("lines"), _kits(F.col("barcode"))
+    )
+
+
+def inherited_variant_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per locus, how often each variant change and level is logged in the inherited-variant
+    lines, and for how many distinct kits (non-empty barcodes)."""
+    typed = L.classify(_lines(spark, tables_dir)).where(F.col("type") == "inherit")
+    fields = [F.get("_f", pos).alias(name) for name, pos in INHERIT_FIELDS]
+    rows = typed.select(F.get("_f", 1).alias("barcode"), *fields)
+    return rows.groupBy(*[name for name, _ in INHERIT_FIELDS]).agg(
+        F.count(F.lit(1)).alias("lines"), _kits(F.col("barcode"))
+    )
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) for the jobs above.
 # ---------------------------------------------------------------------------------------
@@ -376,3 +409,17 @@ first_report AS (
 SELECT r.product_id, (epoch_us(r.created) - epoch_us(timezone('UTC', l.first_line))) / 3.6e9 AS hours
 FROM first_line l JOIN first_report r USING (barcode)"""
 )
+
+REMOVAL_REASONS_SQL = (
+    "WITH " + LOG_DOCUMENTS_SQL + """
+SELECT f[5] AS item_id, f[6] AS item_name, f[7] AS reason, f[8] AS status, count(*) AS lines,
+       count(DISTINCT f[2]) FILTER (WHERE f[2] <> '') AS kits
+FROM typed WHERE type = 'remove' GROUP BY ALL"""
+)
+
+INHERITED_VARIANT_CHANGES_SQL = (
+    "WITH " + LOG_DOCUMENTS_SQL + """
+SELECT f[7] AS locus, f[8] AS change, f[9] AS level, count(*) AS lines,
+       count(DISTINCT f[2]) FILTER (WHERE f[2] <> '') AS kits
+FROM typed WHERE type = 'inherit' GROUP BY ALL"""
+)

@@ -48,6 +48,8 @@ CASES = [
     (logs.removed_items_in_reports, logs.REMOVED_ITEMS_IN_REPORTS_SQL, ()),
     (logs.late_log_lines, logs.LATE_LOG_LINES_SQL, ()),
     (logs.event_delivery_quality, logs.EVENT_DELIVERY_QUALITY_SQL, ()),
+    (logs.removal_reasons, logs.REMOVAL_REASONS_SQL, ()),
+    (logs.inherited_variant_changes, logs.INHERITED_VARIANT_CHANGES_SQL, ()),
     (relational.jdbc_table_load, relational.JDBC_TABLE_LOAD_SQL, ()),
     (relational.person_file_query, relational.PERSON_FILE_QUERY_SQL, ()),
     (relational.person_line_rejects, relational.PERSON_LINE_REJECTS_SQL, ()),
