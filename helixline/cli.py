@@ -55,7 +55,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run a batch job and write its result")
     run.add_argument("job")
     run.add_argument("--tables", required=True, help="folder holding one <name>.parquet per input table")
-    run.add_argument("--out", required=True, help="where the result table is written (replaced)")
+    run.add_argument("--out", required=True, help="where the result table is written; must not exist yet")
     run.add_argument("--format", default="parquet", choices=["parquet", "json", "orc"])
     stream = commands.add_parser("stream", help="start a streaming job and keep it running")
     stream.add_argument("job", choices=sorted(STREAMS))
@@ -80,7 +80,8 @@ def main(argv=None, spark=None) -> int:
         if args.job not in jobs:
             print(f"unknown job {args.job!r}; see 'list'", file=sys.stderr)
             return 2
-        jobs[args.job](spark, args.tables).write.mode("overwrite").format(args.format).save(args.out)
+        # An existing output is never replaced: the write fails instead of removing it.
+        jobs[args.job](spark, args.tables).write.mode("errorifexists").format(args.format).save(args.out)
         return 0
     start, trigger = STREAMS[args.job]
     lines = decoded_events(event_stream(spark, args.events))

@@ -227,6 +227,8 @@ def test_command_line_runs_a_job_and_a_stream(spark, sf001, tmp_path):
     out = str(tmp_path / "sizes")
     assert main(["run", "collection_sizes", "--tables", sf001, "--out", out], spark=spark) == 0
     assert_same(spark.read.parquet(out), sf001, keyed.COLLECTION_SIZES_SQL)
+    with pytest.raises(Exception, match="already exists"):
+        main(["run", "collection_sizes", "--tables", sf001, "--out", out], spark=spark)
     table = str(tmp_path / "docs")
     args = ["stream", "report_log_stream", "--events", f"{sf001}/flume_events.parquet", "--table", table,
             "--checkpoint", str(tmp_path / "ckpt"), "--once"]
