@@ -47,6 +47,12 @@ def batch_jobs() -> dict:
     return found
 
 
+def _summary(fn) -> str:
+    """The first sentence of a job's docstring."""
+    doc = " ".join((fn.__doc__ or "").split())
+    return doc.split(". ")[0].rstrip(".") if doc else ""
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="helixline")
     parser.add_argument("--master", help="Spark master, when not set by spark-submit")
@@ -69,10 +75,10 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv=None, spark=None) -> int:
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name in sorted(batch_jobs()):
-            print(f"run    {name}")
-        for name in sorted(STREAMS):
-            print(f"stream {name}")
+        for name, fn in sorted(batch_jobs().items()):
+            print(f"run    {name:32s} {_summary(fn)}")
+        for name, (start, _) in sorted(STREAMS.items()):
+            print(f"stream {name:32s} {_summary(start)}")
         return 0
     spark = spark or build_session(master=args.master)
     if args.command == "run":
