@@ -126,3 +126,12 @@ FROM typed WHERE len(f) < 3 OR id IS NULL OR age IS NULL"""
 JDBC_TABLE_LOAD_SQL = "SELECT id, name, age, created_at, dt FROM jdbc_rows"
 
 CATALOG_TABLE_LIST_SQL = "SELECT * FROM (VALUES " + ", ".join(f"('{t}')" for t in INPUT_TABLES) + ") AS t(tableName)"
+
+# Distinct space-separated words with their UTF-16 length: code points, plus one more for
+# each character outside the Basic Multilingual Plane.
+WORD_LENGTH_UDF_SQL = r"""
+WITH words AS (
+  SELECT DISTINCT w AS word FROM (SELECT unnest(string_split(text, ' ')) AS w FROM documents WHERE text IS NOT NULL)
+  WHERE w <> '')
+SELECT word, CAST(length(word) + length(regexp_replace(word, '[^\x{10000}-\x{10FFFF}]', '', 'g')) AS INTEGER) AS length
+FROM words"""

@@ -54,6 +54,7 @@ CASES = [
     (relational.person_file_query, relational.PERSON_FILE_QUERY_SQL, ()),
     (relational.person_line_rejects, relational.PERSON_LINE_REJECTS_SQL, ()),
     (relational.catalog_table_list, relational.CATALOG_TABLE_LIST_SQL, ()),
+    (relational.word_length_udf, relational.WORD_LENGTH_UDF_SQL, ()),
     (keyed.counter_running_totals, keyed.COUNTER_RUNNING_TOTALS_SQL, ()),
     (keyed.counter_final_values, keyed.COUNTER_FINAL_VALUES_SQL, ()),
     (keyed.collection_sizes, keyed.COLLECTION_SIZES_SQL, ()),
