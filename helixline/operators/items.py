@@ -84,31 +84,81 @@ def _details_mapper(fields):
     return per_category
 
 
-def item_array(sections=ALL_SECTIONS, fields=ITEM_FIELDS) -> Column:
+def _leaf_mapper(path: str, section: str, disease: bool, fields, category_id: Column | None = None):
+    """Build an element's struct from the list's per-leaf arrays, by position."""
+
+    def build(_anchor: Column, i: Column) -> Column:
+        parts = []
+        for field in fields:
+            if field == "section":
+                parts.append(F.lit(section).alias("section"))
+            elif field == "category_id":
+                parts.append((category_id if category_id is not None else _typed_null(field)).alias(field))
+            else:
+                leaf = _LEAVES[field][0 if disease else 1]
+                parts.append((F.col(f"{path}.{leaf}")[i] if leaf else _typed_null(field)).alias(field))
+        return F.struct(*parts)
+
+    return build
+
+
+def _anchor_leaf(disease: bool, fields) -> str:
+    for field in fields:
+        if field in _LEAVES and _LEAVES[field][0 if disease else 1]:
+            return _LEAVES[field][0 if disease else 1]
+    return "_id"
+
+
+def item_array(sections=ALL_SECTIONS, fields=ITEM_FIELDS, prune: bool = False) -> Column:
     """One array holding every non-null element of the chosen lists, as uniform structs.
 
-    Missing sections, null lists and null elements contribute nothing; a fitness detail
-    is kept whatever its category holds.
+    Missing sections and null lists contribute nothing; a fitness detail is kept whatever its
+    category holds. With ``prune`` each list is read through the per-leaf arrays of just the
+    fields asked for, so Parquet skips every other leaf (genotype lists included); a null
+    element then appears as a struct of nulls, which suits jobs that drop items without an
+    id. Details inside categories are always read whole: a list nested in a list cannot be
+    narrowed to single leaves.
     """
     arrays = []
-    for name, path in DISEASE_SECTIONS:
-        if name in sections:
-            arrays.append(F.transform(F.filter(F.col(path), _not_null), _mapper(name, True, fields)))
-    for name, path in STANDARD_SECTIONS:
-        if name in sections:
-            arrays.append(F.transform(F.filter(F.col(path), _not_null), _mapper(name, False, fields)))
-    categories = F.filter(F.col(FITNESS_CATEGORIES), _not_null)
+    for name, path in DISEASE_SECTIONS + STANDARD_SECTIONS:
+        if name not in sections:
+            continue
+        disease = name in DISEASE_NAMES
+        if prune:
+            anchor = F.col(f"{path}.{_anchor_leaf(disease, fields)}")
+            arrays.append(F.transform(anchor, _leaf_mapper(path, name, disease, fields)))
+        else:
+            arrays.append(F.transform(F.filter(F.col(path), _not_null), _mapper(name, disease, fields)))
     if "fitness_category" in sections:
-        arrays.append(F.transform(categories, _mapper("fitness_category", False, fields)))
+        if prune:
+            anchor = F.col(f"{FITNESS_CATEGORIES}.{_anchor_leaf(False, fields)}")
+            arrays.append(F.transform(anchor, _leaf_mapper(FITNESS_CATEGORIES, "fitness_category", False, fields)))
+        else:
+            categories = F.filter(F.col(FITNESS_CATEGORIES), _not_null)
+            arrays.append(F.transform(categories, _mapper("fitness_category", False, fields)))
     if "fitness_detail" in sections:
-        arrays.append(F.flatten(F.array_compact(F.transform(categories, _details_mapper(fields)))))
+        if prune:
+            per_category = F.col(f"{FITNESS_CATEGORIES}.{FITNESS_DETAILS}")
+            category_ids = F.col(f"{FITNESS_CATEGORIES}._id")
+
+            def details_of(details: Column, i: Column) -> Column:
+                return F.transform(
+                    F.filter(details, _not_null), _mapper("fitness_detail", False, fields, category_ids[i])
+                )
+
+            arrays.append(F.flatten(F.array_compact(F.transform(per_category, details_of))))
+        else:
+            categories = F.filter(F.col(FITNESS_CATEGORIES), _not_null)
+            arrays.append(F.flatten(F.array_compact(F.transform(categories, _details_mapper(fields)))))
     return F.flatten(F.array_compact(F.array(*arrays)))
 
 
-def flatten_items(reports: DataFrame, sections=ALL_SECTIONS, fields=ITEM_FIELDS, report_cols=None) -> DataFrame:
+def flatten_items(reports: DataFrame, sections=ALL_SECTIONS, fields=ITEM_FIELDS, report_cols=None,
+                  prune: bool = False) -> DataFrame:
     """One row per item of the chosen sections, repeats kept (an implicit UNION ALL of the lists).
 
-    ``report_cols`` maps output names to report-level columns carried onto every item.
+    ``report_cols`` maps output names to report-level columns carried onto every item;
+    ``prune`` is as for ``item_array``.
     """
     report_cols = report_cols or {
         "report_id": "_id",
@@ -116,7 +166,7 @@ def flatten_items(reports: DataFrame, sections=ALL_SECTIONS, fields=ITEM_FIELDS,
         "product_id": "productId",
     }
     carried = [F.col(src).alias(dst) for dst, src in report_cols.items()]
-    return reports.select(*carried, F.inline(item_array(sections, fields)))
+    return reports.select(*carried, F.inline(item_array(sections, fields, prune)))
 
 
 def disease_label(mutation_advice: Column, result_advice: Column) -> Column:
@@ -134,9 +184,10 @@ LABEL_FIELDS = ("section", "item_id", "name", "result", "mutation_advice", "resu
 def labelled_items(reports: DataFrame, report_cols=None) -> DataFrame:
     """Items of all nine lists with the distribution's result label in ``result``.
 
-    Only ids, names and result leaves are carried, so genotype lists are not needed.
+    Only ids, names and result leaves are read (genotype lists are skipped by the scan); an
+    item without an id is dropped by every job that uses the labels.
     """
-    items = flatten_items(reports, ALL_SECTIONS, LABEL_FIELDS, report_cols)
+    items = flatten_items(reports, ALL_SECTIONS, LABEL_FIELDS, report_cols, prune=True)
     is_disease = F.col("section").isin(*DISEASE_NAMES)
     label = F.when(is_disease, disease_label(F.col("mutation_advice"), F.col("result_advice"))).otherwise(
         F.col("result")

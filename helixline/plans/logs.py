@@ -137,7 +137,7 @@ def removed_items_in_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     reports = read_table(spark, tables_dir, "reports").where(F.col("barCode").isNotNull())
     per_kit = reports.groupBy(F.col("barCode").alias("barcode")).agg(F.count(F.lit(1)).alias("reports"))
     listed = (
-        flatten_items(reports, ALL_SECTIONS, ("item_id",), {"barcode": "barCode"})
+        flatten_items(reports, ALL_SECTIONS, ("item_id",), {"barcode": "barCode"}, prune=True)
         .where(F.col("item_id").isNotNull())
         .select("barcode", "item_id")
         .distinct()

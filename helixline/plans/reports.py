@@ -171,7 +171,7 @@ def approx_item_barcodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def genotype_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per locus, each genotype's count and share, over every item whatever its validity."""
-    items = flatten_items(_reports(spark, tables_dir), ALL_SECTIONS, ("genes",), {})
+    items = flatten_items(_reports(spark, tables_dir), ALL_SECTIONS, ("genes",), {}, prune=True)
     genes = items.select(F.inline(F.filter("genes", lambda g: g.isNotNull())))
     genes = genes.where(non_blank("point") & non_blank("genotype"))
     counts = genes.groupBy("point", "genotype").agg(F.count(F.lit(1)).alias("count"))
@@ -274,7 +274,7 @@ def genotype_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     aggregation and hold at most a handful of genotypes each.
     """
     reports = _reports(spark, tables_dir).where(F.col("barCode").isNotNull())
-    items = flatten_items(reports, ALL_SECTIONS, ("genes",), {"report_id": "_id", "barcode": "barCode"})
+    items = flatten_items(reports, ALL_SECTIONS, ("genes",), {"report_id": "_id", "barcode": "barCode"}, prune=True)
     genes = items.select("report_id", "barcode", F.inline(F.filter("genes", lambda g: g.isNotNull())))
     genes = genes.where(non_blank("point") & non_blank("genotype"))
     grouped = genes.groupBy("barcode", "point").agg(

@@ -9,11 +9,30 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _read_schemas(spark, df) -> list:
+    """The full ReadSchema of every scan (plan strings shorten long metadata by default)."""
+    previous = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000000")
+    try:
+        return re.findall(r"ReadSchema: (\S+)", _plan(df))
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", previous)
+
+
 def test_distribution_scan_skips_genotypes(spark, sf001):
-    plan = _plan(reports.nested_distribution(spark, sf001))
-    schemas = re.findall(r"ReadSchema: (\S+)", plan)
+    schemas = _read_schemas(spark, reports.nested_distribution(spark, sf001))
     assert len(schemas) == 1, "the nine lists are unnested from one scan"
-    assert "myGnePoint" not in schemas[0] and "changeBriefResult" not in schemas[0]
+    schema = schemas[0]
+    # Only the details inside fitness categories are read whole (a list in a list).
+    assert schema.count("myGnePoint") == 1 and "fitnessResultDetails:array<struct<_id:string,name:string,result:string,changeBriefResult:string,myGnePoint" in schema
+    assert "lrNum" not in schema and "multiple" not in schema
+    assert "highDiseaseResultDetails:array<struct<_id:string,name:string,mutationAdvice:string,resultAdvice:string>>" in schema
+
+
+def test_genotype_jobs_read_only_genotype_leaves(spark, sf001):
+    schema = _read_schemas(spark, reports.genotype_distribution(spark, sf001))[0]
+    assert "drugResultDetails:array<struct<myGnePoint:array<struct<point:string,genotype:string>>>>" in schema
+    assert "mutationAdvice" not in schema and "lrNum" not in schema
 
 
 def test_distribution_counts_with_hash_aggregate(spark, sf001):
