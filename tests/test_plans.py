@@ -45,3 +45,12 @@ def test_log_jobs_stay_in_the_jvm(spark, sf001):
     for df in (logs.log_document_counts(spark, sf001), logs.removed_item_popularity(spark, sf001)):
         plan = _plan(df)
         assert "EvalPython" not in plan
+
+
+def test_item_lookup_reads_only_item_ids(spark, sf001):
+    schemas = [s for s in _read_schemas(spark, logs.removed_items_in_reports(spark, sf001)) if "resultDetail" in s]
+    assert len(schemas) == 1
+    schema = schemas[0]
+    assert "drugResultDetails:array<struct<_id:string>>" in schema
+    assert "highDiseaseResultDetails:array<struct<_id:string>>" in schema
+    assert "name:string" not in schema.split("fitnessResultDetails")[0]
