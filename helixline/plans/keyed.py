@@ -12,7 +12,7 @@ from helixline.plans.reports import NESTED_DISTRIBUTION_SQL as _NESTED_DISTRIBUT
 from helixline.session import input_tag, work_path
 from helixline.sources.tables import read_table, table_path
 
-# Default point in time at which the expiry-aware jobs judge entries alive.
+# Default point in time at which the expiry-aware jobs decide whether entries are alive.
 AS_OF = "2024-12-01T00:00:00Z"
 KEY_PATTERN = "report:hash:KT0?00000*"
 
