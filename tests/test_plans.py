@@ -54,3 +54,11 @@ def test_item_lookup_reads_only_item_ids(spark, sf001):
     assert "drugResultDetails:array<struct<_id:string>>" in schema
     assert "highDiseaseResultDetails:array<struct<_id:string>>" in schema
     assert "name:string" not in schema.split("fitnessResultDetails")[0]
+
+
+def test_no_batch_job_evaluates_python(spark, sf0001):
+    from helixline.cli import batch_jobs
+
+    for name, job in sorted(batch_jobs().items()):
+        plan = _plan(job(spark, sf0001))
+        assert not re.search(r"EvalPython|InPandas|PythonUDF", plan), name
