@@ -89,23 +89,15 @@ def rank_slice(members: DataFrame, start: int, end: int, chunks: int = DEFAULT_C
     Negative positions count from the end of each set; the range is clipped to the set.
     """
     ranked = chunked_positions(
-        members, ["key"], [F.col("score"), F.col("member")], range_chunks(members, "score", chunks), "rank"
+        members, ["key"], [F.col("score"), F.col("member")], range_chunks(members, "score", chunks), "rank", "size"
     )
-    sizes = collection_sizes(members)
 
     def absolute(p: int) -> Column:
         return F.lit(p) if p >= 0 else F.col("size") + F.lit(p)
 
-    bounds = sizes.select(
-        "key",
-        F.greatest(absolute(start), F.lit(0)).alias("_lo"),
-        F.least(absolute(end), F.col("size") - 1).alias("_hi"),
-    )
-    return (
-        ranked.join(bounds, "key")
-        .where((F.col("rank") >= F.col("_lo")) & (F.col("rank") <= F.col("_hi")))
-        .select("key", "member", "score", "rank")
-    )
+    lo = F.greatest(absolute(start), F.lit(0))
+    hi = F.least(absolute(end), F.col("size") - 1)
+    return ranked.where((F.col("rank") >= lo) & (F.col("rank") <= hi)).select("key", "member", "score", "rank")
 
 
 def score_page(members: DataFrame, lo: float, hi: float, offset: int, count: int, descending: bool = True,

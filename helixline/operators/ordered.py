@@ -31,8 +31,10 @@ def range_chunks(df: DataFrame, col: str, chunks: int = DEFAULT_CHUNKS, descendi
     return -chunk if descending else chunk
 
 
-def chunked_running_sum(df: DataFrame, keys, order, value: Column, chunk: Column, out: str) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over the key's rows up to and including this one.
+def chunked_running_sum(df: DataFrame, keys, order, value: Column, chunk: Column, out: str,
+                        total_out: str | None = None) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the key's rows up to and including this one,
+    and with ``total_out`` the key's whole sum.
 
     ``chunk`` must not decrease along ``order`` within a key, so chunks are contiguous runs
     of the key's ordering.
@@ -43,14 +45,17 @@ def chunked_running_sum(df: DataFrame, keys, order, value: Column, chunk: Column
     local = d.withColumn("_local", F.sum("_val").over(w_local))
     totals = d.groupBy(*keys, "_chunk").agg(F.sum("_val").alias("_t"))
     w_before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, "_chunk", F.coalesce(F.sum("_t").over(w_before), F.lit(0)).alias("_off"))
+    extra = [F.sum("_t").over(Window.partitionBy(*keys)).alias(total_out)] if total_out else []
+    offsets = totals.select(*keys, "_chunk", F.coalesce(F.sum("_t").over(w_before), F.lit(0)).alias("_off"), *extra)
     joined = local.join(offsets, [*keys, "_chunk"])
     return joined.withColumn(out, F.col("_local") + F.col("_off")).drop("_chunk", "_val", "_local", "_off")
 
 
-def chunked_positions(df: DataFrame, keys, order, chunk: Column, out: str = "position") -> DataFrame:
-    """Add ``out``: the row's 0-based position within its key along ``order``."""
-    counted = chunked_running_sum(df, keys, order, F.lit(1).cast("bigint"), chunk, "_n")
+def chunked_positions(df: DataFrame, keys, order, chunk: Column, out: str = "position",
+                      size_out: str | None = None) -> DataFrame:
+    """Add ``out``: the row's 0-based position within its key along ``order``, and with
+    ``size_out`` the number of rows of its key."""
+    counted = chunked_running_sum(df, keys, order, F.lit(1).cast("bigint"), chunk, "_n", size_out)
     return counted.withColumn(out, F.col("_n") - 1).drop("_n")
 
 
