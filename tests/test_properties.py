@@ -121,3 +121,18 @@ def test_upserts_are_idempotent_and_newest_wins(spark, tmp_path_factory, batches
             if key not in want or (version, value) > want[key]:
                 want[key] = (version, value)
     assert got == {k: v for k, (_, v) in want.items()}
+
+
+@SETTINGS
+@given(
+    ids=st.lists(st.one_of(st.none(), st.integers(-50, 50), st.just(7)), min_size=1, max_size=40),
+    lower=st.integers(-60, 60), width=st.integers(0, 80), parts=st.integers(1, 9),
+)
+def test_range_reads_return_every_row_once(spark, ids, lower, width, parts):
+    from helixline.sources.jdbc import read_ranges
+
+    # Made-up ids: nulls, values outside the bounds and one heavily repeated value.
+    rows = [(i, v) for i, v in enumerate(ids)]
+    table = spark.createDataFrame(rows, "row bigint, id bigint")
+    got = sorted(r["row"] for r in read_ranges(table, "id", parts, (lower, lower + width)).collect())
+    assert got == list(range(len(ids)))
