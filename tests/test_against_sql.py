@@ -101,3 +101,12 @@ def test_cell_load_sets_aside_its_rejects(spark, sf001, tmp_path):
     sql = f"SELECT * FROM ({reports.REPORT_REJECTS_SQL}) WHERE purpose = 'load'"
     assert_same(written.select("purpose", "report_id", "section", "item_id", "point", "reason"), sf001, sql)
     assert_same(spark.read.parquet(table).select("rowkey", "family", "qualifier", "value"), sf001, cells.REPORT_CELL_LOAD_SQL)
+
+
+@pytest.mark.parametrize("parts", [1, 7])
+def test_distribution_does_not_depend_on_partitioning(spark, sf001, parts):
+    from helixline.operators import distribution as dist
+    from helixline.operators.items import distribution_items
+
+    spread = spark.read.parquet(f"{sf001}/reports.parquet").repartition(parts)
+    assert_same(dist.result_distribution(distribution_items(spread)), sf001, reports.ITEM_RESULT_DISTRIBUTION_SQL)
