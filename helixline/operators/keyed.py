@@ -22,6 +22,22 @@ def drop_expired(entries: DataFrame, as_of) -> DataFrame:
     return alive(entries, as_of)
 
 
+def expire(entries: DataFrame, keys: DataFrame, ttl_seconds, as_of) -> DataFrame:
+    """Give the listed keys a lifetime: their entries expire ``ttl_seconds`` after ``as_of``
+    (every field of a hash together); a null ``ttl_seconds`` makes them never expire. Other
+    entries keep their expiry. The keys are matched with a left join, so the key list may be
+    as large as the table."""
+    ends = (
+        F.lit(None).cast("timestamp")
+        if ttl_seconds is None
+        else F.lit(as_of).cast("timestamp") + F.make_dt_interval(secs=F.lit(ttl_seconds))
+    )
+    marked = keys.select("key").distinct().withColumn("_expire", F.lit(True))
+    joined = entries.join(marked, "key", "left")
+    expires = F.when(F.col("_expire"), ends).otherwise(F.col("expires_at"))
+    return joined.withColumn("expires_at", expires).drop("_expire")
+
+
 def lookup(requests: DataFrame, entries: DataFrame, as_of) -> DataFrame:
     """One row per request: the alive value of its key (null field) or of its key and field."""
     live = alive(entries, as_of).select(F.col("key").alias("_k"), F.col("field").alias("_fd"), "value")

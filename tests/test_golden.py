@@ -302,3 +302,22 @@ def test_failed_bulk_load_adds_no_files(spark, tmp_path):
     with pytest.raises(Exception, match="bad cell"):
         bulk_load(cells, str(tmp_path / "cells"), "1", 4)
     assert not list((tmp_path / "cells").glob("batch_id=1/part-*"))
+
+
+def test_expire_then_drop(spark):
+    from helixline.operators.keyed import drop_expired, expire
+
+    entries = spark.createDataFrame(
+        [("a", None, "1", None), ("h", "f1", "x", None), ("h", "f2", "y", None), ("b", None, "2", dt.datetime(2030, 1, 1))],
+        "key string, field string, value string, expires_at timestamp",
+    )
+    keys = spark.createDataFrame([("h",), ("h",), ("zz",)], "key string")
+    now = dt.datetime(2024, 1, 1)
+    after = expire(entries, keys, 60, now)
+    got = {(r["key"], r["field"]): r["expires_at"] for r in after.collect()}
+    assert got[("h", "f1")] == got[("h", "f2")] == dt.datetime(2024, 1, 1, 0, 1)
+    assert got[("a", None)] is None and got[("b", None)] == dt.datetime(2030, 1, 1)
+    left = {r["key"] for r in drop_expired(after, F.lit(now + dt.timedelta(minutes=2))).collect()}
+    assert left == {"a", "b"}
+    cleared = {(r["key"], r["field"]): r["expires_at"] for r in expire(after, keys, None, now).collect()}
+    assert cleared[("h", "f1")] is None
