@@ -321,3 +321,14 @@ def test_expire_then_drop(spark):
     assert left == {"a", "b"}
     cleared = {(r["key"], r["field"]): r["expires_at"] for r in expire(after, keys, None, now).collect()}
     assert cleared[("h", "f1")] is None
+
+
+def test_upsert_with_a_composite_key(spark, tmp_path):
+    from helixline.sinks.versioned import read_current, upsert
+
+    path = str(tmp_path / "hashes")
+    schema = "key string, field string, value string"
+    upsert(spark.createDataFrame([("h", "f1", "a"), ("h", "f2", "b"), ("g", "f1", "c")], schema), path, batch_id=1)
+    upsert(spark.createDataFrame([("h", "f2", "B"), ("g", "f9", "z")], schema), path, batch_id=2)
+    got = {(r["key"], r["field"]): r["value"] for r in read_current(spark, path, ["key", "field"]).collect()}
+    assert got == {("h", "f1"): "a", ("h", "f2"): "B", ("g", "f1"): "c", ("g", "f9"): "z"}
