@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from helixline.operators import logs as L
-from helixline.operators.items import ALL_SECTIONS, flatten_items
+from helixline.operators.items import ALL_SECTIONS, item_array
 from helixline.session import input_tag, work_path
 from helixline.sinks.versioned import read_current, upsert
 from helixline.sources.tables import read_table, table_path
@@ -128,28 +128,38 @@ def approx_removed_item_barcodes(spark: SparkSession, tables_dir: str) -> DataFr
 def removed_items_in_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Does any report of the kit list the item a removal line names?
 
-    Both sides are reduced to one row per key before joining, so a hot kit joins as one row.
+    Removal pairs, the item ids of every report (read through their id leaves only) and one
+    marker row per report are unioned and aggregated once per (kit, item); the kit's report
+    count then comes from its marker row through a window over the already aggregated rows,
+    which hold at most one row per catalog item for even the busiest kit. No join is needed.
     """
     typed = L.classify(_lines(spark, tables_dir))
     removals = typed.where(F.col("type") == "remove").select(
-        F.get("_f", 1).alias("barcode"), F.get("_f", 4).alias("item_id")
-    ).distinct()
+        F.get("_f", 1).alias("barcode"),
+        F.get("_f", 4).alias("item_id"),
+        F.lit(1).alias("_removed"),
+        F.lit(0).alias("_listed"),
+        F.lit(0).alias("_reports"),
+    )
     reports = read_table(spark, tables_dir, "reports").where(F.col("barCode").isNotNull())
-    per_kit = reports.groupBy(F.col("barCode").alias("barcode")).agg(F.count(F.lit(1)).alias("reports"))
-    listed = (
-        flatten_items(reports, ALL_SECTIONS, ("item_id",), {"barcode": "barCode"}, prune=True)
-        .where(F.col("item_id").isNotNull())
-        .select("barcode", "item_id")
-        .distinct()
-        .withColumn("listed", F.lit(True))
+    items = F.filter(item_array(ALL_SECTIONS, ("item_id",), prune=True), lambda x: x["item_id"].isNotNull())
+    marker = F.struct(
+        F.lit(None).cast("string").alias("item_id"), F.lit(0).alias("_removed"), F.lit(0).alias("_listed"),
+        F.lit(1).alias("_reports"),
+    )
+    listed = F.transform(
+        items,
+        lambda x: F.struct(x["item_id"].alias("item_id"), F.lit(0).alias("_removed"), F.lit(1).alias("_listed"),
+                           F.lit(0).alias("_reports")),
     )
-    out = removals.join(per_kit, "barcode", "left").join(listed, ["barcode", "item_id"], "left")
-    return out.select(
-        "barcode",
-        "item_id",
-        F.coalesce("reports", F.lit(0)).cast("bigint").alias("reports"),
-        F.coalesce("listed", F.lit(False)).alias("listed"),
+    report_rows = reports.select(F.col("barCode").alias("barcode"), F.inline(F.concat(F.array(marker), listed)))
+    per_pair = removals.unionByName(report_rows).groupBy("barcode", "item_id").agg(
+        F.max("_removed").alias("_removed"), F.max("_listed").alias("_listed"), F.sum("_reports").alias("_reports")
     )
+    kit_reports = F.max(F.when(F.col("item_id").isNull(), F.col("_reports"))).over(Window.partitionBy("barcode"))
+    return per_pair.withColumn("reports", F.coalesce(kit_reports, F.lit(0)).cast("bigint")).where(
+        F.col("_removed") == 1
+    ).select("barcode", "item_id", "reports", (F.col("_listed") == 1).alias("listed"))
 
 
 def decoded_event_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
