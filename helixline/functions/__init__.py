@@ -1,6 +1,7 @@
 """Column-level helpers: built-in Spark expressions only, so they stay inside generated code."""
 
 from helixline.functions.columns import (
+    count_fields,
     decode_utf8,
     field_count,
     is_malformed_utf8,
@@ -15,6 +16,7 @@ from helixline.functions.columns import (
 from helixline.functions.glob import glob_to_regex
 
 __all__ = [
+    "count_fields",
     "decode_utf8",
     "field_count",
     "glob_to_regex",

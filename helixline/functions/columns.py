@@ -21,6 +21,13 @@ def non_blank(col: Column | str) -> Column:
     return F.coalesce(c.rlike(_NOT_WHITESPACE), F.lit(False))
 
 
+def _strip_trailing(c: Column, sep: str) -> Column:
+    """Remove every ``sep`` at the end of the text (a plain trim for one-character separators)."""
+    if len(sep) == 1:
+        return F.rtrim(c, F.lit(sep))
+    return F.regexp_replace(c, f"(?:{re.escape(sep)})+\\z", "")
+
+
 def split_fields(col: Column | str, sep: str = "\t") -> Column:
     """Split a line at every ``sep`` after removing all separators at its end.
 
@@ -29,9 +36,20 @@ def split_fields(col: Column | str, sep: str = "\t") -> Column:
     returns and spaces included, stays part of the fields.
     """
     c = F.col(col) if isinstance(col, str) else col
-    quoted = re.escape(sep)
-    stripped = F.regexp_replace(c, f"(?:{quoted})+\\z", "")
-    return F.when(stripped == "", F.array().cast("array<string>")).otherwise(F.split(stripped, quoted))
+    stripped = _strip_trailing(c, sep)
+    return F.when(stripped == "", F.array().cast("array<string>")).otherwise(F.split(stripped, re.escape(sep)))
+
+
+def count_fields(col: Column | str, sep: str = "\t") -> Column:
+    """How many fields ``split_fields`` gives, counted without splitting.
+
+    Filters on the layout use this count, so lines are split only where their fields are
+    used (a filter would otherwise repeat the split the projection does).
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    stripped = _strip_trailing(c, sep)
+    separators = (F.length(stripped) - F.length(F.replace(stripped, F.lit(sep), F.lit("")))) / len(sep)
+    return F.when(stripped == "", F.lit(0)).otherwise(separators + 1).cast("int")
 
 
 def field_count(fields: Column | str) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from helixline.functions.columns import split_fields, stringify
+from helixline.functions.columns import count_fields, split_fields, stringify
 from helixline.operators.items import ALL_SECTIONS, DISEASE_NAMES, accepted_for_load, flatten_items
 
 FAMILY = "info"
@@ -138,8 +138,7 @@ def cell_drift(candidates: DataFrame, cells: DataFrame) -> DataFrame:
 
 def before_after_lines(lines: DataFrame) -> DataFrame:
     """Split before/after status lines: row key, before, after, the field count and a reject reason."""
-    fields = split_fields("value")
-    parsed = lines.withColumn("_f", fields).withColumn("field_count", F.size("_f"))
+    parsed = lines.withColumn("field_count", count_fields("value")).withColumn("_f", split_fields("value"))
     reason = F.when(F.col("field_count") < 3, "too_few_fields").when(F.get("_f", 0) == "", "empty_rowkey")
     return parsed.withColumn("reason", reason)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from helixline.functions.columns import json_array, split_fields
+from helixline.functions.columns import count_fields, json_array, split_fields
 
 # Log layouts, told apart by their number of tab-separated fields:
 # (type, field count, barcode position, item id position or None).
@@ -22,7 +22,7 @@ REMOVAL_ITEM = 5
 
 def classify(lines: DataFrame, col: str = "value", layouts=LAYOUTS) -> DataFrame:
     """Add ``_f`` (the fields), ``field_count`` and ``type`` (null for unknown layouts)."""
-    with_fields = lines.withColumn("_f", split_fields(col)).withColumn("field_count", F.size("_f"))
+    with_fields = lines.withColumn("field_count", count_fields(col)).withColumn("_f", split_fields(col))
     type_col: Column | None = None
     for name, count, _, _ in layouts:
         cond = F.col("field_count") == count
@@ -72,10 +72,9 @@ def latest_documents(docs: DataFrame, order: str) -> DataFrame:
 
 def removal_pairs(lines: DataFrame, col: str = "value") -> DataFrame:
     """(barcode, item) from every line with enough fields, whatever its layout."""
-    fields = split_fields(col)
     return (
-        lines.withColumn("_f", fields)
-        .where(F.size("_f") >= REMOVAL_MIN_FIELDS)
+        lines.where(count_fields(col) >= REMOVAL_MIN_FIELDS)
+        .withColumn("_f", split_fields(col))
         .withColumn("barcode", F.get("_f", REMOVAL_BARCODE))
         .withColumn("item", F.get("_f", REMOVAL_ITEM))
         .drop("_f")

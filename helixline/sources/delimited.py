@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from helixline.functions.columns import split_fields, strict_int
+from helixline.functions.columns import count_fields, split_fields, strict_int
 
 
 def read_delimited(lines: DataFrame, columns, sep: str = ",", col: str = "value") -> tuple[DataFrame, DataFrame]:
@@ -19,7 +19,7 @@ def read_delimited(lines: DataFrame, columns, sep: str = ",", col: str = "value"
     """
     parsed = lines.withColumn("_f", split_fields(col, sep))
     typed_cols = []
-    reason = F.when(F.size("_f") < len(columns), F.lit("too_few_fields"))
+    reason = F.when(count_fields(col, sep) < len(columns), F.lit("too_few_fields"))
     for i, (name, kind) in enumerate(columns):
         raw = F.get("_f", i)
         if kind == "int":

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from helixline.functions import glob_to_regex, non_blank, split_fields, strict_int, utf16_length
+from helixline.functions import count_fields, glob_to_regex, non_blank, split_fields, strict_int, utf16_length
 from helixline.operators.ordered import chunked_positions, chunked_running_sum
 from helixline.plans import keyed, logs, relational, reports
 from tests.compare import duckdb_rows
@@ -19,6 +19,14 @@ def test_split_fields_drops_trailing_separators(spark):
     assert got == [["a", "b"], [], [], ["a", "", "b"], ["a", "b\r"], ["x", "\n"]]
 
 
+def test_count_fields_matches_split(spark):
+    rows = [("a\tb\t\t",), ("",), ("\t\t",), ("a\t\tb",), ("a\tb\r",), ("x\t\n",), ("\tlead",), (" ",), ("中\t文\t",), (None,)]
+    df = spark.createDataFrame(rows, "v string")
+    for sep in ("\t", ","):
+        got = df.select(count_fields("v", sep).alias("n"), F.size(split_fields("v", sep)).alias("m")).collect()
+        assert all(r["n"] == r["m"] or (r["n"] is None and r["m"] in (None, -1)) for r in got), sep
+
+
 def test_non_blank(spark):
     # Tabs, ideographic spaces and line breaks are all white space; null is blank.
     rows = [(None,), ("",), (" \t　",), ("\n",), (" a ",), ("中",)]
