@@ -136,3 +136,30 @@ def test_range_reads_return_every_row_once(spark, ids, lower, width, parts):
     table = spark.createDataFrame(rows, "row bigint, id bigint")
     got = sorted(r["row"] for r in read_ranges(table, "id", parts, (lower, lower + width)).collect())
     assert got == list(range(len(ids)))
+
+
+# Made-up status lines: short keys, empty fields, trailing tabs and extra fields.
+bulk_lines = st.lists(
+    st.lists(st.sampled_from(["", "k1", "k2", "old", "new", "中"]), min_size=0, max_size=5).map(
+        lambda parts: "\t".join(parts)
+    ),
+    min_size=1, max_size=25,
+)
+
+
+@SETTINGS
+@given(lines=bulk_lines)
+def test_bulk_cells_follow_the_line_rules(spark, lines):
+    from helixline.operators.cells import before_after_cells, before_after_lines
+
+    df = spark.createDataFrame(list(enumerate(lines)), "line_id bigint, value string")
+    got = {(r["rowkey"], r["qualifier"]): r["value"] for r in before_after_cells(before_after_lines(df), 1).collect()}
+    want = {}
+    for line in lines:
+        fields = line.rstrip("\t").split("\t") if line.rstrip("\t") else []
+        if len(fields) < 3 or fields[0] == "":
+            continue
+        for qualifier, value in (("before", fields[1]), ("after", fields[2])):
+            key = (fields[0], qualifier)
+            want[key] = max(want.get(key, value), value)
+    assert got == want
