@@ -1,6 +1,8 @@
 """Property checks with generated rows: results do not depend on how rows are chunked or
 partitioned, counts add up to totals, and shares add up to 100."""
 
+import re
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -163,3 +165,37 @@ def test_bulk_cells_follow_the_line_rules(spark, lines):
             key = (fields[0], qualifier)
             want[key] = max(want.get(key, value), value)
     assert got == want
+
+
+# Made-up person lines: numbers with signs, padding, overflow and words; missing fields.
+person_fields = st.sampled_from(["1", "+2", "-3", " 4", "5 ", "2147483647", "2147483648", "-2147483648", "x", "", "Ann", "٣"])
+person_lines = st.lists(st.lists(person_fields, min_size=0, max_size=4).map(lambda f: ",".join(f)), min_size=1, max_size=20)
+
+
+def _strict(text):
+    if not re.fullmatch(r"[+-]?[0-9]+", text):
+        return None
+    value = int(text)
+    return value if -2**31 <= value < 2**31 else None
+
+
+@SETTINGS
+@given(lines=person_lines)
+def test_person_lines_type_strictly(spark, lines):
+    from helixline.sources.delimited import read_delimited
+
+    df = spark.createDataFrame(list(enumerate(lines)), "line_id bigint, value string")
+    typed, rejects = read_delimited(df, [("id", "int"), ("name", "string"), ("age", "int")])
+    want_typed, want_rejects = [], {}
+    for line_id, line in enumerate(lines):
+        fields = line.rstrip(",").split(",") if line.rstrip(",") else []
+        if len(fields) < 3:
+            want_rejects[line_id] = "too_few_fields"
+        elif _strict(fields[0]) is None:
+            want_rejects[line_id] = "bad_id"
+        elif _strict(fields[2]) is None:
+            want_rejects[line_id] = "bad_age"
+        else:
+            want_typed.append((_strict(fields[0]), fields[1], _strict(fields[2])))
+    assert sorted(tuple(r) for r in typed.collect()) == sorted(want_typed)
+    assert {r["line_id"]: r["reason"] for r in rejects.collect()} == want_rejects
