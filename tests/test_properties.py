@@ -199,3 +199,45 @@ def test_person_lines_type_strictly(spark, lines):
             want_typed.append((_strict(fields[0]), fields[1], _strict(fields[2])))
     assert sorted(tuple(r) for r in typed.collect()) == sorted(want_typed)
     assert {r["line_id"]: r["reason"] for r in rejects.collect()} == want_rejects
+
+
+def _glob_match(pattern: str, text: str) -> bool:
+    """Direct glob matcher: * any run, ? one character, [..] classes with ranges and ^, \\ escapes."""
+    if not pattern:
+        return not text
+    head = pattern[0]
+    if head == "*":
+        return any(_glob_match(pattern[1:], text[i:]) for i in range(len(text) + 1))
+    if head == "\\" and len(pattern) > 1:
+        return bool(text) and text[0] == pattern[1] and _glob_match(pattern[2:], text[1:])
+    if head == "[":
+        end = pattern.find("]", 2 if pattern[1:2] == "^" else 1)
+        if end > 0:
+            body, negate = pattern[1:end], pattern[1:2] == "^"
+            if negate:
+                body = body[1:]
+            if body:
+                if not text:
+                    return False
+                ok = any(
+                    (body[i + 1:i + 2] == "-" and i + 2 < len(body) and body[i] <= text[0] <= body[i + 2]) or body[i] == text[0]
+                    for i in range(len(body))
+                )
+                return (ok != negate) and _glob_match(pattern[end + 1:], text[1:])
+    if head == "?":
+        return bool(text) and _glob_match(pattern[1:], text[1:])
+    return bool(text) and text[0] == head and _glob_match(pattern[1:], text[1:])
+
+
+glob_patterns = st.lists(st.sampled_from(["a", "b", ":", "*", "?", "[ab]", "[^a]", "[a-c]", "\\*"]), max_size=5).map("".join)
+glob_keys = st.lists(st.text("abc:*", max_size=6), min_size=1, max_size=12)
+
+
+@SETTINGS
+@given(pattern=glob_patterns, keys=glob_keys)
+def test_key_patterns_match_like_globs(spark, pattern, keys):
+    from helixline.operators.keyed import match_keys
+
+    entries = spark.createDataFrame([(k,) for k in keys], "key string")
+    got = sorted(r["key"] for r in match_keys(entries, pattern).collect())
+    assert got == sorted({k for k in keys if _glob_match(pattern, k)})
