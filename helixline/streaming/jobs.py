@@ -75,15 +75,19 @@ def log_documents(spark: SparkSession, table: str) -> DataFrame:
 # ---- removal summaries, each interval on its own -------------------------------------------
 
 def stream_removals(lines: DataFrame, table: str, checkpoint: str, trigger: dict = REMOVAL_TRIGGER,
-                    interval_seconds: int = REMOVAL_INTERVAL_SECONDS) -> StreamingQuery:
+                    interval_seconds: int = REMOVAL_INTERVAL_SECONDS,
+                    arrival: str | None = "received_at") -> StreamingQuery:
     """Summarise removed items per barcode for each arrival interval on its own.
 
     A barcode's summary from a later interval replaces its earlier one. The interval comes
-    from ``received_at``, so the result does not depend on how events group into micro-batches.
+    from the ``arrival`` column, so the result does not depend on how events group into
+    micro-batches; lines without one (raw text files, ``arrival=None``) fall into the interval
+    of the time their micro-batch is processed.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        interval = F.floor(F.unix_seconds("received_at") / interval_seconds)
+        moment = F.col(arrival) if arrival else F.current_timestamp()
+        interval = F.floor(F.unix_seconds(moment) / interval_seconds)
         pairs = L.removal_pairs(batch.withColumn("_interval", interval))
         summaries = L.removal_summaries(pairs, ("_interval", "barcode"))
         latest = summaries.groupBy("barcode").agg(F.max(F.struct("_interval", "items")).alias("w"))

@@ -332,3 +332,15 @@ def test_upsert_with_a_composite_key(spark, tmp_path):
     upsert(spark.createDataFrame([("h", "f2", "B"), ("g", "f9", "z")], schema), path, batch_id=2)
     got = {(r["key"], r["field"]): r["value"] for r in read_current(spark, path, ["key", "field"]).collect()}
     assert got == {("h", "f1"): "a", ("h", "f2"): "B", ("g", "f1"): "c", ("g", "f9"): "z"}
+
+
+def test_text_log_files_stream_into_removal_summaries(spark, tmp_path):
+    from helixline.streaming.sources import text_stream
+
+    landing = tmp_path / "logs"
+    landing.mkdir()
+    (landing / "report-00.log").write_text("\n".join(LOG_LINES) + "\n")
+    table, ckpt = str(tmp_path / "summaries"), str(tmp_path / "ckpt")
+    J.stream_removals(text_stream(spark, str(landing)), table, ckpt, {"availableNow": True}, arrival=None).awaitTermination()
+    summary = {r["barcode"]: (r["count"], r["items"]) for r in J.removal_summaries_table(spark, table).collect()}
+    assert summary["B1"] == (2, ["Aspirin", "Earwax"]) and len(summary) == 6
