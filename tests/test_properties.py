@@ -241,3 +241,36 @@ def test_key_patterns_match_like_globs(spark, pattern, keys):
     entries = spark.createDataFrame([(k,) for k in keys], "key string")
     got = sorted(r["key"] for r in match_keys(entries, pattern).collect())
     assert got == sorted({k for k in keys if _glob_match(pattern, k)})
+
+
+# Made-up log lines: a few barcodes and items, empty fields, carriage returns, trailing tabs.
+log_fields = st.sampled_from(["B1", "b1", "", "m1", "x", "\r", "中"])
+log_lines = st.lists(
+    st.tuples(st.sampled_from([7, 8, 9, 13, 3]), st.lists(log_fields, min_size=13, max_size=13), st.integers(0, 2)).map(
+        lambda t: "\t".join(t[1][: t[0]]) + "\t" * t[2]
+    ),
+    min_size=1, max_size=25,
+)
+
+
+@SETTINGS
+@given(lines=log_lines)
+def test_log_documents_follow_the_layouts(spark, lines):
+    import json
+
+    from helixline.operators import logs as L
+
+    layouts = {13: ("item_count", 0, None), 8: ("remove", 1, 4), 9: ("inherit", 1, 3)}
+    df = spark.createDataFrame(list(enumerate(lines)), "line_id bigint, value string")
+    got = {r["uniq_id"]: (r["type"], r["barcode"], r["item_id"], json.loads(r["content"]), r["line_id"])
+           for r in L.latest_documents(L.documents(L.classify(df)), "line_id").collect()}
+    want = {}
+    for line_id, line in enumerate(lines):
+        stripped = line.rstrip("\t")
+        fields = stripped.split("\t") if stripped else []
+        if len(fields) not in layouts:
+            continue
+        kind, b, i = layouts[len(fields)]
+        item = fields[i] if i is not None else None
+        want[fields[b] + kind + (item or "")] = (kind, fields[b], item, fields, line_id)
+    assert got == want
