@@ -274,3 +274,29 @@ def test_log_documents_follow_the_layouts(spark, lines):
         item = fields[i] if i is not None else None
         want[fields[b] + kind + (item or "")] = (kind, fields[b], item, fields, line_id)
     assert got == want
+
+
+# Made-up removal lines: barcodes with '&', empty and lower-case values, repeated items.
+removal_fields = st.sampled_from(["KT1", "kt1", "A&B", "", "Aspirin", "Earwax", " x"])
+removal_lines = st.lists(
+    st.tuples(st.integers(5, 13), st.lists(removal_fields, min_size=13, max_size=13), st.integers(0, 2)).map(
+        lambda t: "\t".join(t[1][: t[0]]) + "\t" * t[2]
+    ),
+    min_size=1, max_size=25,
+)
+
+
+@SETTINGS
+@given(lines=removal_lines)
+def test_removal_summaries_follow_the_pair_rule(spark, lines):
+    from helixline.operators import logs as L
+
+    df = spark.createDataFrame(list(enumerate(lines)), "line_id bigint, value string")
+    got = {r["barcode"]: (r["count"], r["items"]) for r in L.removal_summaries(L.removal_pairs(df)).collect()}
+    want = {}
+    for line in lines:
+        stripped = line.rstrip("\t")
+        fields = stripped.split("\t") if stripped else []
+        if len(fields) >= 7:
+            want.setdefault(fields[1], set()).add(fields[5])
+    assert got == {b: (len(items), sorted(items)) for b, items in want.items()}
