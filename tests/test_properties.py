@@ -1,5 +1,6 @@
 """Property checks with generated rows: results do not depend on how rows are chunked or
-partitioned, counts add up to totals, and shares add up to 100."""
+partitioned, counts add up to totals, shares add up to 100, upserts are idempotent, and the
+line, key-pattern and range rules agree with direct Python readings of the same rules."""
 
 import re
 
