@@ -21,7 +21,11 @@ REMOVAL_ITEM = 5
 
 
 def classify(lines: DataFrame, col: str = "value", layouts=LAYOUTS) -> DataFrame:
-    """Add ``_f`` (the fields), ``field_count`` and ``type`` (null for unknown layouts)."""
+    """Add ``_f`` (the fields), ``field_count`` and ``type`` (null for unknown layouts).
+
+    The count and type come from a trim and a character count, so a filter on the type runs
+    before, and without, the split; only kept lines are split into fields.
+    """
     with_fields = lines.withColumn("field_count", count_fields(col)).withColumn("_f", split_fields(col))
     type_col: Column | None = None
     for name, count, _, _ in layouts:
