@@ -344,3 +344,13 @@ def test_text_log_files_stream_into_removal_summaries(spark, tmp_path):
     J.stream_removals(text_stream(spark, str(landing)), table, ckpt, {"availableNow": True}, arrival=None).awaitTermination()
     summary = {r["barcode"]: (r["count"], r["items"]) for r in J.removal_summaries_table(spark, table).collect()}
     assert summary["B1"] == (2, ["Aspirin", "Earwax"]) and len(summary) == 6
+
+
+def test_locus_named_like_a_field_collides_by_greatest_value(spark, tmp_path):
+    # A made-up report whose drug item has a locus called "name" and one called "result".
+    docs = [{"_id": "r1", "barCode": "B1", "productId": "P1", "resultDetail": {"drugResult": {"drugResultDetails": [
+        {"_id": "m1", "name": "Aspirin", "result": "normal",
+         "myGnePoint": [{"point": "name", "genotype": "Zz"}, {"point": "result", "genotype": "AA"}]}]}}}]
+    cells = {r["qualifier"]: r["value"] for r in loaded_cells(_reports(spark, tmp_path, docs, "collide.json")).collect()}
+    assert cells["name"] == "Zz" and cells["result"] == "normal"
+    assert sorted(cells) == ["briefResult", "name", "product", "result"]
