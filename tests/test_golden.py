@@ -354,3 +354,22 @@ def test_locus_named_like_a_field_collides_by_greatest_value(spark, tmp_path):
     cells = {r["qualifier"]: r["value"] for r in loaded_cells(_reports(spark, tmp_path, docs, "collide.json")).collect()}
     assert cells["name"] == "Zz" and cells["result"] == "normal"
     assert sorted(cells) == ["briefResult", "name", "product", "result"]
+
+
+def test_disease_labels_keep_commas_and_spaces(spark, tmp_path):
+    # Made-up disease items covering each combination of missing and present advice.
+    items = [
+        {"_id": "d1", "name": "A", "mutationAdvice": "carrier", "resultAdvice": "high"},
+        {"_id": "d2", "name": "B", "resultAdvice": "avg"},
+        {"_id": "d3", "name": "C", "mutationAdvice": "x"},
+        {"_id": "d4", "name": "D"},
+        {"_id": "d5", "name": "E", "mutationAdvice": " m ", "resultAdvice": ""},
+    ]
+    docs = [{"_id": "r1", "barCode": "B1", "resultDetail": {"diseaseResult": {"lowDiseaseResultDetails": items}}}]
+    reports = _reports(spark, tmp_path, docs, "labels.json")
+    from helixline.operators.items import labelled_items
+
+    labels = {r["item_id"]: r["result"] for r in labelled_items(reports).collect()}
+    assert labels == {"d1": "carrier,high", "d2": ",avg", "d3": "x", "d4": "", "d5": " m ,"}
+    accepted = {r["item_id"] for r in distribution_items(reports).collect()}
+    assert accepted == {"d1", "d2", "d3", "d5"}
