@@ -373,3 +373,25 @@ def test_disease_labels_keep_commas_and_spaces(spark, tmp_path):
     assert labels == {"d1": "carrier,high", "d2": ",avg", "d3": "x", "d4": "", "d5": " m ,"}
     accepted = {r["item_id"] for r in distribution_items(reports).collect()}
     assert accepted == {"d1", "d2", "d3", "d5"}
+
+
+def test_cache_lookup_edges(spark):
+    from helixline.operators.keyed import lookup
+
+    # Made-up cache rows and client requests.
+    entries = spark.createDataFrame(
+        [
+            ("report:json:K1", None, '{"id":"1"}', None),
+            ("report:hash:K2", "i1", "normal", None),
+            ("report:json:K3", None, "old", dt.datetime(2020, 1, 1)),
+            ("report:json:K4", None, None, None),
+        ],
+        "key string, field string, value string, expires_at timestamp",
+    )
+    requests = spark.createDataFrame(
+        [(1, "report:json:K1", None), (2, "report:hash:K2", None), (3, "report:hash:K2", "i1"), (4, "report:json:K3", None),
+         (5, "report:json:K4", None), (6, "Report:json:K1", None), (7, " report:json:K1", None), (8, "report:hash:K2", "i9")],
+        "request_id bigint, key string, field string",
+    )
+    got = {r["request_id"]: r["value"] for r in lookup(requests, entries, F.lit(dt.datetime(2024, 12, 1))).collect()}
+    assert got == {1: '{"id":"1"}', 2: None, 3: "normal", 4: None, 5: None, 6: None, 7: None, 8: None}
