@@ -395,3 +395,17 @@ def test_cache_lookup_edges(spark):
     )
     got = {r["request_id"]: r["value"] for r in lookup(requests, entries, F.lit(dt.datetime(2024, 12, 1))).collect()}
     assert got == {1: '{"id":"1"}', 2: None, 3: "normal", 4: None, 5: None, 6: None, 7: None, 8: None}
+
+
+def test_score_page_in_both_directions(spark):
+    from helixline.operators.keyed import score_page
+
+    # Made-up sorted set with tied scores and one member outside the range.
+    members = spark.createDataFrame(
+        [("s", "a", 1.0), ("s", "b", 2.0), ("s", "c", 2.0), ("s", "d", 3.0), ("s", "e", 9.0), ("t", "z", 2.0)],
+        "key string, member string, score double",
+    )
+    up = [(r["key"], r["member"], r["position"]) for r in score_page(members, 1, 3, 1, 2, descending=False).collect()]
+    down = [(r["key"], r["member"], r["position"]) for r in score_page(members, 1, 3, 1, 2, descending=True).collect()]
+    assert sorted(up) == [("s", "b", 1), ("s", "c", 2)]
+    assert sorted(down) == [("s", "b", 2), ("s", "c", 1)]
