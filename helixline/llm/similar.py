@@ -29,8 +29,8 @@ from helixline.llm.storage import stored
 
 # Shingles counted as common at most: a table of a megabyte, whatever the corpus.
 COMMON_SHINGLES = 1 << 17
-# Documents whose ids are sent to every executor at most; beyond it they are joined.
-BROADCAST_IDS = 2_000_000
+# Rows of ids that are sent to every executor at most, some 100 MB; beyond it both sides are shuffled.
+BROADCAST_IDS = 1_000_000
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -133,13 +133,13 @@ def _rare_keys(profiles: DataFrame, nodes: DataFrame, percent: int) -> DataFrame
     the rarest, all but as many as two similar sets must share anyway, less one. ``own`` counts
     shingles that no other node has, where the prefix tells.
     """
-    prefixes = profiles.join(nodes, ["set_a", "set_b"]).where("doc_id = node").dropDuplicates(["node", "set_a", "set_b"])
+    prefixes = profiles.join(_sized(nodes), ["set_a", "set_b"]).where("doc_id = node")
     postings = prefixes.select("node", F.explode("prefix").alias("shingle"))
     held = postings.groupBy("shingle").agg(F.count("*").alias("held")).where("held > 1")
     shared = postings.join(held, "shingle").groupBy("node").agg(
         F.array_sort(F.collect_set(F.struct("held", "shingle"))).alias("shared")
     )
-    sizes = profiles.join(nodes, ["set_a", "set_b"]).where("doc_id = node").groupBy("node").agg(
+    sizes = profiles.join(_sized(nodes), ["set_a", "set_b"]).where("doc_id = node").groupBy("node").agg(
         F.max("n").alias("n"), F.min("n").alias("least"), F.when(F.count("rare") == F.count("*"), F.min("rare")).alias("rare")
     )
     smallest = F.expr(f"least * {percent} div 100")  # of a similar set
@@ -151,18 +151,19 @@ def _rare_keys(profiles: DataFrame, nodes: DataFrame, percent: int) -> DataFrame
     )
 
 
+def _sized(ids: DataFrame) -> DataFrame:
+    """Broadcast a table of ids if it is small, so that the texts or shingles it selects stay where they are."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def _shingle_table(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """``(node, shingles)`` of the wanted documents: whole sets, ascending."""
-    wanted = wanted.distinct()
-    if wanted.count() <= BROADCAST_IDS:
-        wanted = F.broadcast(wanted)
-
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [s.view(np.int64) for s in shingle_sets(batch["text"].tolist(), width)]
             yield pd.DataFrame({"node": batch["doc_id"].to_numpy(), "shingles": pd.Series(found, dtype=object)})
 
-    return docs.select("doc_id", "text").join(wanted, "doc_id").mapInPandas(sets, "node long, shingles array<long>")
+    return docs.select("doc_id", "text").join(_sized(wanted), "doc_id").mapInPandas(sets, "node long, shingles array<long>")
 
 
 def _fitting(a: Column, b: Column, percent: int) -> Column:
