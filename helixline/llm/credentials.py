@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from math import log
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ FORMS = [
 # Strings that the character model judges: runs of these characters with both letters and digits.
 RUN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 SAMPLE_ROWS = 2000  # documents whose words teach the model what ordinary strings look like
+SMOOTHING = 10  # pairs of characters that the overall frequencies count for
 LEAST_RATIO = 0.5  # mean log-likelihood ratio for each pair of characters from which a run is a secret
 
 
@@ -49,7 +51,7 @@ def matches(text: str, pattern: str, group: int = 0, least: int = 1, hint: str =
 def character_model(docs: DataFrame) -> list[float]:
     """Log-likelihood ratio of each pair of ASCII characters: random strings against ordinary ones.
 
-    Both are first-order Markov models with added-one counts. Ordinary strings are the words of
+    Both are first-order Markov models, smoothed by how frequent each second character is. Ordinary strings are the words of
     ``SAMPLE_ROWS`` documents without digits, and such words joined as identifiers are; random ones
     are as many digests in hexadecimal, base 64 and its capitals.
     """
@@ -63,15 +65,16 @@ def character_model(docs: DataFrame) -> list[float]:
     labelled = plain.select("s", F.lit(0).alias("random")).union(drawn.select("s", F.lit(1)))
     pairs = labelled.select("random", F.explode(_pairs("s")).alias("pair"))
     counts = {(r.random, r.pair): r["count"] for r in pairs.groupBy("random", "pair").count().collect()}
-    from math import log
-
     alphabet = [i for i in range(128) if chr(i).isalnum() or chr(i) in "+/_=-"]
     out = [0.0] * (128 * 128)
-    for a in alphabet:
-        totals = [sum(counts.get((label, a * 128 + b), 0) for b in alphabet) + len(alphabet) for label in (0, 1)]
-        for b in alphabet:
-            seen = [counts.get((label, a * 128 + b), 0) + 1 for label in (0, 1)]
-            out[a * 128 + b] = log(seen[1] / totals[1]) - log(seen[0] / totals[0])
+    for label, sign in ((0, -1), (1, 1)):
+        ends = {b: sum(counts.get((label, a * 128 + b), 0) for a in alphabet) + 1 for b in alphabet}
+        total = sum(ends.values())
+        for a in alphabet:
+            row = sum(counts.get((label, a * 128 + b), 0) for b in alphabet)
+            for b in alphabet:
+                share = (counts.get((label, a * 128 + b), 0) + SMOOTHING * ends[b] / total) / (row + SMOOTHING)
+                out[a * 128 + b] += sign * log(share)
     return out
 
 
