@@ -159,8 +159,11 @@ def before_after_cells(parsed: DataFrame, version) -> DataFrame:
     return resolve_collisions(cells).withColumn("version", F.lit(version).cast("bigint"))
 
 
-def sort_cells(cells: DataFrame, partitions: int) -> DataFrame:
-    """Sort cells globally by row key then cell, into disjoint key ranges (one per file)."""
-    return cells.repartitionByRange(partitions, "rowkey", "family", "qualifier").sortWithinPartitions(
-        "rowkey", "family", "qualifier"
-    )
+def sort_cells(cells: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Sort cells globally by row key then cell, into disjoint key ranges (one per file).
+
+    Without ``partitions``, adaptive execution merges ranges until each has the advisory size.
+    """
+    order = ("rowkey", "family", "qualifier")
+    ranges = cells.repartitionByRange(partitions, *order) if partitions else cells.repartitionByRange(*order)
+    return ranges.sortWithinPartitions(*order)

@@ -64,9 +64,20 @@ def match_keys(entries: DataFrame, pattern: str) -> DataFrame:
     return entries.select("key").distinct().where(F.col("key").rlike(glob_to_regex(pattern)))
 
 
+def is_json_object(col: str) -> Column:
+    """Whether a string is exactly one JSON object.
+
+    The usual JSON functions stop after the first value and accept single quotes; as the only
+    element of an array the text must parse strictly and to its end.
+    """
+    alone = F.concat(F.lit("["), F.col(col), F.lit("]"))
+    strict = F.try_parse_json(alone).isNotNull() & (F.json_array_length(alone) == 1)
+    return F.coalesce(strict & F.json_object_keys(col).isNotNull(), F.lit(False))
+
+
 def decode_distribution_json(entries: DataFrame) -> DataFrame:
-    """Typed rows from cached distribution records; text that is not a JSON object is invalid."""
-    valid = F.coalesce(F.json_object_keys("value").isNotNull(), F.lit(False))
+    """Typed rows from cached distribution records; text that is not one JSON object is invalid."""
+    valid = is_json_object("value")
     parsed = F.from_json("value", DISTRIBUTION_JSON_DDL)
     d = entries.select("key", valid.alias("valid"), parsed.alias("_p"))
     def keep(c: Column) -> Column:

@@ -19,11 +19,8 @@ from helixline.sources.cells import scan_cells
 from helixline.sources.tables import read_table, reports_since, table_path
 from helixline.plans.reports import REPORT_ITEMS_SQL, non_blank_sql
 
-# Writers used by the report load, whatever the skew of its row keys.
-LOAD_WRITERS = 16
-# Files written by the table export and by the bulk load.
+# Files written by the table export.
 EXPORT_FILES = 8
-BULK_FILES = 8
 
 CELL_COLUMNS = ("report_id", "rowkey", "family", "qualifier", "value")
 
@@ -54,7 +51,7 @@ def loaded_cells(reports: DataFrame) -> DataFrame:
     return C.resolve_collisions(C.item_cells(C.load_items(reports)))
 
 
-def load_reports(reports: DataFrame, table: str, version: int, writers: int = LOAD_WRITERS,
+def load_reports(reports: DataFrame, table: str, version: int, writers: int | None = None,
                  rejects: str | None = None) -> DataFrame:
     """Upsert the reports' cells into the cell table at ``table`` with ``version``.
 
@@ -125,9 +122,9 @@ def incremental_report_load(spark: SparkSession, tables_dir: str, since: str = I
     base_path = table_path(tables_dir, "result_cells")
     base = spark.read.parquet(base_path).select("rowkey", "family", "qualifier", "value", "version")
     if load_version is None:
-        load_version = base.agg(F.max("version")).first()[0] + 1
+        load_version = (base.agg(F.max("version")).first()[0] or 0) + 1
     reports = reports_since(read_table(spark, tables_dir, "reports"), F.to_timestamp(F.lit(since)))
-    table = work_path(spark, "incremental_cells", input_tag(base_path, since))
+    table = work_path(spark, "incremental_cells", input_tag(base_path, since), f"run-{time.time_ns()}")
     load_reports(reports, table, load_version)
     return scan_cells(spark, base_path, f"{table}/batch_id={load_version}")
 
@@ -143,8 +140,8 @@ def bulk_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def before_after_bulk_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bulk-load before/after status files as sorted cells sharing the run's version.
 
-    Rejected lines are set aside next to the table; the cells are sorted into disjoint key
-    ranges and committed as one batch.
+    Rejected lines are set aside next to the table first; only then are the cells, sorted into
+    disjoint key ranges, committed as one batch, so a failed run adds none.
     """
     path = table_path(tables_dir, "bulk_lines")
     version = int(time.time() * 1000)
@@ -152,14 +149,9 @@ def before_after_bulk_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = C.before_after_lines(spark.read.parquet(path))
     target = f"{root}/cells"
 
-    def write_rejects() -> None:
-        rejects = parsed.where(F.col("reason").isNotNull()).drop("_f")
-        rejects.write.mode("overwrite").parquet(f"{root}/rejects/batch_id={version}")
-
-    def write_cells() -> None:
-        bulk_load(C.before_after_cells(parsed, version), target, str(version), BULK_FILES)
-
-    write_concurrently(write_rejects, write_cells)
+    rejects = parsed.where(F.col("reason").isNotNull()).drop("_f")
+    rejects.write.parquet(f"{root}/rejects/batch_id={version}")
+    bulk_load(C.before_after_cells(parsed, version), target, str(version))
     return spark.read.parquet(f"{target}/batch_id={version}").select("rowkey", "family", "qualifier", "value", "version")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,12 +56,15 @@ def score_range_drop(spark: SparkSession, tables_dir: str, lo: float = 0, hi: fl
 
 def score_union_store(spark: SparkSession, tables_dir: str, source_prefix: str = "rank:item:",
                       destination: str = "rank:union:items") -> DataFrame:
-    """Union the sets whose key starts with ``source_prefix`` into ``destination``, replacing it."""
+    """Union the sets whose key starts with ``source_prefix`` into ``destination``, replacing it.
+
+    Each run writes a folder of its own, so an earlier run's result stays readable.
+    """
     path = table_path(tables_dir, "score_members")
     union = K.union_scores(spark.read.parquet(path), F.col("key").startswith(source_prefix), destination)
-    target = work_path(spark, "score_sets", input_tag(path), f"key={destination}")
-    union.drop("key").write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target).select(F.lit(destination).alias("key"), "member", "score")
+    target = work_path(spark, "score_sets", input_tag(path), f"run-{time.time_ns()}")
+    union.write.partitionBy("key").parquet(target)
+    return spark.read.schema(union.schema).parquet(target).select("key", "member", "score")
 
 
 def cache_lookup(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:

@@ -31,16 +31,11 @@ def classify_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return typed.select("line_id", F.col("field_count").cast("int"), "type")
 
 
-def backfill_batch_id(path: str) -> int:
-    """A stable batch id for a backfill input, so rerunning it replaces its own batch."""
-    return int(input_tag(path), 16)
-
-
 def report_log_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse log lines of three layouts into keyed documents and upsert them by ``uniq_id``.
 
-    The latest line per id wins. A rerun over the same files replaces its own batch, so
-    the table gains no duplicates.
+    The latest line per id wins. Each run adds a batch of its own and leaves earlier ones as
+    they are; reading keeps one record per id, so a rerun adds no duplicates.
     """
     path = table_path(tables_dir, "log_lines")
     table = work_path(spark, "log_documents", input_tag(path))
@@ -48,7 +43,7 @@ def report_log_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     batch = docs.select(
         "uniq_id", *L.DOCUMENT_FIELDS, F.current_timestamp().alias("date"), "line_id"
     )
-    upsert(batch, table, batch_id=backfill_batch_id(path), version="line_id")
+    upsert(batch, table, batch_id=time.time_ns() // 1_000_000, version="line_id")
     return read_current(spark, table, ["uniq_id"])
 
 
@@ -236,10 +231,10 @@ def _typed_line_times(lines: DataFrame) -> DataFrame:
 TURNAROUND_ACCURACY = 10000
 
 
-def kit_turnaround(spark: SparkSession, tables_dir: str) -> DataFrame:
+def kit_turnaround(spark: SparkSession, tables_dir: str, log_zone: str = "UTC") -> DataFrame:
     """Per product of a kit's first report: hours from the kit's first report-log line to that
     report, as approximate median and 90th percentile, with the number of kits and of kits
-    whose first report came before any log line.
+    whose first report came before any log line. Log times are wall-clock times of ``log_zone``.
 
     Kits need a parsable log time and a report with a creation time. Both sides are reduced
     to one row per kit before the join, so a kit with very many lines or re-issues is one row.
@@ -253,6 +248,9 @@ def kit_turnaround(spark: SparkSession, tables_dir: str) -> DataFrame:
     first_report = reports.groupBy(F.col("barCode").alias("barcode")).agg(
         F.min(F.struct("creationTime", "_id", "productId")).alias("first")
     )
+    # Undo the session's time zone, in which the text was read, and apply the logs' own.
+    wall_clock = F.from_utc_timestamp("first_line", F.current_timezone())
+    first_line = first_line.withColumn("first_line", F.to_utc_timestamp(wall_clock, log_zone))
     kits = first_line.join(first_report, "barcode").select(
         F.col("first.productId").alias("product_id"),
         ((F.unix_micros("first.creationTime") - F.unix_micros("first_line")) / 3.6e9).alias("hours"),

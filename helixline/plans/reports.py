@@ -165,7 +165,8 @@ def monthly_item_distribution(spark: SparkSession, tables_dir: str) -> DataFrame
 def approx_item_barcodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct kits per item with an accepted result, from mergeable HLL sketches."""
     items = distribution_items(_reports(spark, tables_dir), {"barcode": "barCode"})
-    sketch = F.hll_sketch_agg(F.col("barcode"), SKETCH_LG_K)
+    # Sketches skip empty strings; the prefix makes an empty barcode count like any other.
+    sketch = F.hll_sketch_agg(F.concat(F.lit("="), F.col("barcode")), SKETCH_LG_K)
     return items.groupBy("item_id").agg(F.hll_sketch_estimate(sketch).cast("bigint").alias("barcodes"))
 
 

@@ -25,11 +25,11 @@ def export_text(lines: DataFrame, path: str, files: int = 8) -> None:
     )
 
 
-def bulk_load(cells: DataFrame, table_path: str, batch: str, files: int) -> str:
+def bulk_load(cells: DataFrame, table_path: str, batch: str, files: int | None = None) -> str:
     """Add cells to the table as one new batch of files sorted into disjoint key ranges.
 
     The files become visible only when Spark commits the whole job, so a failed run adds
-    nothing. Returns the batch's folder.
+    nothing. Without ``files`` the size of the data sets their number. Returns the batch's folder.
     """
     target = f"{table_path.rstrip('/')}/batch_id={batch}"
     sort_cells(cells, files).write.mode("overwrite").parquet(target)

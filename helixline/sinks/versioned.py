@@ -15,9 +15,9 @@ from pyspark.sql.utils import AnalysisException
 VERSION = "_version"
 
 
-def balance_for_write(df: DataFrame, writers: int) -> DataFrame:
-    """Spread rows evenly over ``writers`` tasks however skewed their keys (round robin)."""
-    return df.repartition(writers)
+def balance_for_write(df: DataFrame, writers: int | None = None) -> DataFrame:
+    """Spread rows evenly over tasks however skewed their keys; without ``writers``, their size sets the number."""
+    return df.repartition(writers) if writers else df.hint("rebalance")
 
 
 def upsert(df: DataFrame, path: str, batch_id, version=None, partitions: int | None = None) -> None:
@@ -41,11 +41,11 @@ def upsert(df: DataFrame, path: str, batch_id, version=None, partitions: int | N
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """All batches of a table; an absent table reads as empty when ``schema`` is given."""
+    """All batches of a table; an absent or empty table reads as empty when ``schema`` is given."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        if schema is None:
+    except AnalysisException as error:
+        if schema is None or error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return spark.createDataFrame([], f"{schema}, {VERSION} bigint, batch_id bigint")
 

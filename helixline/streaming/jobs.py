@@ -123,23 +123,9 @@ def stream_cumulative_removals(lines: DataFrame, table: str, checkpoint: str, tr
     micro-batch upserts the summaries of the barcodes it touched."""
     pairs = L.removal_pairs(lines).select("barcode", "item")
 
-    # Defined here so it ships to the Python workers by value: they need pandas, not this package.
-    def accumulate_items(key, frames, state):
-        """Keep a barcode's set of removed items across batches (bounded by the item catalog)."""
-        items = set(state.get[0]) if state.exists else set()
-        for frame in frames:
-            items.update(frame["item"].tolist())
-        ordered = sorted(items)
-        state.update((ordered,))
-        yield pd.DataFrame({"barcode": [key[0]], "count": [len(ordered)], "items": [ordered]})
-
-    summaries = pairs.groupBy("barcode").applyInPandasWithState(
-        accumulate_items,
-        outputStructType="barcode string, count int, items array<string>",
-        stateStructType="items array<string>",
-        outputMode="update",
-        timeoutConf="NoTimeout",
-    )
+    items = F.sort_array(F.collect_set("item"))
+    summaries = pairs.groupBy("barcode").agg(items.alias("items"))
+    summaries = summaries.select("barcode", F.size("items").alias("count"), "items")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         upsert(batch.withColumn("date", F.current_timestamp()), table, batch_id=batch_id)
