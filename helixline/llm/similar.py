@@ -186,10 +186,12 @@ def _pairs_between(keyed: DataFrame, groups: DataFrame, percent: int) -> DataFra
     A pair appears once, under the first key that the two have in common.
     """
     rows = keyed.join(groups, keyed.node == groups.id, "left").select(
-        "node", "n", "own", F.coalesce("component", "node").alias("part"), "keys", F.posexplode("keys").alias("at", "key")
+        "node", "n", "own", F.coalesce("component", "node").alias("part"), F.posexplode("keys").alias("at", "key")
     )
     mixed = rows.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high").select("key")
-    rows = stored(rows.join(mixed, "key").select("key", "node", "n", "own", "part", F.slice("keys", F.lit(1), F.col("at")).alias("earlier")), "mixed")
+    # Only what is left after that takes its earlier keys along.
+    rows = rows.join(mixed, "key", "left_semi").join(keyed.select("node", "keys"), "node")
+    rows = rows.select("key", "node", "n", "own", "part", F.slice("keys", F.lit(1), F.col("at")).alias("earlier"))
     a, b = rows.alias("a"), rows.alias("b")
     own_a, own_b = (F.when(F.col("a.own").isNotNull() & F.col("b.own").isNotNull(), F.col(c)).otherwise(0) for c in ("a.own", "b.own"))
     shared = F.least(F.col("a.n") - own_a, F.col("b.n") - own_b)
