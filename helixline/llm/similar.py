@@ -29,6 +29,8 @@ from helixline.llm.storage import stored
 
 # Shingles counted as common at most: a table of a megabyte, whatever the corpus.
 COMMON_SHINGLES = 1 << 17
+# Texts whose shingles a task holds together when it looks for common ones.
+PART_ROWS = 2500
 # Rows of ids that are sent to every executor at most, some 100 MB; beyond it both sides are shuffled.
 BROADCAST_IDS = 1_000_000
 
@@ -71,7 +73,7 @@ def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
     """The shingles found in most documents, sorted; at most ``COMMON_SHINGLES``.
 
     Which shingles count as common decides only how much work the join does, never its result,
-    so shingles that are rare within every batch of rows may be missed.
+    so shingles that are rare within every part of the rows may be missed.
     """
     counts = stored(docs.select("text").mapInPandas(lambda batches: _repeated(batches, width), "shingle long, held long")
                     .groupBy("shingle").agg(F.sum("held").alias("held")), "common")
@@ -87,10 +89,10 @@ def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
 
 def _repeated(batches: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        sets = list(shingle_sets(batch["text"].tolist(), width))
-        values, counts = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.empty(0, np.uint64), [])
-        often = np.flatnonzero(np.asarray(counts) > 1)
-        yield pd.DataFrame({"shingle": _clear(values[often]).view(np.int64), "held": np.asarray(counts)[often]})
+        for start in range(0, len(batch), PART_ROWS):
+            sets = shingle_sets(batch["text"].iloc[start : start + PART_ROWS].tolist(), width)
+            values, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_counts=True)
+            yield pd.DataFrame({"shingle": _clear(values[counts > 1]).view(np.int64), "held": counts[counts > 1]})
 
 
 def _clear(shingles: np.ndarray) -> np.ndarray:
