@@ -33,6 +33,8 @@ COMMON_SHINGLES = 1 << 17
 PART_ROWS = 2500
 # Rows of ids that are sent to every executor at most, some 100 MB; beyond it both sides are shuffled.
 BROADCAST_IDS = 1_000_000
+# Keys by which a pair's later occurrences are told from its first.
+EARLIER_KEYS = 4
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -185,15 +187,16 @@ def _hub_pairs(keyed: DataFrame, percent: int) -> DataFrame:
 def _pairs_between(keyed: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs under a common key that lie in different components and may still be linked.
 
-    A pair appears once, under the first key that the two have in common.
+    A pair appears under the first key that the two have in common, and under a later one only
+    if they share none of the few keys before it.
     """
     rows = keyed.join(groups, keyed.node == groups.id, "left").select(
         "node", "n", "own", F.coalesce("component", "node").alias("part"), F.posexplode("keys").alias("at", "key")
     )
     mixed = rows.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high").select("key")
-    # Only what is left after that takes its earlier keys along.
+    # Only what is left after that takes the keys before it along.
     rows = rows.join(mixed, "key", "left_semi").join(keyed.select("node", "keys"), "node")
-    rows = rows.select("key", "node", "n", "own", "part", F.slice("keys", F.lit(1), F.col("at")).alias("earlier"))
+    rows = rows.select("key", "node", "n", "own", "part", F.slice("keys", F.greatest(F.col("at") - EARLIER_KEYS, F.lit(0)) + 1, F.least("at", F.lit(EARLIER_KEYS))).alias("earlier"))
     a, b = rows.alias("a"), rows.alias("b")
     own_a, own_b = (F.when(F.col("a.own").isNotNull() & F.col("b.own").isNotNull(), F.col(c)).otherwise(0) for c in ("a.own", "b.own"))
     shared = F.least(F.col("a.n") - own_a, F.col("b.n") - own_b)
@@ -205,18 +208,20 @@ def _pairs_between(keyed: DataFrame, groups: DataFrame, percent: int) -> DataFra
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose whole sets are similar enough."""
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("one"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("two"))
-
-    def last(name: str) -> Column:
-        size = F.size(name)
-        kept = size - F.ceil(size * percent / 100).cast("int") + 1
-        return F.slice(name, size - kept + 1, kept)
+    """The pairs whose whole sets are similar enough.
 
+    The ends of the two sets are tested first, so whole sets travel only for pairs that pass.
+    """
+    size = F.size("shingles")
+    kept = size - F.ceil(size * percent / 100).cast("int") + 1
+    ends = sets.select("node", F.slice("shingles", size - kept + 1, kept).alias("end"))
+    one, two = (ends.select(F.col("node").alias(side), F.col("end").alias(f"end_{side}")) for side in ("a", "b"))
+    likely = stored(pairs.join(one, "a").join(two, "b").where(F.arrays_overlap("end_a", "end_b")).select("a", "b").distinct(), "likely")
+
+    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("one")).join(_sized(likely), "a")
+    right = sets.join(_sized(likely.select(F.col("b").alias("node")).distinct()), "node").select(F.col("node").alias("b"), F.col("shingles").alias("two"))
     shared = F.size(F.array_intersect("one", "two"))
-    both = pairs.join(left, "a").join(right, "b").where(F.arrays_overlap(last("one"), last("two")))
-    return both.where(shared * 100 >= (F.size("one") + F.size("two") - shared) * percent).select("a", "b").distinct()
+    return left.join(right, "b").where(shared * 100 >= (F.size("one") + F.size("two") - shared) * percent).select("a", "b")
 
 
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
