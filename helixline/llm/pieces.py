@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import islice
 from math import log
 
 import numpy as np
@@ -20,6 +21,7 @@ from helixline.llm.shingles import mix
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _CELLS = 1 << 18  # characters of equal-length words that advance together
+_WORDS = 200_000  # distinct words whose pieces a task remembers before it starts afresh
 
 
 class Pieces:
@@ -40,6 +42,12 @@ class Pieces:
                      for p, _, kind in pieces]
         # Words can be encoded on their own unless some piece goes on after a word's end.
         self.whole = any(re.search("[^▁]▁", pieces[i][0]) for i in normal)
+        self._forget()
+
+    def _forget(self) -> None:
+        # Words met so far, by the order in which they came, and where their pieces lie among those of all words.
+        self.places: dict[str, int] = {}
+        self.starts, self.sizes, self.flat = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int32)
 
     @classmethod
     def load(cls, path: str) -> Pieces:
@@ -52,32 +60,38 @@ class Pieces:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text, which gets a leading space as SentencePiece adds it; none for null and empty texts."""
-        places: dict[str, int] = {}
-        found = []
+        if self.whole or len(self.places) > _WORDS:
+            self._forget()
+        places, found = self.places, []
         for text in texts:
             words = [] if not text else [" " + text] if self.whole else re.findall(r" +[^ ]*|[^ ]+", " " + text)
             found.append(np.fromiter((places.setdefault(w, len(places)) for w in words), np.int64, len(words)))
-        words = list(places)
-        ids: list[np.ndarray] = [np.empty(0, np.int32)] * len(words)
+        words = list(islice(places, len(self.sizes), None))
         by_length: dict[int, list[int]] = {}
         for at, word in enumerate(words):
             by_length.setdefault(len(word), []).append(at)
+        order, new_sizes, flat = [], [], []
         for length, same in by_length.items():
             step = max(1, _CELLS // length)
             for start in range(0, len(same), step):
                 part = same[start : start + step]
-                for at, own in zip(part, self._search([words[i] for i in part], length), strict=True):
-                    ids[at] = own
-        sizes = np.array([len(i) for i in ids], np.int64)
-        flat, starts = np.concatenate([*ids, np.empty(0, np.int32)]), np.cumsum(sizes) - sizes
+                own_sizes, own = self._search([words[i] for i in part], length)
+                order.append(part)
+                new_sizes.append(own_sizes)
+                flat.append(own)
+        if words:
+            new, place = np.concatenate(new_sizes), np.argsort(np.concatenate(order))
+            self.starts = np.concatenate([self.starts, (len(self.flat) + np.cumsum(new) - new)[place]])
+            self.sizes = np.concatenate([self.sizes, new[place]])
+            self.flat = np.concatenate([self.flat, *flat])
         out = []
         for own in found:
-            n = sizes[own]
-            out.append(flat[np.repeat(starts[own] - np.cumsum(n) + n, n) + np.arange(n.sum())])
+            n = self.sizes[own]
+            out.append(self.flat[np.repeat(self.starts[own] - np.cumsum(n) + n, n) + np.arange(n.sum())])
         return out
 
-    def _search(self, words: list[str], length: int) -> Iterator[np.ndarray]:
-        """The best pieces of words of one length: all of them take each step at once."""
+    def _search(self, words: list[str], length: int) -> tuple[np.ndarray, np.ndarray]:
+        """How many pieces each word gets, and the pieces of all. The words have one length and take each step at once."""
         codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(-1, length)
         # A written-out word mark is not a space; it matches no piece and is spelled in bytes.
         codes = np.where(codes == 0x2581, 0, np.where(codes == 32, 0x2581, codes)).astype(np.uint64)
@@ -104,11 +118,16 @@ class Pieces:
             steps.append(np.where(live, np.where(piece[at, rows] >= 0, piece[at, rows], -at - 1), np.iinfo(np.int32).min))
             at = np.where(live, back[at, rows], 0)
         path = np.array(steps[::-1], np.int64).T
-        for word, own in zip(words, path, strict=True):
-            own = own[own > np.iinfo(np.int32).min]
-            if (own < 0).any():
-                own = np.array([i for x in own for i in ([x] if x >= 0 else self._spelled(word[-x - 2]))])
-            yield own.astype(np.int32)
+        of, steps_at = np.nonzero(path > np.iinfo(np.int32).min)
+        found = path[of, steps_at]
+        # Characters without a piece are spelled out.
+        unknown = found < 0
+        spelled = [self._spelled(words[word][-at - 2]) for word, at in zip(of[unknown].tolist(), found[unknown].tolist(), strict=True)]
+        widths = np.ones(len(found), np.int64)
+        widths[unknown] = [len(ids) for ids in spelled]
+        pieces = np.repeat(found, widths).astype(np.int32)
+        pieces[np.repeat(unknown, widths)] = [i for ids in spelled for i in ids]
+        return np.bincount(of, widths, len(words)).astype(np.int64), pieces
 
     def _spelled(self, char: str) -> list[int]:
         return [self.bytes[b] for b in char.encode("utf-8", "surrogatepass")] if self.bytes else [self.unknown]
