@@ -8,15 +8,17 @@ and a text without words has none.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-# Texts are hashed in groups of about this many bytes, which bounds the working arrays.
-GROUP_BYTES = 1 << 21
+# Texts are hashed in groups of about this many bytes, and longer ones in parts of it, which bounds the working arrays.
+GROUP_BYTES = 1 << 18
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+_NEXT_SPACE = re.compile(rb"[\t-\r ]")
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BYTE_VALUES = np.random.default_rng(20240607).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -32,6 +34,18 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each word of ``data`` and the byte offset where each word starts."""
+    hashes, places, start = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], 0
+    while start < len(data):
+        space = _NEXT_SPACE.search(data, start + GROUP_BYTES)
+        end = space.start() if space else len(data)
+        found, at = _hashes_of_part(data[start:end])
+        hashes.append(found)
+        places.append(at + start)
+        start = end
+    return np.concatenate(hashes), np.concatenate(places)
+
+
+def _hashes_of_part(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     raw = np.frombuffer(data, np.uint8)
     at = np.flatnonzero(~_SPACE[raw])
     if not len(at):

@@ -164,8 +164,10 @@ def _shingle_table(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """``(node, shingles)`` of the wanted documents: whole sets, ascending."""
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [s.view(np.int64) for s in shingle_sets(batch["text"].tolist(), width)]
-            yield pd.DataFrame({"node": batch["doc_id"].to_numpy(), "shingles": pd.Series(found, dtype=object)})
+            for start in range(0, len(batch), PART_ROWS):
+                rows = batch.iloc[start : start + PART_ROWS]
+                found = [s.view(np.int64) for s in shingle_sets(rows["text"].tolist(), width)]
+                yield pd.DataFrame({"node": rows["doc_id"].to_numpy(), "shingles": pd.Series(found, dtype=object)})
 
     return docs.select("doc_id", "text").join(_sized(wanted), "doc_id").mapInPandas(sets, "node long, shingles array<long>")
 
