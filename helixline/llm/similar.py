@@ -25,12 +25,12 @@ from pyspark.sql import functions as F
 
 from helixline.llm.components import connected_components
 from helixline.llm.shingles import shingle_sets
-from helixline.llm.storage import stored
+from helixline.llm.storage import TEXT_ROWS, stored
 
 # Shingles counted as common at most: a table of a megabyte, whatever the corpus.
 COMMON_SHINGLES = 1 << 17
-# Texts whose shingles a task holds together when it looks for common ones.
-PART_ROWS = 2500
+# Shingles that a task holds together when it looks for common ones.
+PART_SHINGLES = 1 << 20
 # Rows of ids that are sent to every executor at most, some 100 MB; beyond it both sides are shuffled.
 BROADCAST_IDS = 1_000_000
 # Keys by which a pair's later occurrences are told from its first.
@@ -50,12 +50,12 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     profiles = stored(docs.select("doc_id", "text").mapInPandas(
         lambda batches: _profiles(batches, width, percent, common),
         "doc_id long, n int, set_a long, set_b long, rare int, prefix array<long>",
-    ), "profiles")
+    ), "profiles", TEXT_ROWS)
     # Documents with the same set are one node, named after the smallest id.
     nodes = profiles.where("n > 0 and doc_id is not null").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node"))
     nodes = stored(nodes, "nodes")
     keyed = stored(_rare_keys(profiles, nodes, percent), "keys")
-    sets = stored(_shingle_table(docs, keyed.select(F.col("node").alias("doc_id")), width), "sets")
+    sets = stored(_shingle_table(docs, keyed.select(F.col("node").alias("doc_id")), width), "sets", TEXT_ROWS)
 
     links = stored(_verified(_hub_pairs(keyed, percent), sets, percent), "links")
     groups = connected_components(links)
@@ -78,7 +78,7 @@ def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
     so shingles that are rare within every part of the rows may be missed.
     """
     counts = stored(docs.select("text").mapInPandas(lambda batches: _repeated(batches, width), "shingle long, held long")
-                    .groupBy("shingle").agg(F.sum("held").alias("held")), "common")
+                    .groupBy("shingle").agg(F.sum("held").alias("held")), "common", TEXT_ROWS)
     total, least = 0, None
     for level in counts.groupBy("held").count().orderBy(F.desc("held")).limit(COMMON_SHINGLES).collect():
         total += level["count"]
@@ -90,11 +90,22 @@ def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def _repeated(batches: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFrame]:
+    """Shingles that several texts of a part of the rows hold, and how many do."""
+    part, size = [], 0
     for batch in batches:
-        for start in range(0, len(batch), PART_ROWS):
-            sets = shingle_sets(batch["text"].iloc[start : start + PART_ROWS].tolist(), width)
-            values, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_counts=True)
-            yield pd.DataFrame({"shingle": _clear(values[counts > 1]).view(np.int64), "held": counts[counts > 1]})
+        for values in shingle_sets(batch["text"].tolist(), width):
+            part.append(values)
+            size += len(values)
+            if size >= PART_SHINGLES:
+                yield _held(part)
+                part, size = [], 0
+    if part:
+        yield _held(part)
+
+
+def _held(part: list[np.ndarray]) -> pd.DataFrame:
+    values, counts = np.unique(np.concatenate(part), return_counts=True)
+    return pd.DataFrame({"shingle": _clear(values[counts > 1]).view(np.int64), "held": counts[counts > 1]})
 
 
 def _clear(shingles: np.ndarray) -> np.ndarray:
@@ -164,10 +175,8 @@ def _shingle_table(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """``(node, shingles)`` of the wanted documents: whole sets, ascending."""
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for start in range(0, len(batch), PART_ROWS):
-                rows = batch.iloc[start : start + PART_ROWS]
-                found = [s.view(np.int64) for s in shingle_sets(rows["text"].tolist(), width)]
-                yield pd.DataFrame({"node": rows["doc_id"].to_numpy(), "shingles": pd.Series(found, dtype=object)})
+            found = [s.view(np.int64) for s in shingle_sets(batch["text"].tolist(), width)]
+            yield pd.DataFrame({"node": batch["doc_id"].to_numpy(), "shingles": pd.Series(found, dtype=object)})
 
     return docs.select("doc_id", "text").join(_sized(wanted), "doc_id").mapInPandas(sets, "node long, shingles array<long>")
 
