@@ -22,9 +22,7 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Leave out documents that are more likely toxic than not."""
     labels = spark.read.parquet(f"{tables}/labels.parquet")
-    # The text is needed after scoring, which gives up its input column.
-    scored = score_toxicity(docs.select(*COLUMNS, F.col("text").alias("_text")), labels, F.lit(True))
-    return scored.where("score < 0.5").withColumnRenamed("_text", "text").select(*COLUMNS)
+    return score_toxicity(docs.select(*COLUMNS), labels, F.lit(True)).where("score < 0.5").select(*COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -55,17 +55,15 @@ def _insults(word: str, lexicon: frozenset[str]) -> bool:
 YOU_SET = frozenset(YOU)
 
 
-def _with_features(df: DataFrame, lexicon: frozenset[str]) -> DataFrame:
-    """Replace ``text`` by ``features``; all other columns stay."""
-    kept = [f for f in df.schema.fields if f.name != "text"]
+def _features(text: str, lexicon: frozenset[str]) -> Column:
+    """``text_features`` of a column, as a vector. Only the text travels to Python."""
+    @F.pandas_udf("array<double>")
+    def features(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([text_features(text or "", lexicon) for text in texts], dtype=object)
 
-    def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [text_features(text or "", lexicon) for text in batch["text"]]
-            yield batch.drop(columns="text").assign(features=pd.Series(found, index=batch.index, dtype=object))
-
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "features array<double>"])
-    return df.select(*(f.name for f in kept), "text").mapInPandas(features, schema).withColumn("features", array_to_vector("features"))
+    # Spark repeats deterministic functions in every filter on their results.
+    return array_to_vector(features.asNondeterministic()(text))
 
 
 def learn_lexicon(labelled: DataFrame) -> frozenset[str]:
@@ -82,7 +80,7 @@ def learn_lexicon(labelled: DataFrame) -> frozenset[str]:
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, may_learn: Column) -> DataFrame:
-    """``docs`` with ``score`` (0 to 1, higher for texts more likely labelled toxic) instead of ``text``.
+    """``docs`` with ``score``: 0 to 1, higher for texts more likely labelled toxic. It replaces a column of that name.
 
     ``labels`` has ``doc_id`` and ``toxic``; only rows for which ``may_learn`` holds are learned
     from, at most ``TRAINING_ROWS`` of them. Only the text counts for a score. Null texts are
@@ -94,18 +92,21 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, may_learn: Column) -> Dat
     labelled = stored(texts.join(F.broadcast(chosen), "doc_id"), "labelled")
     share = labelled.agg(F.avg("toxic")).first()[0] or 0.0
     if share in (0.0, 1.0):
-        return docs.drop("text").withColumn("score", F.lit(float(share)))
+        return docs.withColumn("score", F.lit(float(share)))
     lexicon = learn_lexicon(labelled)
-    rows = stored(_with_features(labelled.select("doc_id", F.col("toxic").cast("double").alias("label"), "text"), lexicon), "features")
+    rows = stored(labelled.select("doc_id", F.col("toxic").cast("double").alias("label"), _features("text", lexicon).alias("features")), "features")
     fold = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(4))
     trees = GBTClassifier(maxIter=12, maxDepth=3, stepSize=0.3, minInstancesPerNode=5, seed=7).fit(rows.where(fold > 0))
     raw = vector_to_array("probability")[1].alias("raw")
     seen = trees.transform(rows.where(fold == 0)).select("label", raw)
-    scored = trees.transform(_with_features(docs, lexicon)).withColumn("raw", raw).drop("features", "rawPrediction", "probability", "prediction")
+    # The columns of ``docs`` go along as one, so none of their names can meet one used here.
+    own = F.struct(*(c for c in docs.columns if c != "score")).alias("row")
+    scored = trees.transform(docs.select(own, _features("text", lexicon).alias("features"))).select("row", raw)
+    score = F.col("raw")
     if seen.limit(1).count():
-        steps = IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="score").fit(seen)
-        return steps.transform(scored).withColumn("score", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "score"))).drop("raw")
-    return scored.withColumnRenamed("raw", "score")
+        scored = IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="steps").fit(seen).transform(scored)
+        score = F.greatest(F.lit(0.0), F.least(F.lit(1.0), "steps"))
+    return scored.select("row.*", score.alias("score"))
 
 
 def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
