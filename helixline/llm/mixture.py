@@ -74,14 +74,20 @@ def fit_rates(docs: DataFrame, labelled: DataFrame, evenness: float = 0.5, lowes
     wanted = shares * (max(present / np.maximum(shares, 1e-9)) if lowest >= 1 else present.sum())
     # Steps in the metric of the memberships' second moments: without limits the first one arrives.
     metric = np.linalg.pinv(spread + np.eye(len(names)) * 1e-9 * max(spread.max(), 1.0))
-    rate = F.lit(one)
+    taken: list[list[float]] = []
+
+    def moved(rate: Column, step: Column) -> Column:
+        change = sum((p * F.get(step, F.lit(i)) for i, p in enumerate(parts)), F.lit(0.0))
+        return F.greatest(F.lit(float(lowest)), F.least(F.lit(float(highest)), rate - change))
+
+    # Each rate follows from the steps so far. These are data of one expression, so Spark compiles it once for all steps.
+    rate = F.lit(float(one))
     for _ in range(STEPS):
         reached = np.array(docs.agg(*(F.coalesce(F.sum(F.col("tokens") * rate * p), F.lit(0.0)) for p in parts)).first())
         if np.abs(reached - wanted).sum() <= 1e-4 * max(wanted.sum(), 1.0):
             break
-        step = metric @ (reached - wanted)
-        moved = rate - sum((p * float(s) for p, s in zip(parts, step)), F.lit(0.0))
-        rate = F.greatest(F.lit(lowest), F.least(F.lit(highest), moved))
+        taken.append((metric @ (reached - wanted)).tolist())
+        rate = F.aggregate(F.lit(taken), F.lit(float(one)), moved)
     named = F.map_from_arrays(F.lit(names), F.col("memberships"))
     return docs.withColumn("rate", F.when(F.col("tokens") > 0, rate).otherwise(one)).withColumn("memberships", named)
 
