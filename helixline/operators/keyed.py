@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from helixline.functions.glob import glob_to_regex
-from helixline.operators.ordered import DEFAULT_CHUNKS, chunked_positions, chunked_running_sum, range_chunks
+from helixline.operators.ordered import CHUNK, chunked_positions, chunked_running_sum, ordered_chunks
 from helixline.schemas import DISTRIBUTION_JSON_DDL
 
 
@@ -92,10 +92,10 @@ def decode_distribution_json(entries: DataFrame) -> DataFrame:
     )
 
 
-def counter_totals(deltas: DataFrame, chunks: int = DEFAULT_CHUNKS) -> DataFrame:
+def counter_totals(deltas: DataFrame, chunks: int | None = None) -> DataFrame:
     """Each counter's value after every increment, applied in ``seq`` order from zero."""
-    chunk = range_chunks(deltas, "seq", chunks)
-    return chunked_running_sum(deltas, ["key"], [F.col("seq")], F.col("delta"), chunk, "value").select(
+    cut = ordered_chunks(deltas, ["key", "seq"], chunks)
+    return chunked_running_sum(cut, ["key"], [F.col("seq")], F.col("delta"), F.col(CHUNK), "value").select(
         "key", "seq", "delta", "value"
     )
 
@@ -110,14 +110,14 @@ def collection_sizes(members: DataFrame) -> DataFrame:
     return members.groupBy("key").agg(F.count(F.lit(1)).alias("size"))
 
 
-def rank_slice(members: DataFrame, start: int, end: int, chunks: int = DEFAULT_CHUNKS) -> DataFrame:
+def rank_slice(members: DataFrame, start: int, end: int, chunks: int | None = None) -> DataFrame:
     """Members whose rank (score, then member, ascending; 0-based) lies in ``[start, end]``.
 
     Negative positions count from the end of each set; the range is clipped to the set.
     """
-    ranked = chunked_positions(
-        members, ["key"], [F.col("score"), F.col("member")], range_chunks(members, "score", chunks), "rank", "size"
-    )
+    order = [F.col("score"), F.col("member")]
+    cut = ordered_chunks(members, ["key", *order], chunks)
+    ranked = chunked_positions(cut, ["key"], order, F.col(CHUNK), "rank", "size")
 
     def absolute(p: int) -> Column:
         return F.lit(p) if p >= 0 else F.col("size") + F.lit(p)
@@ -128,7 +128,7 @@ def rank_slice(members: DataFrame, start: int, end: int, chunks: int = DEFAULT_C
 
 
 def score_page(members: DataFrame, lo: float, hi: float, offset: int, count: int, descending: bool = True,
-               chunks: int = DEFAULT_CHUNKS) -> DataFrame:
+               chunks: int | None = None) -> DataFrame:
     """Per set, members scoring in ``[lo, hi]`` ordered by score then member, positions
     ``offset`` to ``offset + count - 1``."""
     in_range = members.where(F.col("score").between(lo, hi))
@@ -136,8 +136,8 @@ def score_page(members: DataFrame, lo: float, hi: float, offset: int, count: int
         order = [F.col("score").desc(), F.col("member").desc()]
     else:
         order = [F.col("score"), F.col("member")]
-    bucket = range_chunks(in_range, "score", chunks, descending)
-    ranked = chunked_positions(in_range, ["key"], order, bucket, "position")
+    cut = ordered_chunks(in_range, ["key", *order], chunks)
+    ranked = chunked_positions(cut, ["key"], order, F.col(CHUNK), "position")
     return ranked.where((F.col("position") >= offset) & (F.col("position") < offset + count)).select(
         "key", "member", "score", "position"
     )

@@ -1,7 +1,7 @@
 """Per-key running sums and positions that stay balanced when one key holds most rows.
 
 A plain ``Window.partitionBy(key).orderBy(...)`` sorts each key's rows in a single task.
-Here every key's rows are cut into chunks by a monotonic function of the ordering column;
+Here the rows are cut into chunks of about equal size along the key and its whole ordering;
 each chunk is ordered on its own, and a small table of per-chunk totals supplies the offset
 that earlier chunks contribute.
 """
@@ -11,24 +11,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Chunks an ordering column's range is cut into: enough to spread a key holding a large share
-# of all rows over many tasks, while the per-chunk totals stay a small table.
-DEFAULT_CHUNKS = 4096
+from helixline.session import checkpoint_root
 
+CHUNK = "_part"
 
-def range_chunks(df: DataFrame, col: str, chunks: int = DEFAULT_CHUNKS, descending: bool = False) -> Column:
-    """A chunk number that grows along ``col`` (or along ``col`` descending), cutting the
-    column's whole range into about ``chunks`` equal slices.
 
-    The range comes from one small aggregate (two numbers), so the width adapts to the
-    data's scale instead of being fixed in advance.
+def ordered_chunks(df: DataFrame, order, chunks: int | None = None) -> DataFrame:
+    """``df`` with ``_part``, the number of the row's chunk, which grows along ``order``.
+
+    ``order`` starts with the key and goes on until ties are few, so that neither a hot key, an
+    outlier nor a value that many rows share can fill a chunk. Spark sets the number of
+    chunks by the data's size unless ``chunks`` does. The rows are checkpointed, since chunk
+    numbers must be the same wherever they are used.
     """
-    lo, hi = df.agg(F.min(col), F.max(col)).first()
-    lo = float(lo) if lo is not None else 0.0
-    hi = float(hi) if hi is not None else 0.0
-    width = (hi - lo) / chunks if hi > lo else 1.0
-    chunk = F.floor((F.col(col) - F.lit(lo)) / F.lit(width))
-    return -chunk if descending else chunk
+    checkpoint_root(df.sparkSession)
+    ranged = df.repartitionByRange(chunks, *order) if chunks else df.repartitionByRange(*order)
+    return ranged.withColumn(CHUNK, F.spark_partition_id()).checkpoint()
 
 
 def chunked_running_sum(df: DataFrame, keys, order, value: Column, chunk: Column, out: str,

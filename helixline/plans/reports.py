@@ -23,7 +23,7 @@ from helixline.operators.items import (
     flatten_items,
     item_array,
 )
-from helixline.operators.ordered import chunked_previous, range_chunks
+from helixline.operators.ordered import CHUNK, chunked_previous, ordered_chunks
 from helixline.operators.rejects import report_rejects as reject_rows
 from helixline.session import checkpoint_root, input_tag, work_path
 from helixline.sinks import write_concurrently
@@ -305,17 +305,16 @@ def item_result_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Reports are ordered by creation time (null first), then report id. An item listed
     several times in one report counts with its greatest result. A kit that is re-run
-    constantly is not ordered in one task: its timeline is cut into time-range chunks and
+    constantly is not ordered in one task: its timeline is cut into chunks of equal size and
     only a per-chunk table carries the last result across chunk boundaries.
     """
     reports = _reports(spark, tables_dir).where(F.col("barCode").isNotNull())
     cols = {"barcode": "barCode", "report_id": "_id", "creation_time": "creationTime"}
     items = distribution_items(reports, cols)
     per_report = items.groupBy("barcode", "item_id", "report_id", "creation_time").agg(F.max("result").alias("result"))
-    seconds = per_report.withColumn("_t", F.unix_seconds("creation_time"))
-    chunk = F.coalesce(range_chunks(seconds.where(F.col("_t").isNotNull()), "_t"), F.lit(-1))
+    cut = ordered_chunks(per_report, ["barcode", "item_id", "creation_time", "report_id"])
     ordered = chunked_previous(
-        seconds, ["barcode", "item_id"], F.struct("creation_time", "report_id"), "result", chunk, "previous_result"
+        cut, ["barcode", "item_id"], F.struct("creation_time", "report_id"), "result", F.col(CHUNK), "previous_result"
     )
     changed = F.col("previous_result").isNotNull() & (F.col("previous_result") != F.col("result"))
     return ordered.select(

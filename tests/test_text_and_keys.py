@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helixline.functions import count_fields, glob_to_regex, non_blank, split_fields, strict_int, utf16_length
-from helixline.operators.ordered import chunked_positions, chunked_running_sum
+from helixline.operators.ordered import CHUNK, chunked_positions, chunked_running_sum, ordered_chunks
 from helixline.plans import keyed, logs, relational, reports
 from tests.compare import duckdb_rows
 
@@ -189,3 +189,10 @@ def test_kit_turnaround_counts_and_percentiles(spark, data_root, folder):
             at_most = sum(h <= v + 1e-9 for h in values) / n
             below = sum(h < v - 1e-9 for h in values) / n
             assert at_most >= p - 1e-4 and below <= p + 1e-4
+
+
+def test_chunks_stay_small_with_an_outlier_and_a_shared_score(spark):
+    score = F.when(F.col("id") == 0, 1e9).when(F.col("id") % 4 == 0, F.col("id") / 100).otherwise(7.0)
+    members = spark.range(8000).select(F.lit("k").alias("key"), score.alias("score"), F.col("id").cast("string").alias("member"))
+    sizes = [r["count"] for r in ordered_chunks(members, ["key", "score", "member"], 8).groupBy(CHUNK).count().collect()]
+    assert sum(sizes) == 8000 and max(sizes) < 2000
