@@ -18,6 +18,8 @@ FORMS = [
 ]
 # Strings that the character model judges: runs of these characters with both letters and digits.
 RUN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
+# Its hyphens stand at fixed places and say nothing about the rest, so the model doesn't see them.
+UUID = "(?i)([0-9a-f]{8})-([0-9a-f]{4})-([0-9a-f]{4})-([0-9a-f]{4})-([0-9a-f]{12})"
 SAMPLE_ROWS = 2000  # documents whose words teach the model what ordinary strings look like
 SMOOTHING = 10  # pairs of characters that the overall frequencies count for
 LEAST_RATIO = 0.5  # mean log-likelihood ratio for each pair of characters from which a run is a secret
@@ -51,13 +53,14 @@ def matches(text: str, pattern: str, group: int = 0, least: int = 1, hint: str =
 def character_model(docs: DataFrame) -> list[float]:
     """Log-likelihood ratio of each pair of ASCII characters: random strings against ordinary ones.
 
-    Both are first-order Markov models, smoothed by how frequent each second character is. Ordinary strings are the words of
-    ``SAMPLE_ROWS`` documents without digits, and such words joined as identifiers are; random ones
+    Both are first-order Markov models, smoothed by how frequent each second character is. Ordinary strings are what the
+    words of ``SAMPLE_ROWS`` documents give as paths, file names, dated and numbered identifiers; random ones
     are as many digests in hexadecimal, base 64 and its capitals.
     """
     sample = docs.where("text is not null").select("text").orderBy(F.xxhash64("text")).limit(SAMPLE_ROWS)
-    words = sample.select(F.explode(F.split("text", r"[^A-Za-z_-]+")).alias("s")).where("length(s) >= 4")
-    plain = words.select("s").union(words.select(F.concat_ws("_", "s", F.reverse(F.split("s", "(?<=[aeiou])")).getItem(0), (F.length("s") % 10).cast("string"))))
+    words = sample.select(F.filter(F.split("text", "[^A-Za-z]+"), lambda w: F.length(w) >= 2).alias("words"))
+    plain = words.select(F.posexplode(F.arrays_zip("words", F.slice("words", 2, 1 << 30).alias("next"))).alias("at", "w")).select(
+        _ordinary(F.lower("w.words"), F.lower(F.coalesce("w.next", "w.words")), F.xxhash64("w", "at")).alias("s"))
     digest = F.sha2(F.col("id").cast("string"), 256)
     drawn = docs.sparkSession.range(5 * SAMPLE_ROWS).select(F.explode(F.array(
         digest, F.base64(F.unhex(digest)), F.upper(F.substring(F.translate(F.base64(F.unhex(digest)), "+/=", ""), 1, 20)),
@@ -78,6 +81,23 @@ def character_model(docs: DataFrame) -> list[float]:
     return out
 
 
+def _ordinary(a: Column, b: Column, number: Column) -> Column:
+    """Two words as part of a path, file name or identifier with a date or number; ``number`` picks which."""
+    def date(form: str) -> Column:
+        return F.date_format(F.date_add(F.lit("1995-01-01").cast("date"), F.pmod(F.shiftright(number, 8), F.lit(15000)).cast("int")), form)
+
+    def digits(most: int) -> Column:
+        return F.substring(F.abs(F.shiftright(number, 8)).cast("string"), 2, most)
+
+    forms = [
+        ("%s/%s-%s/", date("yyyy/MM/dd"), a, b), ("%s/%s/%s/", a, b, date("yyyy/MM")), ("%s-%s-%s/", date("yyyy-MM-dd"), a, b), ("%s_%s_%s", a, b, date("yyyyMMdd")),
+        ("%s/%s-%s", a, b, digits(8)), ("%s-%s-%s-", a, digits(1), digits(2)), ("%s_%s_%s", a, b, digits(1)), ("%s%s/%s", a, digits(2), b), ("%s=%s/%s=", a, digits(5), b),
+        ("%s%s%s", F.initcap(a), F.initcap(b), digits(1)), ("%s_%s_%s", F.upper(a), F.upper(b), digits(3)), ("%s_%s_%s", F.upper(F.substring(a, 1, 3)), date("yyyyMMdd"), digits(6)),
+    ]
+    which = F.pmod(number, F.lit(len(forms)))
+    return F.coalesce(*(F.when(which == at, F.format_string(form, *parts)) for at, (form, *parts) in enumerate(forms)))
+
+
 def _pairs(text: str | Column) -> Column:
     """Codes of all neighbouring ASCII characters of a string."""
     codes = F.transform(F.split(text, ""), lambda c: F.ascii(c))
@@ -102,7 +122,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         matches("text", RUN, hint="[0-9]"), lambda m: m.value.rlike("[0-9]") & m.value.rlike("[A-Za-z]")))
 
     def likely_random(m: Column) -> Column:
-        pairs = F.filter(_pairs(m.value), lambda p: p.isNotNull())
+        pairs = F.filter(_pairs(F.regexp_replace(m.value, UUID, "$1$2$3$4$5")), lambda p: p.isNotNull())
         return F.aggregate(pairs, F.lit(0.0), lambda total, p: total + F.get(ratios, p)) >= LEAST_RATIO * F.size(pairs)
 
     free = F.filter("_runs", lambda m: ~F.exists("_forms", lambda f: (f.start < m.end) & (m.start < f.end)) & likely_random(m))
