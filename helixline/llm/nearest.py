@@ -138,8 +138,9 @@ def _blocks(batches: Iterator[pd.DataFrame], space: _Space, size: int, rings: bo
 
 def _floor(space: _Space, ids: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:
     """A score that at least ``k`` partners of each query reach, as the sample shows; very low if it can't tell."""
-    scores = space.products(rows, space.sample).astype(float)
-    scores[ids[:, None] == space.ids] = -np.inf
+    partners, first = np.unique(space.ids, return_index=True)
+    scores = space.products(rows, space.sample[first]).astype(float)
+    scores[ids[:, None] == partners] = -np.inf
     lowest = -2.0 * max(space.longest, 1.0)
     return np.maximum(np.sort(scores, 1)[:, -k], lowest) if scores.shape[1] >= k else np.full(len(ids), lowest)
 
@@ -182,10 +183,11 @@ class _Best:
             able = np.flatnonzero((own >= self.scores[at, -1]) & (own > lowest))
             if not len(able):
                 continue
-            vecs, values = np.concatenate([self.vecs[at], ids[able]]), np.concatenate([self.scores[at], own[able]])
+            held = self.scores[at] > lowest
+            vecs, values = np.concatenate([self.vecs[at][held], ids[able]]), np.concatenate([self.scores[at][held], own[able]])
             order = np.lexsort((vecs, -values.astype(float) if self.space.exact else ~values))
             vecs, values = vecs[order], values[order]
-            first = np.sort(np.unique(vecs, return_index=True)[1]) if (vecs >= 0).all() else np.arange(len(vecs))
+            first = np.sort(np.unique(vecs, return_index=True)[1])  # repeated ids take one place
             self.vecs[at], self.scores[at] = _filled(vecs[first], self.k, -1), _filled(values[first], self.k, lowest)
         full = self.scores[:, -1] > lowest
         self.most[full] = np.minimum(self.most[full], self.space.reach(self.rows[full], self.scores[full, -1]))
