@@ -20,7 +20,7 @@ FORMS = [
 RUN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 # Its hyphens stand at fixed places and say nothing about the rest, so the model doesn't see them.
 UUID = "(?i)([0-9a-f]{8})-([0-9a-f]{4})-([0-9a-f]{4})-([0-9a-f]{4})-([0-9a-f]{12})"
-SAMPLE_ROWS = 2000  # documents whose words teach the model what ordinary strings look like
+SAMPLE_ROWS = 2000  # different texts whose words teach the model what ordinary strings look like
 SMOOTHING = 10  # pairs of characters that the overall frequencies count for
 LEAST_RATIO = 0.5  # mean log-likelihood ratio for each pair of characters from which a run is a secret
 
@@ -54,10 +54,12 @@ def character_model(docs: DataFrame) -> list[float]:
     """Log-likelihood ratio of each pair of ASCII characters: random strings against ordinary ones.
 
     Both are first-order Markov models, smoothed by how frequent each second character is. Ordinary strings are what the
-    words of ``SAMPLE_ROWS`` documents give as paths, file names, dated and numbered identifiers; random ones
+    words of ``SAMPLE_ROWS`` different texts give as paths, file names, dated and numbered identifiers; random ones
     are as many digests in hexadecimal, base 64 and its capitals.
     """
-    sample = docs.where("text is not null").select("text").orderBy(F.xxhash64("text")).limit(SAMPLE_ROWS)
+    hashed = docs.where("text is not null").select("text", F.xxhash64("text").alias("hash"))
+    picked = hashed.select("hash").distinct().orderBy("hash").limit(SAMPLE_ROWS)
+    sample = hashed.join(F.broadcast(picked), "hash").dropDuplicates(["hash"])
     words = sample.select(F.filter(F.split("text", "[^A-Za-z]+"), lambda w: F.length(w) >= 2).alias("words"))
     plain = words.select(F.posexplode(F.arrays_zip("words", F.slice("words", 2, 1 << 30).alias("next"))).alias("at", "w")).select(
         _ordinary(F.lower("w.words"), F.lower(F.coalesce("w.next", "w.words")), F.xxhash64("w", "at")).alias("s"))
