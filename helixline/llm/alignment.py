@@ -10,6 +10,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,28 +19,23 @@ from pyspark.sql import functions as F
 
 from helixline.llm.joins import join_frequent
 from helixline.llm.storage import TEXT_ROWS, stored
-from helixline.llm.words import WordIds, in_batches
+from helixline.llm.words import Encode, WordIds, in_batches, library_encoder
 
 FREQUENT_PAIRS = 1_000_000  # id pairs that are sent to every task at most
 FREQUENT_TEXTS = 10_000  # texts whose results are sent to every task at most
-# A space after which a tokenizer may join white space across words.
-_RUN = re.compile(r" (?=\s|\Z)")
+# Spaces at which a text can't be cut: a tokenizer may join them with the white space that follows.
+_RUNS = r"^ | $| [\x09-\x0d\x1c-\x20\x{85}\pZ]"
+RUN = 200_000  # bytes of text that are aligned at once; larger arrays leave the processor's cache
 _NO_TEXT = b"\xff"  # stands for tokens that spell no text; it is in no UTF-8 text
 
 _LINKS = "array<struct<left:int,right:int,links:int>>"
 _ALIGNED = f"digest string, copies long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs {_LINKS}"
 
 
-def _words(text: str) -> list[str]:
-    """Words that can be encoded one by one, each after a space; a text with runs of white space stays whole."""
-    return [text] if text.startswith(" ") or _RUN.search(text) else text.split(" ")
-
-
-def _byte_level(definition: str):
+def _byte_level(definition: str) -> tuple[Encode, list[bytes]]:
     """Encoder and token bytes of a byte-level BPE of the ``tokenizers`` library; special tokens' strings are plain text."""
     from tokenizers import Tokenizer
 
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use the cores
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
     # Byte-level vocabularies write bytes without a visible Latin-1 character as those from U+0100 on.
@@ -51,10 +47,10 @@ def _byte_level(definition: str):
         spelled[i] = bytes(byte[c] for c in token) if all(c in byte for c in token) else _NO_TEXT
     for i in tokenizer.get_added_tokens_decoder():
         spelled[i] = _NO_TEXT
-    return lambda words: [e.ids for e in tokenizer.encode_batch([" " + w for w in words], add_special_tokens=False)], spelled
+    return library_encoder(tokenizer, before=" "), spelled
 
 
-def _sentence_pieces(model: bytes):
+def _sentence_pieces(model: bytes) -> tuple[Encode, list[bytes]]:
     """Encoder and piece bytes of a SentencePiece model, which puts a space before each text."""
     from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
@@ -64,7 +60,12 @@ def _sentence_pieces(model: bytes):
         raise ValueError("the model must put a space before texts and have no piece that goes on after a word's end")
     processor = SentencePieceProcessor(model_proto=model)
     spelled = [bytes([int(p.piece[3:5], 16)]) if p.type == 6 else p.piece.replace("▁", " ").encode() if p.type in (1, 4) else _NO_TEXT for p in proto.pieces]
-    return lambda words: processor.encode(words, num_threads=1), spelled
+
+    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        lists = processor.encode(words, num_threads=1)
+        return np.fromiter(chain.from_iterable(lists), np.int64), np.array([len(ids) for ids in lists], np.int64)
+
+    return encode, spelled
 
 
 class Aligner:
@@ -73,19 +74,25 @@ class Aligner:
     def __init__(self, definition: str, model: bytes):
         encode_a, spelled_a = _byte_level(definition)
         encode_b, spelled_b = _sentence_pieces(model)
-        self.ids = WordIds(_words, encode_a, encode_b)
+        self.ids = WordIds(encode_a, encode_b, whole=_RUNS)
         self.spelled = [np.array(s, object) for s in (spelled_a, spelled_b)]
         self.sizes = [np.array([len(t) for t in s]) for s in (spelled_a, spelled_b)]
         width = len(str(max(len(spelled_a), len(spelled_b))))
         # The decimal digits of each id, padded with zero bytes.
         self.digits = np.array([str(i).encode() for i in range(max(len(spelled_a), len(spelled_b)))], f"S{width}").view(np.uint8).reshape(-1, width)
+        self.widths = (self.digits != 0).sum(1) + 1
+
+    def __call__(self, texts: pa.StringArray) -> Iterator[tuple[slice, dict[str, np.ndarray | list | pa.Array]]]:
+        """Runs of the texts, each with per text its numbers of tokens, groups and links, the digest of its groups, and its pairs of linked ids."""
+        found = self.ids(texts)
+        upto = [np.concatenate([[0], np.cumsum(counts)]) for _, counts in found]
+        for part in in_batches(texts, RUN):
+            both = [(ids[ends[part.start] : ends[part.stop]], counts[part]) for (ids, counts), ends in zip(found, upto, strict=True)]
+            yield part, self._align([b" " + text for text in texts[part].cast(pa.binary()).to_pylist()], both)
 
-    def __call__(self, texts: list[str]) -> dict[str, np.ndarray | list]:
-        """Per text its numbers of tokens, groups and links, the digest of its groups, and its pairs of linked ids."""
-        plain = [b" " + text.encode() for text in texts]
-        both = self.ids(texts)
+    def _align(self, plain: list[bytes], both: list[tuple[np.ndarray, np.ndarray]]) -> dict[str, np.ndarray | list | pa.Array]:
         sizes = np.array([len(p) for p in plain])
-        whole, right = b"".join(plain), np.ones(len(texts), bool)
+        whole, right = b"".join(plain), np.ones(len(plain), bool)
         for (ids, counts), spelled in zip(both, self.spelled, strict=True):
             parts = spelled[ids].tolist()
             if b"".join(parts) != whole:
@@ -95,38 +102,37 @@ class Aligner:
         text_ends = np.cumsum(np.where(right, sizes, 0))
         total = int(text_ends[-1])
         # Mark the last byte of every token. Between two marks lies exactly one token of each side: a link.
-        last_a, last_b = np.cumsum(self.sizes[0][a]) - 1, np.cumsum(self.sizes[1][b]) - 1
         at_a, at_b = np.zeros(total, bool), np.zeros(total, bool)
-        at_a[last_a], at_b[last_b] = True, True
-        shared = at_a & at_b
+        at_a[np.cumsum(self.sizes[0][a]) - 1], at_b[np.cumsum(self.sizes[1][b]) - 1] = True, True
         links = np.flatnonzero(at_a | at_b)
-        left, right_ids = a[(np.cumsum(at_a) - at_a)[links]], b[(np.cumsum(at_b) - at_b)[links]]
-        owner = np.searchsorted(text_ends, links, "right")
-        n_groups = np.bincount(owner[shared[links]], minlength=len(texts))
+        ends_a, ends_b = at_a[links], at_b[links]
+        left, right_ids = a[np.cumsum(ends_a) - ends_a], b[np.cumsum(ends_b) - ends_b]
+        owner = np.repeat(np.arange(len(plain)), np.diff(np.searchsorted(links, text_ends), prepend=0))
+        n_groups = np.bincount(owner[ends_a & ends_b], minlength=len(plain))
         # One number per text and pair: sorting them finds each text's pairs and how often it links them.
         left_size, right_size = len(self.sizes[0]), len(self.sizes[1])
         codes, repeats = np.unique((owner * left_size + left) * right_size + right_ids, return_counts=True)
-        pairs_of = np.bincount(codes // (left_size * right_size), minlength=len(texts))
+        pairs_of = np.bincount(codes // (left_size * right_size), minlength=len(plain))
         pairs = pa.StructArray.from_arrays(
             [pa.array((codes // right_size % left_size).astype(np.int32)), pa.array((codes % right_size).astype(np.int32)), pa.array(repeats.astype(np.int32))],
             ["left", "right", "links"])
         offsets = pa.array(np.concatenate([[0], np.cumsum(pairs_of)]).astype(np.int32))
-        return {"n_a": n_a, "n_b": n_b, "n_groups": n_groups, "n_links": np.bincount(owner, minlength=len(texts)),
-                "groups_sha256": self._digests(a, b, last_a, last_b, shared, n_a + n_b), "pairs": pa.ListArray.from_arrays(offsets, pairs)}
-
-    def _digests(self, a, b, last_a, last_b, shared, tokens) -> list[str]:
-        """The SHA-256 of each text's groups, written as ``a1,a2|b1;a3|b2``."""
-        group = np.cumsum(shared) - shared
-        groups = int(shared.sum())
-        of_a, of_b = group[last_a], group[last_b]
+        return {"n_a": n_a, "n_b": n_b, "n_groups": n_groups, "n_links": np.bincount(owner, minlength=len(plain)),
+                "groups_sha256": self._digests(a, b, ends_a, ends_b, n_a + n_b), "pairs": pa.ListArray.from_arrays(offsets, pairs)}
+
+    def _digests(self, a, b, ends_a, ends_b, tokens) -> list[str]:
+        """The SHA-256 of each text's groups, written as ``a1,a2|b1;a3|b2``. ``ends_a`` and ``ends_b`` tell at which links tokens end."""
+        shared = ends_a & ends_b
+        group, groups = np.cumsum(shared) - shared, int(shared.sum())
+        of_a, of_b = group[ends_a], group[ends_b]
         in_a, in_b = np.bincount(of_a, minlength=groups), np.bincount(of_b, minlength=groups)
-        written = np.zeros((len(a) + len(b), self.digits.shape[1] + 1), np.uint8)
         # A group's A ids come first: before them stand the B ids of earlier groups, before its B ids all A ids up to it.
         place_a, place_b = np.arange(len(a)) + (np.cumsum(in_b) - in_b)[of_a], np.arange(len(b)) + np.cumsum(in_a)[of_b]
-        written[place_a, :-1], written[place_b, :-1] = self.digits[a], self.digits[b]
-        written[place_a, -1] = np.where(shared[last_a], ord("|"), ord(","))
-        written[place_b, -1] = np.where(shared[last_b], ord(";"), ord(","))
-        lengths = np.concatenate([[0], np.cumsum((written != 0).sum(1))])
+        ids, after = np.empty(len(a) + len(b), np.int64), np.empty(len(a) + len(b), np.uint8)
+        ids[place_a], ids[place_b] = a, b
+        after[place_a], after[place_b] = np.where(shared[ends_a], ord("|"), ord(",")), np.where(shared[ends_b], ord(";"), ord(","))
+        written = np.column_stack([self.digits[ids], after]).ravel()
+        lengths = np.concatenate([[0], np.cumsum(self.widths[ids])])
         text, ends = written[written != 0].tobytes(), np.cumsum(tokens)
         return [hashlib.sha256(text[lengths[e - n] : lengths[e] - 1]).hexdigest() if n else "" for e, n in zip(ends.tolist(), tokens.tolist(), strict=True)]
 
@@ -137,12 +143,10 @@ def align_texts(docs: DataFrame, definition: str, model: bytes) -> DataFrame:
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(definition, model)
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for part in in_batches(texts):
-                found = aligner(texts[part])
-                size = part.stop - part.start
-                own = batch.slice(part.start, size)
-                yield pa.RecordBatch.from_pydict({"digest": own.column("digest"), "copies": own.column("copies"), **found})
+            for part in in_batches(batch.column("text")):
+                for run, found in aligner(batch.column("text")[part]):
+                    own = batch.slice(part.start + run.start, run.stop - run.start)
+                    yield pa.RecordBatch.from_pydict({"digest": own.column("digest"), "copies": own.column("copies"), **found})
 
     distinct = docs.where("text != ''").groupBy("text").agg(F.count(F.lit(1)).alias("copies"))
     return distinct.select("text", "copies", F.sha2("text", 256).alias("digest")).mapInArrow(aligned, _ALIGNED)

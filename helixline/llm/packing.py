@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helixline.llm.storage import TEXT_ROWS, stored
-from helixline.llm.words import WordIds, in_batches
+from helixline.llm.words import WordIds, in_batches, library_encoder
 
 OPEN_WINDOWS = 1000  # windows that a task keeps open at most
 
@@ -122,7 +122,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end: int, length: int = 2048) ->
     and ``offset``. ``end`` follows each document, so null and empty texts have one id. Each task packs
     the documents it reads. Its last, unfilled window becomes sequences of 2^k ids, the only shorter ones.
 
-    The tokenizer must not join words across spaces. Repeated rows are packed as often as they occur;
+    The tokenizer must drop white space, as those with word ends do. Repeated rows are packed as often as they occur;
     a null ``doc_id`` stays null, and other columns are not used.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
@@ -131,9 +131,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end: int, length: int = 2048) ->
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tokenizers import Tokenizer
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use the cores
-        tokenizer = Tokenizer.from_str(definition)
-        encoder = WordIds(lambda text: text.split(" "), lambda words: [e.ids for e in tokenizer.encode_batch(words, add_special_tokens=False)])
+        encoder = WordIds(library_encoder(Tokenizer.from_str(definition)), white_space=True)
         packer, sequence = Packer(length), TaskContext.get().partitionId() << 33
         names = ["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset"]
 
@@ -151,7 +149,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end: int, length: int = 2048) ->
             return pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if at == 2 else pa.int64()) for at, c in enumerate(columns)], names)
 
         for batch in batches:
-            doc_ids, texts = batch.column("doc_id").to_pylist(), [text or "" for text in batch.column("text").to_pylist()]
+            doc_ids, texts = batch.column("doc_id").to_pylist(), batch.column("text").fill_null("")
             for part in in_batches(texts):
                 ((ids, counts),) = encoder(texts[part])
                 ends = np.cumsum(counts)
