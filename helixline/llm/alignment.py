@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from helixline.llm.joins import join_frequent
 from helixline.llm.storage import TEXT_ROWS, stored
-from helixline.llm.words import Encode, WordIds, in_batches, library_encoder
+from helixline.llm.words import Encode, WordIds, in_batches, kept_in_worker, library_encoder
 
 FREQUENT_PAIRS = 1_000_000  # id pairs that are sent to every task at most
 FREQUENT_TEXTS = 10_000  # texts whose results are sent to every task at most
@@ -139,9 +139,10 @@ class Aligner:
 
 def align_texts(docs: DataFrame, definition: str, model: bytes) -> DataFrame:
     """Each distinct text of ``docs(text)`` once, with its ``copies`` and its alignment; null and empty texts are left out."""
+    known = kept_in_worker(docs.sparkSession, lambda: Aligner(definition, model))
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(definition, model)
+        aligner = known()
         for batch in batches:
             for part in in_batches(batch.column("text")):
                 for run, found in aligner(batch.column("text")[part]):

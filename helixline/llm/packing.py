@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helixline.llm.storage import TEXT_ROWS, stored
-from helixline.llm.words import WordIds, in_batches, library_encoder
+from helixline.llm.words import WordIds, in_batches, kept_in_worker, library_encoder
 
 OPEN_WINDOWS = 1000  # windows that a task keeps open at most
 
@@ -128,11 +128,15 @@ def pack(docs: DataFrame, tokenizer_file: str, end: int, length: int = 2048) ->
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
 
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def load() -> WordIds:
         from tokenizers import Tokenizer
 
-        encoder = WordIds(library_encoder(Tokenizer.from_str(definition)), white_space=True)
-        packer, sequence = Packer(length), TaskContext.get().partitionId() << 33
+        return WordIds(library_encoder(Tokenizer.from_str(definition)), white_space=True)
+
+    known = kept_in_worker(docs.sparkSession, load)
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, packer, sequence = known(), Packer(length), TaskContext.get().partitionId() << 33
         names = ["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset"]
 
         def done() -> pa.RecordBatch:

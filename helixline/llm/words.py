@@ -1,15 +1,17 @@
-"""Encoding texts word by word, so that a tokenizer sees each distinct word only once per task."""
+"""Encoding texts word by word, so that a tokenizer sees each distinct word only once per Python worker."""
 
 from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
-CHARACTERS = 20_000_000  # of distinct words that a task remembers before it starts afresh
+CHARACTERS = 12_000_000  # of distinct words that a worker remembers before it starts afresh
 BATCH = 4_000_000  # bytes of text whose ids are put together at once
 
 # The ids of a list of words in one array, and how many each word has.
@@ -66,6 +68,21 @@ class WordIds:
         return out
 
 
+def kept_in_worker(spark: SparkSession, build: Callable[[], Any]) -> Callable[[], Any]:
+    """``build()`` for use in tasks, called once in each Python worker: its tasks share the result.
+
+    Tasks that share a worker hold the same copy of a broadcast value, here a dictionary that starts empty.
+    """
+    memory = spark.sparkContext.broadcast({})
+
+    def get() -> Any:
+        if not memory.value:
+            memory.value["kept"] = build()
+        return memory.value["kept"]
+
+    return get
+
+
 def library_encoder(tokenizer, before: str = "") -> Encode:
     """Encode words, each after ``before``, by a tokenizer of the ``tokenizers`` library, without added special tokens."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use the cores
