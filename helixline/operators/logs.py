@@ -74,6 +74,26 @@ def latest_documents(docs: DataFrame, order: str) -> DataFrame:
     )
 
 
+def winning_documents(lines: DataFrame, order, flags=()) -> DataFrame:
+    """One document per ``uniq_id``: that of the line with the greatest ``order`` columns, then the greatest line.
+
+    Only the id and the line are shuffled; the winner is parsed afterwards. ``flags`` are boolean
+    columns that hold for a document if they do for any of its lines.
+    """
+    keyed = documents(classify(lines)).select("uniq_id", *order, "value", *flags)
+    won = keyed.groupBy("uniq_id").agg(F.max(F.struct(*order, "value")).alias("_w"), *[F.bool_or(f).alias(f) for f in flags])
+    return documents(classify(won.select("_w.*", *flags)))
+
+
+# Own-time field of each layout.
+TIME_POSITIONS = {"item_count": 12, "remove": 0, "inherit": 0}
+
+
+def log_time() -> Column:
+    """The time field of a classified line, as written."""
+    return F.coalesce(*[F.when(F.col("type") == name, F.get("_f", at)) for name, at in TIME_POSITIONS.items()])
+
+
 def removal_pairs(lines: DataFrame, col: str = "value") -> DataFrame:
     """(barcode, item) from every line with enough fields, whatever its layout."""
     return (
