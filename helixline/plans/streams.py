@@ -52,3 +52,17 @@ def removal_stream_cumulative(spark: SparkSession, tables_dir: str) -> DataFrame
 def log_stream_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running counts of events and distinct documents per log type."""
     return J.type_counts(spark, _drain(spark, tables_dir, "log_stream_type_counts", J.stream_type_counts))
+
+
+def removals_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Removals per hour of the event and product, redeliveries counted once and late ones in their own hour."""
+    return J.hourly_removals(spark, _drain(spark, tables_dir, "removals_by_hour", J.stream_hourly_removals))
+
+
+# A removal's fields, from a body that is valid UTF-8 (the tables' removal lines that aren't keep their number of tabs).
+REMOVALS_BY_HOUR_SQL = r"""
+WITH lines AS (
+  SELECT body, host, event_time, received_at, string_split(regexp_replace(replace(CAST(body AS VARCHAR), '\x09', chr(9)), '\t+$', ''), chr(9)) AS f
+  FROM flume_events)
+SELECT date_trunc('hour', event_time) AS hour, f[4] AS product, count(DISTINCT (body, event_time, coalesce(host, '<null>'))) AS removals
+FROM lines WHERE len(f) = 8 AND received_at <= event_time + INTERVAL 3 DAY GROUP BY ALL"""

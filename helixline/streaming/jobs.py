@@ -5,6 +5,7 @@ never adds duplicates; progress and operator state live in the checkpoint folder
 from __future__ import annotations
 
 import time
+from datetime import timedelta
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -137,6 +138,45 @@ def cumulative_removals(spark: SparkSession, table: str) -> DataFrame:
     return newest(read_batches(spark, table, REMOVAL_SUMMARY_DDL), ["barcode"]).select("barcode", "count", "items")
 
 
+# ---- removals per hour and product -----------------------------------------------------------
+
+REMOVAL_KEY = ["body", "event_time", "host"]  # deliveries equal in these are one removal
+ALLOWED_DELAY = timedelta(days=3)
+
+
+def stream_hourly_removals(events: DataFrame, table: str, checkpoint: str, trigger: dict = REMOVAL_TRIGGER,
+                           allowed_delay: timedelta = ALLOWED_DELAY) -> StreamingQuery:
+    """Count removals per hour of the event and product; late ones correct the hour they belong to.
+
+    Deliveries without event time, or that came more than ``allowed_delay`` after it, are set aside with
+    a reason. The others are kept by their day, and each batch counts again the days that it touches, in
+    which redeliveries fall together. A watermark on stream state would forget hours once later events
+    were seen, and a backlog read in another order would then lose removals.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        delay = F.unix_micros("received_at") - F.unix_micros("event_time")
+        reason = F.when(F.col("event_time").isNull(), "no_event_time").when(delay > allowed_delay // timedelta(microseconds=1), "overdue")
+        removals = L.classify(batch).where("type = 'remove'").withColumn("reason", reason)
+        removals.where(F.col("reason").isNotNull()).select("seq", "received_at", "event_time", "host", "value", "reason").write.mode("overwrite").parquet(f"{table}/set_aside/batch_id={batch_id}")
+        hour = F.floor(F.unix_seconds("event_time") / 3600)
+        timely = removals.where(F.col("reason").isNull()).select(*REMOVAL_KEY, F.get("_f", 3).alias("product"), hour.alias("hour"), F.floor(hour / 24).alias("day"))
+        timely.dropDuplicates(REMOVAL_KEY).write.mode("overwrite").partitionBy("day").parquet(f"{table}/removals/batch_id={batch_id}")
+        kept = read_batches(spark, f"{table}/removals", "body binary, event_time timestamp, host string, product string, hour bigint, day bigint")
+        days = [row.day for row in kept.where(F.col("batch_id") == batch_id).select("day").distinct().collect()]  # at most one a day of the log
+        touched = kept.where(F.col("day").isin(days) & (F.col("batch_id") <= batch_id)).dropDuplicates(REMOVAL_KEY)
+        counts = touched.groupBy(F.timestamp_seconds(F.col("hour") * 3600).alias("hour"), "product").agg(F.count(F.lit(1)).alias("removals"))
+        upsert(counts, f"{table}/counts", batch_id=batch_id)
+
+    return _start(events, write, checkpoint, trigger)
+
+
+def hourly_removals(spark: SparkSession, table: str) -> DataFrame:
+    """Removals per hour and product as the latest batches corrected them."""
+    return newest(read_batches(spark, f"{table}/counts", "hour timestamp, product string, removals bigint"), ["hour", "product"])
+
+
 # ---- running counts per log type ---------------------------------------------------------
 
 def stream_type_counts(lines: DataFrame, table: str, checkpoint: str, trigger: dict = LOG_TRIGGER) -> StreamingQuery:

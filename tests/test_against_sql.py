@@ -3,7 +3,7 @@ small tables full of nulls, repeats and odd keys."""
 
 import pytest
 
-from helixline.plans import cells, keyed, logs, relational, reports
+from helixline.plans import cells, checks, keyed, logs, relational, reports, streams
 from tests.compare import assert_same
 
 # (job, reference SQL, options): "maps" compares map columns by entries; other options name
@@ -50,6 +50,13 @@ CASES = [
     (logs.event_delivery_quality, logs.EVENT_DELIVERY_QUALITY_SQL, ()),
     (logs.removal_reasons, logs.REMOVAL_REASONS_SQL, ()),
     (logs.inherited_variant_changes, logs.INHERITED_VARIANT_CHANGES_SQL, ()),
+    (checks.item_count_trends, checks.ITEM_COUNT_TRENDS_SQL, ()),
+    (checks.kit_result_sheet, checks.KIT_RESULT_SHEET_SQL, ()),
+    (checks.genotype_result_conflicts, checks.GENOTYPE_RESULT_CONFLICTS_SQL, ()),
+    (checks.locus_quality, checks.LOCUS_QUALITY_SQL, ()),
+    (checks.result_shift, checks.RESULT_SHIFT_SQL, ()),
+    (checks.removal_associations, checks.REMOVAL_ASSOCIATIONS_SQL, ()),
+    (streams.removals_by_hour, streams.REMOVALS_BY_HOUR_SQL, ()),
     (relational.jdbc_table_load, relational.JDBC_TABLE_LOAD_SQL, ()),
     (relational.person_file_query, relational.PERSON_FILE_QUERY_SQL, ()),
     (relational.person_line_rejects, relational.PERSON_LINE_REJECTS_SQL, ()),
