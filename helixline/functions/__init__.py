@@ -2,9 +2,7 @@
 
 from helixline.functions.columns import (
     count_fields,
-    decode_utf8,
     field_count,
-    is_malformed_utf8,
     json_array,
     non_blank,
     split_fields,
@@ -17,10 +15,8 @@ from helixline.functions.glob import glob_to_regex
 
 __all__ = [
     "count_fields",
-    "decode_utf8",
     "field_count",
     "glob_to_regex",
-    "is_malformed_utf8",
     "json_array",
     "non_blank",
     "split_fields",

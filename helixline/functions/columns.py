@@ -69,15 +69,6 @@ def json_array(fields: Column | str) -> Column:
     return F.to_json(c)
 
 
-def decode_utf8(body: Column | str) -> Column:
-    """Decode bytes as UTF-8, replacing each malformed sequence with U+FFFD instead of failing."""
-    c = F.col(body) if isinstance(body, str) else body
-    return F.make_valid_utf8(c.cast("string"))
-
-
-def is_malformed_utf8(body: Column | str) -> Column:
-    c = F.col(body) if isinstance(body, str) else body
-    return ~F.is_valid_utf8(c.cast("string"))
 
 
 def strict_int(col: Column | str) -> Column:
@@ -93,9 +84,3 @@ utf16_length_sql = "CAST(octet_length(encode({arg}, 'UTF-16BE')) DIV 2 AS INT)"
 def utf16_length(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     return (F.octet_length(F.encode(c, "UTF-16BE")) / 2).cast("int")
-
-
-def stamp(df, column: str = "date", at=None):
-    """Add the processing time (or the supplied time ``at``); no time is parsed from the data."""
-    value = F.current_timestamp() if at is None else F.lit(at).cast("timestamp")
-    return df.withColumn(column, value)

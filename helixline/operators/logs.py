@@ -66,11 +66,14 @@ def documents(typed: DataFrame, layouts=LAYOUTS) -> DataFrame:
 DOCUMENT_FIELDS = ("type", "barcode", "item_id", "content")
 
 
-def latest_documents(docs: DataFrame, order: str) -> DataFrame:
-    """One document per ``uniq_id``: the one with the greatest ``order`` (line id or sequence)."""
-    w = F.max(F.struct(F.col(order), *DOCUMENT_FIELDS)).alias("w")
+def latest_documents(docs: DataFrame, order: str, fields=DOCUMENT_FIELDS) -> DataFrame:
+    """One document per ``uniq_id``: the one with the greatest ``order`` (line id or sequence).
+
+    Only ``fields`` are shuffled and kept.
+    """
+    w = F.max(F.struct(F.col(order), *fields)).alias("w")
     return docs.groupBy("uniq_id").agg(w).select(
-        "uniq_id", *[F.col(f"w.{c}").alias(c) for c in DOCUMENT_FIELDS], F.col(f"w.{order}").alias(order)
+        "uniq_id", *[F.col(f"w.{c}").alias(c) for c in fields], F.col(f"w.{order}").alias(order)
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from helixline.operators import cells as C
 from helixline.operators.items import DISEASE_NAMES, STANDARD_NAMES
 from helixline.operators.rejects import report_rejects as reject_rows
-from helixline.session import input_tag, work_path
+from helixline.session import checkpoint_root, input_tag, work_path
 from helixline.sinks import write_concurrently
 from helixline.sinks.files import bulk_load, export_text
 from helixline.sinks.versioned import balance_for_write
@@ -96,7 +96,8 @@ def row_cell_maps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cell_table_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the table's current values as ``key<TAB>values`` lines into eight sorted files."""
     path = table_path(tables_dir, "result_cells")
-    lines = C.export_lines(scan_cells(spark, path))
+    checkpoint_root(spark)
+    lines = C.export_lines(scan_cells(spark, path)).checkpoint()  # written and returned, built once
     export_text(lines, work_path(spark, "cell_export", input_tag(path)), EXPORT_FILES)
     return lines
 

@@ -11,11 +11,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from helixline.functions.columns import json_array, split_fields
 from helixline.operators import distribution as dist
 from helixline.operators import keyed as K
 from helixline.operators import logs as L
 from helixline.operators.items import distribution_items
-from helixline.plans.reports import NESTED_DISTRIBUTION_SQL
+from helixline.plans.logs import LOG_FIELDS_SQL
 from helixline.session import input_tag, work_path
 from helixline.sinks.keyed_store import read_entries, replace_keys
 from helixline.sinks.versioned import read_batches, read_current, take_snapshot, upsert
@@ -66,6 +67,29 @@ def nightly_documents(spark: SparkSession, table: str) -> DataFrame:
     return read_current(spark, table, ["uniq_id"], schema="uniq_id string, type string, barcode string, item_id string, content string, day string")
 
 
+MONTHS_PER_SNAPSHOT = 6
+
+
+def log_table_snapshots(spark: SparkSession, tables_dir: str, months_per_snapshot: int = MONTHS_PER_SNAPSHOT) -> DataFrame:
+    """Load the log month by month, with a snapshot every few months, and tell how long each document was seen.
+
+    The lasting table keeps each document's greatest line of every month, so a month that is loaded again changes
+    nothing. Reads open the newest snapshot and the months after it.
+    """
+    lines = read_table(spark, tables_dir, "log_lines").withColumn("month", F.substring(F.regexp_extract("file_path", r"([^/]+)/[^/]+$", 1), 1, 7))
+    table = work_path(spark, "log_months", input_tag(table_path(tables_dir, "log_lines")), f"run-{time.time_ns()}")
+    months = sorted(row.month for row in lines.select("month").distinct().collect())  # one row a month
+    for number, month in enumerate(months, 1):
+        documents = L.winning_documents(lines.where(F.col("month") == month).select("value"), [])
+        upsert(documents.select("uniq_id", F.lit(month).alias("month"), "value"), table, number)
+        if number % months_per_snapshot == 0:
+            take_snapshot(spark, table, ["uniq_id", "month"])
+    kept = read_current(spark, table, ["uniq_id", "month"], schema="uniq_id string, month string, value string")
+    seen = kept.groupBy("uniq_id").agg(
+        F.min("month").alias("first_month"), F.count(F.lit(1)).alias("months"), F.max(F.struct("month", "value")).alias("_last"))
+    return seen.select("uniq_id", "first_month", F.col("_last.month").alias("last_month"), "months", json_array(split_fields(F.col("_last.value"))).alias("content"))
+
+
 def log_store_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log documents of files and of events in one table, with the sources (``found_in``) of each.
 
@@ -109,3 +133,13 @@ def distribution_cache_refresh(spark: SparkSession, tables_dir: str, as_of: date
     replace_keys(entries, None, cache, 0)
     refresh_distribution_cache(spark, read_table(spark, tables_dir, "reports"), cache, as_of, lifetime)
     return read_entries(spark, cache)
+
+
+# The documents of each month's lines, and the months in which each document was seen.
+LOG_TABLE_SNAPSHOTS_SQL = f"""
+WITH parsed AS (SELECT value, left(regexp_extract(file_path, '([^/]+)/[^/]+$', 1), 7) AS month, {LOG_FIELDS_SQL} AS f FROM log_lines),
+keyed AS (
+  SELECT month, value, f, CASE len(f) WHEN 13 THEN f[1] || 'item_count' WHEN 8 THEN f[2] || 'remove' || f[5] ELSE f[2] || 'inherit' || f[4] END AS uniq_id
+  FROM parsed WHERE len(f) IN (8, 9, 13))
+SELECT uniq_id, min(month) AS first_month, max(month) AS last_month, count(DISTINCT month) AS months, to_json(arg_max(f, (month, value))) AS content
+FROM keyed GROUP BY uniq_id"""

@@ -22,7 +22,8 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.latest_documents(L.documents(L.classify(_lines(spark, tables_dir))), "line_id")
+    """Type and barcode of every log document; their lines stay where they are."""
+    return L.latest_documents(L.documents(L.classify(_lines(spark, tables_dir))), "line_id", ("type", "barcode"))
 
 
 def classify_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

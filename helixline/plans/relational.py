@@ -65,12 +65,11 @@ def jdbc_table_load(spark: SparkSession, tables_dir: str, readers: int = JDBC_RE
     """Load the relational member table in parallel ranges of ``id`` and register it as a view.
 
     ``jdbc_rows`` is the source as its JDBC driver delivers it (charset decoded, zero dates
-    null), mirrored as Parquet; against a live database ``sources.jdbc.read_jdbc`` issues
-    the same range predicates.
+    null), mirrored as Parquet; against a live database ``sources.jdbc.read_jdbc`` reads
+    such ranges in parallel.
     """
     source = read_table(spark, tables_dir, "jdbc_rows")
-    lo, hi = source.agg(F.min("id"), F.max("id")).first()
-    loaded = read_ranges(source, "id", readers, (int(lo or 0), int(hi or 0))).selectExpr(
+    loaded = read_ranges(source, "id", readers).selectExpr(
         "CAST(id AS BIGINT) AS id", "CAST(name AS STRING) AS name", "CAST(age AS INT) AS age",
         "CAST(created_at AS TIMESTAMP) AS created_at", "CAST(dt AS STRING) AS dt",
     )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def range_predicates(column: str, lower: int, upper: int, partitions: int) -> list[str]:
@@ -40,11 +39,6 @@ def read_jdbc(spark: SparkSession, url: str, table: str, column: str, partitions
     return spark.read.jdbc(url, table, predicates=range_predicates(column, *bounds, partitions), properties=props)
 
 
-def read_ranges(table: DataFrame, column: str, partitions: int, bounds: tuple[int, int]) -> DataFrame:
-    """The same range split over a table Spark already reads (such as a Parquet mirror of
-    the relational table): each range becomes its own pushed-down filtered scan."""
-    parts = [table.where(F.expr(p)) for p in range_predicates(column, *bounds, partitions)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def read_ranges(table: DataFrame, column: str, partitions: int) -> DataFrame:
+    """The same split of a table that Spark already reads, such as a Parquet mirror of the relational table: one scan, dealt by ranges of ``column``."""
+    return table.repartitionByRange(partitions, column)

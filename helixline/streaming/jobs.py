@@ -7,7 +7,6 @@ from __future__ import annotations
 import time
 from datetime import timedelta
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -182,44 +181,14 @@ def hourly_removals(spark: SparkSession, table: str) -> DataFrame:
 def stream_type_counts(lines: DataFrame, table: str, checkpoint: str, trigger: dict = LOG_TRIGGER) -> StreamingQuery:
     """Running counts of log events and distinct documents per type.
 
-    State is kept per document id (spread over the state store's partitions), never as one
-    set per type; each micro-batch writes its per-type increments and the updated totals.
+    Each document's number of events is checkpointed operator state, spread over its partitions, never one
+    set per type. A micro-batch upserts the documents it touched, so its cost doesn't grow with the table.
     """
-    docs = L.documents(L.classify(lines)).select("type", "uniq_id")
-
-    # Defined here so it ships to the Python workers by value: they need pandas, not this package.
-    def count_document(key, frames, state):
-        """Per document id: events seen in this batch, and whether the id is new."""
-        seen = state.get[0] if state.exists else 0
-        events = sum(len(frame) for frame in frames)
-        state.update((seen + events,))
-        yield pd.DataFrame({"type": [key[0]], "events": [events], "new_documents": [0 if seen else 1]})
-
-    per_doc = docs.groupBy("type", "uniq_id").applyInPandasWithState(
-        count_document,
-        outputStructType="type string, events long, new_documents long",
-        stateStructType="events long",
-        outputMode="update",
-        timeoutConf="NoTimeout",
-    )
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        increments = batch.groupBy("type").agg(
-            F.sum("events").alias("events"), F.sum("new_documents").alias("documents")
-        )
-        increments.write.mode("overwrite").parquet(f"{table}/increments/batch_id={batch_id}")
-        earlier = read_batches(spark, f"{table}/increments", "type string, events bigint, documents bigint")
-        totals = earlier.where(F.col("batch_id") <= batch_id).groupBy("type").agg(
-            F.sum("events").alias("events"), F.sum("documents").alias("documents")
-        )
-        totals.write.mode("overwrite").parquet(f"{table}/totals/batch_id={batch_id}")
-
-    return _start(per_doc, write, checkpoint, trigger, mode="update")
+    docs = L.documents(L.classify(lines)).groupBy("type", "uniq_id").agg(F.count(F.lit(1)).alias("events"))
+    return _start(docs, lambda batch, batch_id: upsert(batch, table, batch_id=batch_id), checkpoint, trigger, mode="update")
 
 
 def type_counts(spark: SparkSession, table: str) -> DataFrame:
-    """Totals after the latest completed batch."""
-    totals = read_batches(spark, f"{table}/totals", "type string, events bigint, documents bigint")
-    last = totals.agg(F.max("batch_id")).first()[0]
-    return totals.where(F.col("batch_id") == last).select("type", "events", "documents")
+    """Events and documents per type so far."""
+    documents = newest(read_batches(spark, table, "type string, uniq_id string, events bigint"), ["type", "uniq_id"])
+    return documents.groupBy("type").agg(F.sum("events").alias("events"), F.count(F.lit(1)).alias("documents"))

@@ -3,7 +3,7 @@ small tables full of nulls, repeats and odd keys."""
 
 import pytest
 
-from helixline.plans import cells, checks, keyed, logs, relational, reports, streams
+from helixline.plans import cells, checks, keyed, lasting, logs, relational, reports, streams
 from tests.compare import assert_same
 
 # (job, reference SQL, options): "maps" compares map columns by entries; other options name
@@ -50,6 +50,7 @@ CASES = [
     (logs.event_delivery_quality, logs.EVENT_DELIVERY_QUALITY_SQL, ()),
     (logs.removal_reasons, logs.REMOVAL_REASONS_SQL, ()),
     (logs.inherited_variant_changes, logs.INHERITED_VARIANT_CHANGES_SQL, ()),
+    (lasting.log_table_snapshots, lasting.LOG_TABLE_SNAPSHOTS_SQL, ()),
     (checks.item_count_trends, checks.ITEM_COUNT_TRENDS_SQL, ()),
     (checks.kit_result_sheet, checks.KIT_RESULT_SHEET_SQL, ()),
     (checks.genotype_result_conflicts, checks.GENOTYPE_RESULT_CONFLICTS_SQL, ()),

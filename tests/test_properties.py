@@ -132,13 +132,14 @@ def test_upserts_are_idempotent_and_newest_wins(spark, tmp_path_factory, batches
     lower=st.integers(-60, 60), width=st.integers(0, 80), parts=st.integers(1, 9),
 )
 def test_range_reads_return_every_row_once(spark, ids, lower, width, parts):
-    from helixline.sources.jdbc import read_ranges
+    from helixline.sources.jdbc import range_predicates, read_ranges
 
     # Made-up ids: nulls, values outside the bounds and one heavily repeated value.
     rows = [(i, v) for i, v in enumerate(ids)]
     table = spark.createDataFrame(rows, "row bigint, id bigint")
-    got = sorted(r["row"] for r in read_ranges(table, "id", parts, (lower, lower + width)).collect())
-    assert got == list(range(len(ids)))
+    chosen = " + ".join(f"int(coalesce({p}, false))" for p in range_predicates("id", lower, lower + width, parts))
+    assert [r["n"] for r in table.selectExpr(f"{chosen} AS n").collect()] == [1] * len(ids)
+    assert sorted(r["row"] for r in read_ranges(table, "id", parts).collect()) == list(range(len(ids)))
 
 
 # Made-up status lines: short keys, empty fields, trailing tabs and extra fields.
