@@ -1,7 +1,8 @@
 """Document fingerprints: the word-shingle hashes that fall below a fixed fraction of all hashes.
 
-Whether a hash is kept depends on nothing but the hash, so the fingerprint of a collection is
-the union of its documents' fingerprints, and a short text can be found inside a long one.
+Whether a hash below the fraction is kept depends on nothing but the hash, so fingerprints can be
+merged, and a short text can be found inside a long one. Every text also keeps its smallest hashes,
+or a short one might keep none.
 """
 
 from __future__ import annotations
@@ -15,29 +16,41 @@ from helixline.llm.storage import stored
 
 # One hash in so many is kept; more for closer estimates, fewer for smaller fingerprints.
 ONE_IN = 8
+# The smallest hashes that a text keeps in any case.
+LEAST = 32
 _KEPT_BELOW = -(2**63) + 2**64 // ONE_IN
 
 
 def with_sketch(df: DataFrame, text: str, out: str, width: int = 5) -> DataFrame:
     """Add the array ``out``: the sorted distinct kept hashes of the text's ``width``-word shingles.
 
-    Words are split at white space and lower-cased; a shorter text is one shingle. A text none of
-    whose hashes are kept is represented by its smallest one. Null and wordless texts get an empty array.
+    Words are split at white space and lower-cased; a shorter text is one shingle. The ``LEAST`` smallest
+    hashes are kept even above the fraction. Null and wordless texts get an empty array.
     """
     words = F.filter(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[ \t-\r]+"), lambda w: w != "")
     df = df.withColumn("_words", words)
     starts = F.sequence(F.lit(1), F.greatest(F.size("_words") - (width - 1), F.lit(1)))
     hashes = F.transform(starts, lambda at: F.xxhash64(F.slice("_words", at, width)))
     df = df.withColumn("_hashes", F.when(F.size("_words") > 0, hashes).otherwise(F.array().cast("array<bigint>")))
-    df = df.withColumn("_kept", F.filter("_hashes", lambda h: h < _KEPT_BELOW))
-    few = F.array_compact(F.array(F.array_min("_hashes")))
-    return df.withColumn(out, F.when(F.size("_kept") > 0, F.array_sort(F.array_distinct("_kept"))).otherwise(few)).drop("_words", "_hashes", "_kept")
+    df = df.withColumn("_kept", F.array_distinct(F.filter("_hashes", lambda h: h < _KEPT_BELOW)))
+    smallest = F.slice(F.sort_array(F.array_distinct("_hashes")), 1, LEAST)
+    return df.withColumn(out, F.when(F.size("_kept") >= LEAST, F.sort_array("_kept")).otherwise(smallest)).drop("_words", "_hashes", "_kept")
+
+
+def _known_to(sketch: str) -> Column:
+    """The hash up to which a sketch holds all of its text's hashes; the greatest of all for a text with few."""
+    return F.when(F.size(sketch) < LEAST, F.lit(2**63 - 1)).otherwise(F.greatest(F.try_element_at(sketch, F.lit(-1)), F.lit(_KEPT_BELOW - 1)))
 
 
 def containment(a: str, b: str) -> Column:
-    """The share of the smaller sketch's hashes that the other holds; 1 for two empty sketches, 0 for one."""
-    smaller = F.least(F.size(a), F.size(b))
-    shared = F.size(F.array_intersect(a, b))
+    """The share of the smaller text's hashes that the other holds, by the hashes up to which both sketches are complete.
+
+    1 for two empty sketches, 0 for one, and 0 if a text has no hash in that range.
+    """
+    end = F.least(_known_to(a), _known_to(b))
+    sizes = [F.size(F.filter(sketch, lambda h: h <= end)) for sketch in (a, b)]
+    smaller = F.least(*sizes)
+    shared = F.size(F.filter(F.array_intersect(a, b), lambda h: h <= end))
     return F.when(smaller > 0, shared / smaller).otherwise((F.size(a) == F.size(b)).cast("double"))
 
 
