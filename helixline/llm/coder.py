@@ -99,7 +99,9 @@ class _Range:
 
 
 def compress(blocks: list[np.ndarray]) -> list[bytes]:
-    """Each block of ids, coded."""
+    """Each block of ids, coded; an id above ``MOST_ID`` is an error."""
+    if any(len(block) and block.max() > MOST_ID for block in blocks):
+        raise ValueError(f"token ids above {MOST_ID} cannot be coded")
     out: list[bytes] = [b""] * len(blocks)
     order = sorted(range(len(blocks)), key=lambda i: -len(blocks[i]))
     for start in range(0, len(order), LANES):
