@@ -13,18 +13,19 @@ from __future__ import annotations
 import argparse
 import sys
 
-from helixline.plans import cells, keyed, logs, relational, reports
+from helixline.plans import cells, checks, keyed, lasting, logs, relational, reports
 from helixline.session import build_session
 from helixline.streaming import jobs as streaming_jobs
 from helixline.streaming.sources import decoded_events, event_stream
 
-BATCH_MODULES = (reports, cells, logs, keyed, relational)
+BATCH_MODULES = (reports, cells, logs, lasting, checks, keyed, relational)
 
 # Streaming jobs: how each is started, and the trigger it runs with in service.
 STREAMS = {
     "report_log_stream": (streaming_jobs.stream_logs, streaming_jobs.LOG_TRIGGER),
     "removal_summary_stream": (streaming_jobs.stream_removals, streaming_jobs.REMOVAL_TRIGGER),
     "removal_stream_cumulative": (streaming_jobs.stream_cumulative_removals, streaming_jobs.REMOVAL_TRIGGER),
+    "removals_by_hour": (streaming_jobs.stream_hourly_removals, streaming_jobs.REMOVAL_TRIGGER),
     "log_stream_type_counts": (streaming_jobs.stream_type_counts, streaming_jobs.LOG_TRIGGER),
 }
 
