@@ -169,6 +169,13 @@ def flatten_items(reports: DataFrame, sections=ALL_SECTIONS, fields=ITEM_FIELDS,
     return reports.select(*carried, F.inline(item_array(sections, fields, prune)))
 
 
+def current_reports(reports: DataFrame) -> DataFrame:
+    """Each kit's current report: the latest created, then that with the greatest id."""
+    known = reports.where(F.col("barCode").isNotNull())
+    latest = known.groupBy("barCode").agg(F.max(F.struct("creationTime", "_id")).alias("_c")).select("barCode", "_c._id")
+    return known.join(latest, ["barCode", "_id"], "left_semi")
+
+
 def disease_label(mutation_advice: Column, result_advice: Column) -> Column:
     """The result a disease item is counted under: mutation advice (null as empty), then a
     comma and the result advice when that is present. Advice alone keeps its leading comma."""

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from helixline.functions.columns import non_blank
 from helixline.operators import distribution as dist
 from helixline.operators import logs as L
-from helixline.operators.items import ALL_SECTIONS, DISEASE_NAMES, accepted_for_distribution, disease_label, distribution_items, flatten_items
+from helixline.operators.genotypes import kit_genotypes
+from helixline.operators.items import (
+    ALL_SECTIONS, DISEASE_NAMES, accepted_for_distribution, current_reports, disease_label, distribution_items, flatten_items,
+)
 from helixline.plans.logs import LOG_DOCUMENTS_SQL
 from helixline.plans.reports import LABELLED_ITEMS_SQL, REPORT_ITEMS_SQL, non_blank_sql, utc_month
 from helixline.session import checkpoint_root
@@ -16,7 +19,7 @@ from helixline.sources.tables import read_table
 
 COUNTERS = range(2, 12)  # fields of an item-count line that hold counters
 ITEMS_PER_SHARE = 100  # items of a kit that are paired with the kit's other items in one task
-# Genotypes that can be compared: two letters, in either order.
+# The letters of readable genotypes.
 LETTERS = ("A", "C", "G", "T")
 
 
@@ -40,9 +43,7 @@ def kit_result_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The current report is the latest created, then that with the greatest id.
     """
-    reports = read_table(spark, tables_dir, "reports").where(F.col("barCode").isNotNull())
-    current = reports.groupBy("barCode").agg(F.max(F.struct("creationTime", "_id")).alias("_c")).select("barCode", "_c._id")
-    items = distribution_items(reports.join(current, ["barCode", "_id"], "left_semi"))
+    items = distribution_items(current_reports(read_table(spark, tables_dir, "reports")))
     sheet = items.groupBy("barcode", "item_id", "report_id", "product_id").agg(F.max("name").alias("name"), F.max("result").alias("result"))
     removals = L.classify(read_table(spark, tables_dir, "log_lines")).where("type = 'remove'")
     removed = removals.select(F.get("_f", 1).alias("barcode"), F.get("_f", 4).alias("item_id")).distinct()
@@ -75,13 +76,7 @@ def locus_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     per locus first, so re-run kits count once. Far more or fewer mixed genotypes than the letters'
     frequencies let expect are a sign of bad typing.
     """
-    reports = read_table(spark, tables_dir, "reports").where(F.col("barCode").isNotNull())
-    items = flatten_items(reports, ALL_SECTIONS, ("genes",), {"barcode": "barCode"})
-    entries = items.select("barcode", F.inline("genes")).where(non_blank("point"))
-    first, second = F.substring("genotype", 1, 1), F.substring("genotype", 2, 1)
-    readable = F.when(F.col("genotype").rlike(r"^[ACGT]{2}\z"), F.concat(F.least(first, second), F.greatest(first, second)))
-    # The least and the greatest genotype tell whether a kit has none, one or several.
-    kits = entries.groupBy("point", "barcode").agg(F.min(readable).alias("low"), F.max(readable).alias("high"))
+    kits = kit_genotypes(read_table(spark, tables_dir, "reports"))
     typed = F.col("low") == F.col("high")
     counts = kits.groupBy("point").agg(
         F.count(F.lit(1)).alias("kits"), F.count_if(typed).alias("typed"), F.count_if(F.col("low") != F.col("high")).alias("conflicting"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helixline.functions.columns import utf16_length_sql
+from helixline.operators.history import value_periods
 from helixline.session import input_tag, work_path
 from helixline.sources.catalog import list_tables
 from helixline.sources.delimited import read_delimited
@@ -77,6 +78,16 @@ def jdbc_table_load(spark: SparkSession, tables_dir: str, readers: int = JDBC_RE
     return spark.table("jdbc_rows")
 
 
+def member_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which values every member had from when to when, over the warehouse's days and the relational source.
+
+    As in a partition overwrite, days that the source holds come from there alone.
+    """
+    source, warehouse = [read_table(spark, tables_dir, t).select("id", "name", "age", "created_at", "dt") for t in ("jdbc_rows", "warehouse_rows")]
+    kept = warehouse.join(source.select("dt").distinct(), "dt", "left_anti")
+    return value_periods(source.unionByName(kept).where("id is not null and dt is not null"), ["id"], "dt", ["name", "age", "created_at"])
+
+
 # Registers the UTF-16 length function for SQL use.
 WORD_LENGTH_FUNCTION = (
     "CREATE OR REPLACE TEMPORARY FUNCTION utf16_length(s STRING) RETURNS INT RETURN "
@@ -134,3 +145,13 @@ WITH words AS (
   WHERE w <> '')
 SELECT word, CAST(length(word) + length(regexp_replace(word, '[^\x{10000}-\x{10FFFF}]', '', 'g')) AS INTEGER) AS length
 FROM words"""
+
+MEMBER_HISTORY_SQL = """
+WITH members AS (
+  SELECT id, name, age, created_at, dt FROM jdbc_rows
+  UNION ALL SELECT id, name, age, created_at, dt FROM warehouse_rows WHERE dt NOT IN (SELECT dt FROM jdbc_rows WHERE dt IS NOT NULL)),
+days AS (SELECT * FROM members WHERE id IS NOT NULL AND dt IS NOT NULL
+         QUALIFY row_number() OVER (PARTITION BY id, dt ORDER BY name DESC NULLS LAST, age DESC NULLS LAST, created_at DESC NULLS LAST) = 1),
+opening AS (SELECT * FROM days WINDOW w AS (PARTITION BY id ORDER BY dt) QUALIFY lag(dt) OVER w IS NULL OR lag(name) OVER w IS DISTINCT FROM name
+              OR lag(age) OVER w IS DISTINCT FROM age OR lag(created_at) OVER w IS DISTINCT FROM created_at)
+SELECT id, name, age, created_at, dt AS valid_from, lead(dt) OVER (PARTITION BY id ORDER BY dt) AS valid_to FROM opening"""

@@ -59,6 +59,11 @@ def removals_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return J.hourly_removals(spark, _drain(spark, tables_dir, "removals_by_hour", J.stream_hourly_removals))
 
 
+def event_day_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The event stream's lines as landed in day folders of text files, without redeliveries."""
+    return J.day_file_lines(spark, _drain(spark, tables_dir, "event_day_files", J.stream_day_files))
+
+
 # A removal's fields, from a body that is valid UTF-8 (the tables' removal lines that aren't keep their number of tabs).
 REMOVALS_BY_HOUR_SQL = r"""
 WITH lines AS (

@@ -176,6 +176,34 @@ def hourly_removals(spark: SparkSession, table: str) -> DataFrame:
     return newest(read_batches(spark, f"{table}/counts", "hour timestamp, product string, removals bigint"), ["hour", "product"])
 
 
+# ---- day folders of text files ------------------------------------------------------------------
+
+DAY_FILES_TRIGGER = {"processingTime": "10 minutes"}  # each batch adds files to every day it touches
+
+
+def stream_day_files(events: DataFrame, folder: str, checkpoint: str, trigger: dict = DAY_FILES_TRIGGER, files_per_day: int = 1) -> StreamingQuery:
+    """Write every event's line once to the text files of its day's folder, however late it arrives.
+
+    The day is that of the event time, or of the arrival where there is none, in UTC. Deliveries equal in body, event
+    time, host and day are one event. They are recognised by a digest kept as operator state without a
+    watermark, since a redelivery may come at any time. The file sink's own log makes each batch's files appear once,
+    also after a restart. ``files_per_day`` spreads a busy day's lines of one batch over several tasks.
+    """
+    moment = F.unix_seconds(F.coalesce("event_time", "received_at"))
+    day = F.date_from_unix_date(F.floor(moment / 86400).cast("int")).cast("string")
+    once = events.withColumns({"day": day, "_digest": F.sha2("body", 256)}).dropDuplicates(["_digest", "event_time", "host", "day"])
+    spread = once.repartition("day", F.pmod(F.xxhash64("_digest"), F.lit(files_per_day)))
+    lines = spread.select("day", F.regexp_replace("value", r"\n\z", "").alias("value"))
+    writer = lines.writeStream.format("text").partitionBy("day").option("lineSep", "\n").option("path", folder)
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+def day_file_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each different line of the day folders, and how many ``copies`` of it the day has."""
+    lines = spark.read.schema("value string, day string").option("lineSep", "\n").text(folder)
+    return lines.groupBy("day", F.col("value").alias("line")).agg(F.count(F.lit(1)).alias("copies"))
+
+
 # ---- running counts per log type ---------------------------------------------------------
 
 def stream_type_counts(lines: DataFrame, table: str, checkpoint: str, trigger: dict = LOG_TRIGGER) -> StreamingQuery:

@@ -45,7 +45,7 @@ def _sort_key(v):
     if isinstance(v, bool):
         return (2, str(v))
     if isinstance(v, (int,)):
-        return (1, f"{float(v):.6e}")
+        return (1, f"{float(v):.6e}", v)
     return (3, str(v))
 
 

@@ -3,7 +3,7 @@ small tables full of nulls, repeats and odd keys."""
 
 import pytest
 
-from helixline.plans import cells, checks, keyed, lasting, logs, relational, reports, streams
+from helixline.plans import audits, cells, checks, erasure, keyed, kits, lasting, logs, relational, reports, streams
 from tests.compare import assert_same
 
 # (job, reference SQL, options): "maps" compares map columns by entries; other options name
@@ -57,6 +57,12 @@ CASES = [
     (checks.locus_quality, checks.LOCUS_QUALITY_SQL, ()),
     (checks.result_shift, checks.RESULT_SHIFT_SQL, ()),
     (checks.removal_associations, checks.REMOVAL_ASSOCIATIONS_SQL, ()),
+    (kits.genotype_matrix, kits.GENOTYPE_MATRIX_SQL, ()),
+    (kits.risk_percentiles, kits.RISK_PERCENTILES_SQL, ()),
+    (audits.variant_recontact, audits.VARIANT_RECONTACT_SQL, ()),
+    (audits.removal_sessions, audits.REMOVAL_SESSIONS_SQL, ()),
+    (erasure.consent_erasure, erasure.CONSENT_ERASURE_SQL, ()),
+    (relational.member_history, relational.MEMBER_HISTORY_SQL, ()),
     (streams.removals_by_hour, streams.REMOVALS_BY_HOUR_SQL, ()),
     (relational.jdbc_table_load, relational.JDBC_TABLE_LOAD_SQL, ()),
     (relational.person_file_query, relational.PERSON_FILE_QUERY_SQL, ()),

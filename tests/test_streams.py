@@ -2,12 +2,14 @@
 
 import json
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 
 from helixline.plans import streams
 from helixline.streaming import jobs as J
+from helixline.streaming.sources import decoded_events, event_stream
 
 LAYOUTS = {13: ("item_count", 0, None), 8: ("remove", 1, 4), 9: ("inherit", 1, 3)}
 
@@ -98,3 +100,33 @@ def test_type_counts(spark, data_root, folder):
         ids.setdefault(kind, set()).add(f[b] + kind + (f[i] if i is not None else ""))
     got = {r["type"]: (r["events"], r["documents"]) for r in streams.log_stream_type_counts(spark, tables).collect()}
     assert got == {k: (events[k], len(ids[k])) for k in events}
+
+
+def _day_lines(events):
+    """(day, line) -> copies, from the distinct events."""
+    seen = {(bytes(e["body"]), e["event_time"], e["host"], (e["event_time"] or e["received_at"]).strftime("%Y-%m-%d")) for e in events}
+    lines = Counter()
+    for body, _, _, day in seen:
+        lines.update((day, line) for line in body.decode("utf-8", errors="replace").removesuffix("\n").split("\n"))
+    return lines
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_day_files_hold_every_event_once(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    got = {(r["day"], r["line"]): r["copies"] for r in streams.event_day_files(spark, tables).collect()}
+    assert got == _day_lines(_events(tables))
+
+
+def test_day_files_go_on_after_a_restart(spark, odd, tmp_path):
+    """Events delivered again after a stop, beside late ones, add only what is new."""
+    table = pq.read_table(f"{odd}/flume_events.parquet").slice(0, 60)
+    landed = tmp_path / "landed"
+    landed.mkdir()
+    for name, part in (("first", table.slice(0, 40)), ("second", table.slice(20, 40))):
+        pq.write_table(part, landed / f"{name}.parquet")
+        events = decoded_events(event_stream(spark, str(landed)))
+        J.stream_day_files(events, str(tmp_path / "days"), str(tmp_path / "checkpoint"), {"availableNow": True}).awaitTermination()
+    got = {(r["day"], r["line"]): r["copies"] for r in J.day_file_lines(spark, str(tmp_path / "days")).collect()}
+    rows = table.to_pylist()
+    assert got == _day_lines(rows)
