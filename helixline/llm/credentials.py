@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from math import log
 
@@ -20,11 +21,40 @@ FORMS = [
 RUN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 # Its hyphens stand at fixed places and say nothing about the rest, so the model doesn't see them.
 UUID = "(?i)([0-9a-f]{8})-([0-9a-f]{4})-([0-9a-f]{4})-([0-9a-f]{4})-([0-9a-f]{12})"
+SPANS = "array<struct<start:int,end:int,value:string>>"
+BLOCK = 200  # items of an array whose results are gathered together
 SAMPLE_ROWS = 2000  # different texts whose words teach the model what ordinary strings look like
 SMOOTHING = 10  # pairs of characters that the overall frequencies count for
 LEAST_RATIO = 0.5  # mean log-likelihood ratio for each pair of characters from which a run is a secret
 
 
+def running(items: Column, state: Column, advance: Callable, give: Callable, given: str) -> Column:
+    """What ``give(state, item)`` says of each item of an array, ``advance(state, item)`` being the next item's state.
+
+    ``given`` is the type of the array of results. Spark copies an array to append to it; so results are gathered in blocks, and an array
+    of many thousand items takes little more time for each than a short one.
+    """
+    def in_block(done: Column, x: Column) -> Column:
+        return F.struct(advance(done["state"], x).alias("state"), F.array_append(done["out"], give(done["state"], x)).alias("out"))
+
+    def over_blocks(all_items: Column) -> Column:
+        def add(done: Column, block: Column) -> Column:
+            start = F.struct(done["state"].alias("state"), F.array().cast(given).alias("out"))
+            own = F.aggregate(F.slice(all_items, block * BLOCK + 1, BLOCK), start, in_block)
+            return _bound(own, lambda o: F.struct(o["state"].alias("state"), F.array_append(done["out"], o["out"]).alias("out")))
+
+        blocks = F.sequence(F.lit(0), F.floor(F.size(all_items) / BLOCK).cast("int"))
+        start = F.struct(state.alias("state"), F.array().cast(f"array<{given}>").alias("out"))
+        return F.flatten(F.aggregate(blocks, start, add, lambda done: done["out"]))
+
+    return _bound(items, over_blocks)
+
+
+def _bound(value: Column, use: Callable) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def matches(text: str, pattern: str, group: int = 0, least: int = 1, hint: str = "") -> Column:
     """``array<struct<start, end, value>>`` of a pattern's matches, in code points, end exclusive.
 
@@ -34,20 +64,16 @@ def matches(text: str, pattern: str, group: int = 0, least: int = 1, hint: str =
     between = F.split(F.col(text), pattern, -1)
     whole = F.regexp_extract_all(F.col(text), F.lit(f"({pattern})"), F.lit(1))
     held = F.regexp_extract_all(F.col(text), F.lit(f"({pattern})"), F.lit(group + 1)) if group else whole
-    lengths = F.arrays_zip(between.alias("gap"), whole.alias("whole"), held.alias("held"))
-    spans = F.aggregate(
-        lengths,
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("spans")),
-        lambda done, x: F.struct(
-            (done.at + F.length(x["gap"]) + F.coalesce(F.length(x["whole"]), F.lit(0))).alias("at"),
-            F.when(F.length(x["held"]) >= least, F.array_append(done.spans, F.struct(
-                (done.at + F.length(x["gap"])).alias("start"),
-                (done.at + F.length(x["gap"]) + F.length(x["whole"])).alias("end"), x["held"].alias("value"),
-            ))).otherwise(done.spans).alias("spans"),
-        ),
-        lambda done: done.spans,
-    )
-    return F.when(F.col(text).rlike(hint or pattern) & F.col(text).rlike(pattern), spans).otherwise(F.array().cast("array<struct<start:int,end:int,value:string>>"))
+    parts = F.arrays_zip(between.alias("gap"), whole.alias("whole"), held.alias("held"))
+
+    def end(at: Column, x: Column) -> Column:
+        return at + F.length(x["gap"]) + F.coalesce(F.length(x["whole"]), F.lit(0))
+
+    def span(at: Column, x: Column) -> Column:
+        return F.when(F.length(x["held"]) >= least, F.struct((at + F.length(x["gap"])).alias("start"), end(at, x).alias("end"), x["held"].alias("value")))
+
+    spans = F.array_compact(running(parts, F.lit(0), end, span, SPANS))
+    return F.when(F.col(text).rlike(hint or pattern) & F.col(text).rlike(pattern), spans).otherwise(F.array().cast(SPANS))
 
 
 def character_model(docs: DataFrame) -> list[float]:
@@ -112,6 +138,20 @@ def _listed(spans: Column, rank: int, kind: str) -> Column:
         m.start.alias("start"), F.lit(rank).alias("rank"), m.end.alias("end"), F.lit(kind).alias("kind")))
 
 
+def _apart(runs: str, forms: str) -> Column:
+    """The runs that no form overlaps. Runs don't overlap each other.
+
+    Walking through the starts of forms and the ends of runs in order, a run is free if no form begun so far ends after the run's start.
+    """
+    events = F.sort_array(F.concat(
+        F.transform(forms, lambda f: F.struct(f.start.alias("at"), F.lit(True).alias("form"), f.start.alias("start"), f.end.alias("end"), F.lit("").alias("value"))),
+        F.transform(runs, lambda m: F.struct(m.end.alias("at"), F.lit(False).alias("form"), m.start.alias("start"), m.end.alias("end"), m.value.alias("value")))))
+    free = running(
+        events, F.lit(0), lambda furthest, x: F.when(x["form"], F.greatest(furthest, x["end"])).otherwise(furthest),
+        lambda furthest, x: F.when(~x["form"] & (furthest <= x["start"]), F.struct(x["start"].alias("start"), x["end"].alias("end"), x["value"].alias("value"))), SPANS)
+    return F.when((F.size(runs) > 0) & (F.size(forms) > 0), F.array_compact(free)).otherwise(F.col(runs))
+
+
 def find_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with ``secrets``: ``array<struct<start, rank, end, kind>>`` in order of position.
 
@@ -127,7 +167,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         pairs = F.filter(_pairs(F.regexp_replace(m.value, UUID, "$1$2$3$4$5")), lambda p: p.isNotNull())
         return F.aggregate(pairs, F.lit(0.0), lambda total, p: total + F.get(ratios, p)) >= LEAST_RATIO * F.size(pairs)
 
-    free = F.filter("_runs", lambda m: ~F.exists("_forms", lambda f: (f.start < m.end) & (m.start < f.end)) & likely_random(m))
+    free = F.filter(_apart("_runs", "_forms"), likely_random)
     more = _listed(free, len(FORMS), "random")
     return docs.withColumn("secrets", F.coalesce(F.array_sort(F.concat("_forms", more)), F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>"))).drop("_forms", "_runs")
 

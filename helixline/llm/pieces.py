@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from helixline.llm.shingles import mix
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_CELLS = 1 << 18  # characters of equal-length words that advance together
+_CELLS = 1 << 18  # characters of equal-length words that advance together, and pieces looked up at once
 _WORDS = 200_000  # distinct words whose pieces a task remembers before it starts afresh
 
 
@@ -94,25 +94,25 @@ class Pieces:
         """How many pieces each word gets, and the pieces of all. The words have one length and take each step at once."""
         codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(-1, length)
         # A written-out word mark is not a space; it matches no piece and is spelled in bytes.
-        codes = np.where(codes == 0x2581, 0, np.where(codes == 32, 0x2581, codes)).astype(np.uint64)
-        count = len(words)
-        best = np.full((length + 1, count), -np.inf)
+        codes = np.where(codes == 0x2581, 0, np.where(codes == 32, 0x2581, codes)).astype(np.uint64).T
+        count, width = len(words), min(self.longest, length)
+        rows = np.arange(count)
+        # Totals by position, behind as many places before the word as the longest piece has characters.
+        best = np.full((width + length + 1, count), -np.inf)
+        best[width] = 0
         back, piece = np.zeros((length + 1, count), np.int32), np.full((length + 1, count), -1, np.int32)
-        best[0] = 0
-        powers = np.multiply.accumulate(np.append(np.uint64(1), np.full(self.longest, _BASE)))
-        for end in range(1, length + 1):
-            best[end], back[end] = best[end - 1] + self.unknown_score, end - 1
-            value = np.zeros(count, np.uint64)
-            for start in range(end - 1, max(end - self.longest, 0) - 1, -1):
-                value = value + (codes[:, start] + np.uint64(1)) * powers[end - 1 - start]
-                key = mix(value)
-                at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-                score = np.where(self.keys[at] == key, best[start] + self.scores[at], -np.inf)
-                better = score > best[end]
-                best[end], back[end] = np.where(better, score, best[end]), np.where(better, start, back[end])
-                piece[end] = np.where(better, self.ids[at], piece[end])
+        step = max(1, _CELLS // (count * width))
+        for first in range(1, length + 1, step):
+            scores, ids = self._ending(codes, first, min(first + step, length + 1), width)
+            for end, (score, own) in enumerate(zip(scores, ids, strict=True), first):
+                totals = best[width + end - 1 : end - 1 : -1] + score
+                size = totals.argmax(0)
+                total, single = totals[size, rows], best[width + end - 1] + self.unknown_score
+                better = total > single
+                best[width + end], back[end] = np.where(better, total, single), np.where(better, end - 1 - size, end - 1)
+                piece[end] = np.where(better, own[size, rows], -1)
         # Follow the back pointers of all words together, then turn them round.
-        at, steps, rows = np.full(count, length), [], np.arange(count)
+        at, steps = np.full(count, length), []
         while (at > 0).any():
             live = at > 0
             steps.append(np.where(live, np.where(piece[at, rows] >= 0, piece[at, rows], -at - 1), np.iinfo(np.int32).min))
@@ -129,6 +129,23 @@ class Pieces:
         pieces[np.repeat(unknown, widths)] = [i for ids in spelled for i in ids]
         return np.bincount(of, widths, len(words)).astype(np.int64), pieces
 
+    def _ending(self, codes: np.ndarray, first: int, after: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Scores and ids of the pieces that end at each position from ``first`` on, by length; no piece scores minus infinity."""
+        shape = (after - first, width, codes.shape[1])
+        scores, ids = np.full(shape, -np.inf), np.zeros(shape, np.int32)
+        value, power = np.zeros((after - first, codes.shape[1]), np.uint64), np.uint64(1)
+        for size in range(1, width + 1):
+            skipped = max(size - first, 0)  # positions with fewer characters before them
+            if skipped >= after - first:
+                break
+            value[skipped:] += (codes[first + skipped - size : after - size] + np.uint64(1)) * power
+            power = np.uint64(int(power) * int(_BASE) % (1 << 64))
+            key = mix(value[skipped:])
+            at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+            scores[skipped:, size - 1] = np.where(self.keys[at] == key, self.scores[at], -np.inf)
+            ids[skipped:, size - 1] = self.ids[at]
+        return scores, ids
+
     def _spelled(self, char: str) -> list[int]:
         return [self.bytes[b] for b in char.encode("utf-8", "surrogatepass")] if self.bytes else [self.unknown]
 
