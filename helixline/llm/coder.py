@@ -3,26 +3,51 @@
 Each block of ids is coded on its own, from empty statistics, and carries a checksum. Blocks of
 about equal length advance together, one id each at a time, so numpy does the work of all at once.
 
-For every id the coder shares out its range between three predictions, by how often each kind was
-right so far at its present confidence: the id that last followed the previous two ids, the id that
-last followed the previous one, and a table of how frequent ids of each magnitude are.
+For every id the coder shares out its range between four predictions, by how often each was right
+so far when the first two were as sure as now: the id that last followed the previous two ids, the
+id that last followed the previous one, the block's latest ids by their frequency, and any id at all.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 
 BLOCK = 4096  # ids in a block at most
 LANES = 2048  # blocks that advance together at most
-_SLOTS = 2048  # remembered contexts of each order and block
-_TOP, _BOTTOM, _MASK = np.int64(1 << 24), np.int64(1 << 16), np.int64((1 << 32) - 1)
-# Magnitudes: the position of the highest bit and the two bits below it; then the first id and the
-# number of further bits of each.
-_FIRST = np.array([*range(8), *((4 + part) << bits for bits in range(1, 15) for part in range(4))], np.int64)
-_BITS = np.array([0] * 8 + [bits for bits in range(1, 15) for _ in range(4)], np.int64)
-MOST_ID = int(_FIRST[-1] + (1 << _BITS[-1]) - 1)
+_SLOTS = 1024  # remembered contexts of each order and block
+_HISTORY = 2048  # latest ids whose frequencies count
+_ID_BITS = 18
+MOST_ID = (1 << _ID_BITS) - 1
+_SHARES = 14  # bits of the shares of the four predictions
+_LEAST = 32  # share that each prediction keeps
+_RATE = 5  # shares move by 1/32 of the way to the prediction that was right
+_WORD = np.uint64(32)
+_FULL = np.uint64(1 << 32)
+
+
+def _first_shares() -> np.ndarray:
+    """Where the first three shares end, for each state of the two followers (see ``_Mixer.predict``)."""
+    ends = np.zeros((3, 32), np.int64)
+    for state in range(32):
+        two, one, same = state >> 3, state >> 1 & 3, state & 1
+        second = (0, 0.3, 0.6, 0.85)[two]
+        first = 0 if same else (0, 0.15, 0.3, 0.5)[one] * (1 - second)
+        rest = 1 - second - first
+        ends[:, state] = np.cumsum([second, first, rest / 2]) * ((1 << _SHARES) - 4 * _LEAST) + _LEAST * np.arange(1, 4)
+    return ends
+
+
+def _packed(ends: np.ndarray) -> np.ndarray:
+    """Three ends in one number, so that they are looked up at once."""
+    return ends[0] | ends[1] << 16 | ends[2] << 32
+
+
+_START = _packed(_first_shares())
+# Where the shares end if the prediction of each column takes all it can.
+_GOALS = np.array([[(1 << _SHARES) - (3 - k) * _LEAST if k >= right else (k + 1) * _LEAST for right in range(4)] for k in range(3)], np.int64)
 
 
 class _Mixer:
@@ -30,72 +55,76 @@ class _Mixer:
 
     def __init__(self, lanes: int):
         self.rows = np.arange(lanes)
-        self.next = np.full((2, lanes, _SLOTS), -1, np.int32)
-        self.trust = np.zeros((2, lanes, _SLOTS), np.int8)
-        # Right and wrong predictions of each order by confidence.
-        self.right, self.wrong = np.ones((2, lanes, 8), np.int64), np.full((2, lanes, 8), 4, np.int64)
-        self.counts = np.full((lanes, len(_FIRST)), 8, np.int64)
-        self.ends = np.cumsum(self.counts, 1)
-        self.last, self.before, self.steps = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64), 0
-
-    def shares(self, live: int) -> np.ndarray:
-        """Ends of the ranges of: the order-2 prediction, the order-1 prediction, and each magnitude."""
-        rows = self.rows[:live]
-        last, before = self.last[:live], self.before[:live]
-        self.slots = (last * 40503 + before * 30011 + 7) % _SLOTS, last % _SLOTS
-        self.guess = [self.next[k, rows, self.slots[k]] for k in (0, 1)]
-        self.level = [self.trust[k, rows, self.slots[k]] for k in (0, 1)]
-        total = self.ends[:live, -1]
-        wide = [np.where(self.guess[k] >= 0, np.minimum(total * self.right[k, rows, self.level[k]] // self.wrong[k, rows, self.level[k]] + 1, 12_000), 0) for k in (0, 1)]
-        wide[1] = np.where(self.guess[1] == self.guess[0], 0, wide[1])
-        ends = np.empty((live, 2 + len(_FIRST)), np.int64)
-        ends[:, 0], ends[:, 1] = wide[0], wide[0] + wide[1]
-        ends[:, 2:] = self.ends[:live] + ends[:, 1:2]
-        return ends
-
-    def learn(self, ids: np.ndarray, magnitude: np.ndarray) -> None:
-        live = len(ids)
-        rows = self.rows[:live]
-        for k in (0, 1):
-            slot, level, known = self.slots[k], self.level[k], self.guess[k] >= 0
-            hit = self.guess[k] == ids
-            self.right[k, rows, level] += hit & known
-            self.wrong[k, rows, level] += ~hit & known
-            self.next[k, rows, slot] = np.where(hit | (level < 2), ids, self.guess[k])
-            self.trust[k, rows, slot] = np.where(hit, np.minimum(level + 1, 7), level // 2)
-        self.counts[rows, magnitude] += 24
-        self.steps += 1
-        if self.steps % 16 == 0:
-            full = self.counts.sum(1) > 30_000
-            self.counts[full] = (self.counts[full] + 1) // 2
-            self.ends = np.cumsum(self.counts, 1)
-        self.before[:live], self.last[:live] = self.last[:live], ids
+        # By order and context, the id that followed last and, in the two lowest bits, how far it is trusted.
+        self.followers = np.full((2, lanes * _SLOTS), -4, np.int32)
+        self.ends = np.repeat(_START, lanes)
+        # The borders of the present shares, from 0 to all.
+        self.borders = np.zeros((5, lanes), np.int64)
+        self.borders[4] = 1 << _SHARES
+        self.last, self.before = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
+
+    def predict(self, live: int) -> list[np.ndarray]:
+        """The ids expected by order 2 and order 1."""
+        last, lanes, rows = self.last[:live], len(self.rows), self.rows[:live]
+        self.places = ((last * 40503 + self.before[:live] * 30011) >> 3 & _SLOTS - 1) * lanes + rows, (last & _SLOTS - 1) * lanes + rows
+        self.cells = [known[at] for known, at in zip(self.followers, self.places, strict=True)]
+        two, one = self.guesses = [cell >> 2 for cell in self.cells]
+        state = (self.cells[0] & 3) << 3 | (self.cells[1] & 3) << 1 | (two == one)
+        self.state = state * lanes + rows
+        ends = self.ends[self.state]
+        for k in range(3):
+            self.borders[k + 1, :live] = ends >> 16 * k & 0xFFFF
+        return self.guesses
+
+    def share(self, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and size of the share of the prediction that is right."""
+        at = right * len(self.rows) + self.rows[: len(right)]
+        begin = self.borders.ravel()[at]
+        return begin, self.borders.ravel()[at + len(self.rows)] - begin
+
+    def learn(self, ids: np.ndarray, right: np.ndarray) -> None:
+        for known, at, cell, guess in zip(self.followers, self.places, self.cells, self.guesses, strict=True):
+            trust = cell & 3
+            known[at] = np.where(guess == ids, cell + (trust < 3), np.where(trust == 3, cell - 2, ids << 2 | 1))
+        ends = self.borders[1:4, : len(ids)]
+        self.ends[self.state] = _packed(ends + ((_GOALS.take(right, 1) - ends) >> _RATE))
+        self.before[: len(ids)], self.last[: len(ids)] = self.last[: len(ids)], ids
 
 
 class _Range:
-    """The coder's state: a low end and a width for each block, 32 bits without carries."""
+    """The coder's state: a low end and a width for each block, 64 bits without carries."""
 
     def __init__(self, lanes: int):
-        self.low, self.width = np.zeros(lanes, np.int64), np.full(lanes, _MASK)
+        self.low, self.width = np.zeros(lanes, np.uint64), np.full(lanes, np.uint64((1 << 64) - 1))
 
-    def narrow(self, start: np.ndarray, size: np.ndarray, total: np.ndarray) -> None:
+    def narrow(self, start: np.ndarray, size: np.ndarray, bits: np.ndarray | int) -> np.ndarray:
+        """Keep ``size`` parts of 2^``bits`` from ``start`` on; returns how far the low ends moved."""
         live = len(start)
-        unit = self.width[:live] // total
-        self.low[:live] = (self.low[:live] + start * unit) & _MASK
-        self.width[:live] = size * unit
-
-    def ready(self, live: int):
-        """Blocks whose highest byte is settled, again and again until none is."""
-        while True:
-            low, width = self.low[:live], self.width[:live]
-            settled = (low ^ (low + width)) < _TOP
-            short = ~settled & (width < _BOTTOM)
-            at = np.flatnonzero(settled | short)
-            if not len(at):
-                return
-            self.width[:live] = np.where(short, -low & (_BOTTOM - 1), width)
-            yield at
-            self.low[at], self.width[at] = (self.low[at] << 8) & _MASK, (self.width[at] << 8) & _MASK
+        unit = self.width[:live] >> np.asarray(bits, np.uint64)
+        moved = start.astype(np.uint64) * unit
+        self.low[:live] += moved
+        self.width[:live] = size.astype(np.uint64) * unit
+        return moved
+
+    def shift(self, live: int) -> tuple[np.ndarray, np.ndarray]:
+        """Blocks whose high half is settled, and these halves. Once for each id keeps all widths above 2^32."""
+        at = np.flatnonzero(self.width[:live] < _FULL)
+        low, width = self.low[at], self.width[at]
+        # A range across a border of high halves ends there.
+        width = np.minimum(width, _FULL - (low & (_FULL - np.uint64(1))))
+        self.low[at], self.width[at] = low << _WORD, width << _WORD
+        return at, low >> _WORD
+
+
+def _spans(size: int) -> Iterator[tuple[int, int, int]]:
+    """Runs of steps, each with the number of ids before it whose frequencies it uses, a power of two or none."""
+    stops = sorted({0, size, *(s for s in (16, 32, 64, 128, 256) if s < size), *range(512, size, 512)})
+    for start, stop in zip(stops, stops[1:], strict=False):
+        yield start, stop, min(1 << start.bit_length() - 1, _HISTORY) if start else 0
+
+
+def _live(sizes: np.ndarray, step: int) -> int:
+    return int(np.searchsorted(-sizes, -step, "left"))
 
 
 def compress(blocks: list[np.ndarray]) -> list[bytes]:
@@ -107,80 +136,98 @@ def compress(blocks: list[np.ndarray]) -> list[bytes]:
     for start in range(0, len(order), LANES):
         part = order[start : start + LANES]
         sizes = np.array([len(blocks[i]) for i in part])
-        ids = np.zeros((len(part), max(sizes[0], 1)), np.int64)
+        ids = np.zeros((len(part), sizes[0]), np.int32)
         for row, i in enumerate(part):
             ids[row, : sizes[row]] = blocks[i]
-        magnitudes = np.searchsorted(_FIRST, ids, "right") - 1
+        widest = np.array([int(most).bit_length() for most in ids.max(1, initial=0)])
         mixer, coder = _Mixer(len(part)), _Range(len(part))
-        written, at = np.zeros((len(part), 4 * ids.shape[1] + 16), np.uint8), np.zeros(len(part), np.int64)
-
-        def flush(live: int, coder=coder, written=written, at=at) -> None:
-            for rows in coder.ready(live):
-                written[rows, at[rows]] = coder.low[rows] >> 24
+        written, at = np.zeros((len(part), sizes[0] + 1), "<u4"), np.zeros(len(part), np.int64)
+        for first, stop, known in _spans(sizes[0]):
+            places, counts = _frequencies(ids[: _live(sizes, first)], first, stop, known)
+            coming = np.ascontiguousarray(ids[:, first:stop].T)
+            for step in range(first, stop):
+                live = _live(sizes, step)
+                own, place, count = (table[step - first, :live] for table in (coming, places, counts))
+                two, one = mixer.predict(live)
+                right = np.where(own == two, 0, np.where(own == one, 1, np.where(count > 0, 2, 3)))
+                coder.narrow(*mixer.share(right), _SHARES)
+                often, rare = right == 2, right == 3
+                bits = often * (known.bit_length() - 1) + rare * widest[:live]
+                coder.narrow(often * place + rare * own, np.where(often, count, 1), bits)
+                rows, halves = coder.shift(live)
+                written[rows, at[rows]] = halves
                 at[rows] += 1
-
-        for step in range(sizes[0]):
-            live = int(np.searchsorted(-sizes, -step, "left"))
-            own, magnitude = ids[:live, step], magnitudes[:live, step]
-            ends = mixer.shares(live)
-            symbol = np.where(own == mixer.guess[0], 0, np.where(own == mixer.guess[1], 1, magnitude + 2))
-            end = ends[mixer.rows[:live], symbol]
-            begin = np.where(symbol > 0, ends[mixer.rows[:live], np.maximum(symbol - 1, 0)], 0)
-            coder.narrow(begin, end - begin, ends[:, -1])
-            flush(live)
-            rest = np.where(symbol > 1, _BITS[magnitude], 0)
-            coder.narrow(np.where(symbol > 1, own - _FIRST[magnitude], 0), np.ones(live, np.int64), 1 << rest)
-            flush(live)
-            mixer.learn(own, magnitude)
+                mixer.learn(own, right)
+        # The first multiple of 2^32 in the range tells the rest.
+        written[mixer.rows, at] = (coder.low + (_FULL - np.uint64(1))) >> _WORD
         for row, i in enumerate(part):
-            tail = int(coder.low[row]).to_bytes(4, "big")
-            check = zlib.crc32(blocks[i].astype("<u4").tobytes())
-            out[i] = len(blocks[i]).to_bytes(4, "little") + check.to_bytes(4, "little") + written[row, : at[row]].tobytes() + tail
+            head = np.array([sizes[row] | int(widest[row]) << 24, zlib.crc32(blocks[i].astype("<u4").tobytes())], "<u4")
+            out[i] = head.tobytes() + written[row, : at[row] + 1].tobytes()
     return out
 
 
+def _frequencies(ids: np.ndarray, first: int, stop: int, known: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each id from ``first`` to ``stop``, by step and block: its place among the sorted ``known`` ids before, and how often it is there."""
+    places, counts = np.zeros((2, len(ids), stop - first), np.int32)
+    if known:
+        for row, past in enumerate(np.sort(ids[:, first - known : first], 1)):
+            own = ids[row, first:stop]
+            places[row] = past.searchsorted(own)
+            counts[row] = past.searchsorted(own, "right") - places[row]
+    return np.ascontiguousarray(places.T), np.ascontiguousarray(counts.T)
+
+
 def expand(coded: list[bytes]) -> list[np.ndarray]:
     """The ids of each coded block; a block that doesn't match its checksum is an error."""
     out: list[np.ndarray] = [np.empty(0, np.uint32)] * len(coded)
-    lengths = [int.from_bytes(c[:4], "little") for c in coded]
-    order = sorted(range(len(coded)), key=lambda i: -lengths[i])
+    heads = np.array([np.frombuffer(c, "<u4", 2) for c in coded], np.int64).reshape(-1, 2)
+    lengths = heads[:, 0] & 0xFFFFFF
+    order = np.argsort(-lengths, kind="stable")
     for start in range(0, len(order), LANES):
         part = order[start : start + LANES]
-        sizes = np.array([lengths[i] for i in part])
-        data = np.zeros((len(part), max(len(coded[i]) for i in part) + 4), np.int64)
+        sizes, widest = lengths[part], heads[part, 0] >> 24
+        data = np.zeros((len(part), max(len(coded[i]) for i in part) // 4 + 2), np.uint64)
         for row, i in enumerate(part):
-            data[row, : len(coded[i]) - 8] = np.frombuffer(coded[i], np.uint8, offset=8)
-        mixer, coder, at = _Mixer(len(part)), _Range(len(part)), np.full(len(part), 4)
-        code = data[:, 0] << 24 | data[:, 1] << 16 | data[:, 2] << 8 | data[:, 3]
-        ids = np.zeros((len(part), max(sizes[0], 1)), np.int64)
-
-        def refill(live: int, coder=coder, data=data, at=at, code=code) -> None:
-            for rows in coder.ready(live):
-                code[rows] = (code[rows] << 8 | data[rows, at[rows]]) & _MASK
+            data[row, : len(coded[i]) // 4 - 2] = np.frombuffer(coded[i], "<u4", offset=8)
+        mixer, coder, at = _Mixer(len(part)), _Range(len(part)), np.full(len(part), 2)
+        # How far the coded number lies above the low end of each range.
+        above = data[:, 0] << _WORD | data[:, 1]
+        ids = np.zeros((sizes[0], len(part)), np.int32)
+
+        def place(bits: np.ndarray | int, live: int, coder=coder, above=above) -> np.ndarray:
+            found = above[:live] // (coder.width[:live] >> np.asarray(bits, np.uint64))
+            return np.minimum(found, (np.uint64(1) << np.asarray(bits, np.uint64)) - np.uint64(1)).astype(np.int64)
+
+        for first, stop, known in _spans(sizes[0]):
+            width = max(known, 1)
+            past = np.sort(ids[first - known : first, : _live(sizes, first)].T, 1) if known else np.zeros((len(part), 1), np.int32)
+            # Where the run of equal ids around each place starts and ends.
+            index, edge = np.arange(width, dtype=np.int32), past[:, 1:] != past[:, :-1]
+            starts, stops = np.zeros(past.shape, np.int32), np.full(past.shape, width, np.int32)
+            np.maximum.accumulate(edge * index[1:], 1, out=starts[:, 1:])
+            np.minimum.accumulate(np.where(edge, index[1:], width)[:, ::-1], 1, out=stops[:, -2::-1])
+            past, starts, stops = past.ravel(), starts.ravel(), stops.ravel()
+            for step in range(first, stop):
+                live = _live(sizes, step)
+                two, one = mixer.predict(live)
+                inside = place(_SHARES, live)
+                right = sum(inside >= border[:live] for border in mixer.borders[1:4])
+                above[:live] -= coder.narrow(*mixer.share(right), _SHARES)
+                often, rare = right == 2, right == 3
+                bits = often * (width.bit_length() - 1) + rare * widest[:live]
+                inner = place(bits, live)
+                run = mixer.rows[:live] * width + often * inner
+                own = np.where(often, past[run], np.where(rare, inner, np.where(right == 0, two, one)))
+                begin = np.where(often, starts[run], inner)
+                above[:live] -= coder.narrow(begin, np.where(often, stops[run] - begin, 1), bits)
+                rows, _ = coder.shift(live)
+                above[rows] = above[rows] << _WORD | data[rows, at[rows]]
                 at[rows] += 1
-
-        def place(total: np.ndarray, coder=coder, code=code) -> np.ndarray:
-            live = len(total)
-            return np.minimum(((code[:live] - coder.low[:live]) & _MASK) // (coder.width[:live] // total), total - 1)
-
-        for step in range(sizes[0]):
-            live = int(np.searchsorted(-sizes, -step, "left"))
-            ends = mixer.shares(live)
-            symbol = (ends <= place(ends[:, -1])[:, None]).sum(1)
-            end = ends[mixer.rows[:live], symbol]
-            begin = np.where(symbol > 0, ends[mixer.rows[:live], np.maximum(symbol - 1, 0)], 0)
-            coder.narrow(begin, end - begin, ends[:, -1])
-            refill(live)
-            magnitude = np.maximum(symbol - 2, 0)
-            total = 1 << np.where(symbol > 1, _BITS[magnitude], 0)
-            rest = place(total)
-            coder.narrow(rest, np.ones(live, np.int64), total)
-            refill(live)
-            own = np.where(symbol == 0, mixer.guess[0], np.where(symbol == 1, mixer.guess[1], _FIRST[magnitude] + rest))
-            mixer.learn(own, np.searchsorted(_FIRST, own, "right") - 1)
-            ids[:live, step] = own
+                mixer.learn(own, right)
+                ids[step, :live] = own
+        ids = np.ascontiguousarray(ids.T)
         for row, i in enumerate(part):
             out[i] = ids[row, : sizes[row]].astype("<u4")
-            if zlib.crc32(out[i].tobytes()) != int.from_bytes(coded[i][4:8], "little"):
+            if zlib.crc32(out[i].tobytes()) != heads[i, 1]:
                 raise ValueError("a block of token ids is damaged")
     return out

@@ -7,54 +7,46 @@ they can lie in any store it reaches and a lost executor leaves no partial file
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from helixline.llm.coder import BLOCK, LANES, compress, expand
+from helixline.llm.words import WordIds, in_batches, kept_in_worker, library_encoder
 from helixline.session import work_path
 
 RUN = BLOCK * LANES  # token ids in a row, beyond which it ends with the document
-WORDS = 400_000  # words whose ids a task remembers at most
-# How byte-level BPE splits a text before merging; no merge crosses these pieces.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-class Encoder:
-    """Token ids of texts by a byte-level BPE of the ``tokenizers`` library; each distinct word is encoded once."""
-
-    def __init__(self, definition: str):
-        import regex
-        from tokenizers import Tokenizer
-
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks already use the cores
-        self.tokenizer, self.split = Tokenizer.from_str(definition), regex.compile(SPLIT)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.places: dict[str, int] = {}
-        self.known: list[list[int]] = []
-
-    def __call__(self, texts: list[str], end: int) -> list[np.ndarray]:
-        """The ids of each text, followed by ``end``. A special token's own string in a text counts as that token."""
-        if len(self.places) > WORDS:
-            self.places, self.known = {}, []
-        places, found = self.places, []
-        for text in texts:
-            words = [] if any(s in text for s in self.special) else self.split.findall(text)
-            found.append([places.setdefault(w, len(places)) for w in words])
-        fresh = list(places)[len(self.known) :]
-        self.known += [e.ids for e in self.tokenizer.encode_batch(fresh, add_special_tokens=False)]
-        known, out = self.known, []
-        for text, own in zip(texts, found, strict=True):
-            ids = [i for at in own for i in known[at]] if own or not text else self.tokenizer.encode(text, add_special_tokens=False).ids
-            out.append(np.array([*ids, end], np.uint32))
-        return out
+_START = "\x01"  # marks the first word of a text, the only one without a space before it
+# Texts that can't be cut at each space: byte-level BPE joins a space with white space that follows it.
+_RUNS = rf" [\x09-\x0d\x1c-\x20\x{{85}}\pZ]|(?s:.){_START}"
+_ROW = pa.schema([("part", pa.int32()), ("run", pa.int32()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("n_tokens", pa.int64()), ("blocks", pa.list_(pa.binary()))])
+
+
+def text_encoder(definition: str) -> WordIds:
+    """Token ids of texts that start with the mark ``_START``, by a tokenizer of the ``tokenizers`` library.
+
+    Each distinct word is encoded once if the tokenizer splits texts as byte-level BPE does by default; others get whole
+    texts. A special token's own string in a text counts as that token.
+    """
+    from tokenizers import Tokenizer
+
+    tokenizer, parts = Tokenizer.from_str(definition), json.loads(definition)
+    splits = parts.get("pre_tokenizer") or {}
+    by_word = splits.get("type") == "ByteLevel" and splits.get("use_regex", True) and not splits.get("add_prefix_space") and not parts.get("normalizer")
+    special = [re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
+    encode = library_encoder(tokenizer)
+    return WordIds(lambda words: encode([word[1:] if word.startswith(_START) else " " + word for word in words]), whole="|".join([_RUNS, *special]) if by_word else _START)
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end: int) -> None:
@@ -65,35 +57,37 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end: int) -> N
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
+    known = kept_in_worker(docs.sparkSession, lambda: text_encoder(definition))
+
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, part = known(), TaskContext.get().partitionId()
+        run, names, sizes, size, at = [], [], [], 0, 0
+
+        def done() -> pa.RecordBatch:
+            ids = np.concatenate(run)
+            blocks = compress([ids[i : i + BLOCK] for i in range(0, len(ids), BLOCK)])
+            return pa.RecordBatch.from_pylist([{"part": part, "run": at, "doc_ids": names, "sizes": sizes, "n_tokens": len(ids), "blocks": blocks}], _ROW)
 
-    def coded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part = Encoder(definition), TaskContext.get().partitionId()
-        run, names, size, at = [], [], 0, 0
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                rows = batch.iloc[start : start + 500]
-                run += encoder([text or "" for text in rows["text"]], end)
-                names += rows["doc_id"].tolist()
-                size = sum(map(len, run[-len(rows) :])) + size
+            doc_ids, texts = batch.column("doc_id").to_pylist(), batch.column("text").fill_null("")
+            for rows in in_batches(texts):
+                ((ids, counts),) = encoder(pc.binary_join_element_wise(_START, texts[rows], ""))
+                run.append(np.insert(ids, np.cumsum(counts), end).astype(np.uint32))
+                names += doc_ids[rows]
+                sizes += (counts + 1).tolist()
+                size += len(run[-1])
                 if size >= RUN:
-                    yield _row(part, at, names, run)
-                    run, names, size, at = [], [], 0, at + 1
+                    yield done()
+                    run, names, sizes, size, at = [], [], [], 0, at + 1
         if run:
-            yield _row(part, at, names, run)
+            yield done()
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
-    ordered.mapInPandas(coded, "part int, run int, doc_ids array<long>, sizes array<long>, n_tokens long, blocks array<binary>").write.parquet(path)
-
-
-def _row(part: int, at: int, names: list, run: list[np.ndarray]) -> pd.DataFrame:
-    ids = np.concatenate(run)
-    blocks = compress([ids[i : i + BLOCK] for i in range(0, len(ids), BLOCK)])
-    names = [None if name != name or name is None else int(name) for name in names]
-    return pd.DataFrame({"part": [part], "run": [at], "doc_ids": [names], "sizes": [[len(own) for own in run]], "n_tokens": [len(ids)], "blocks": [blocks]})
+    ordered.mapInArrow(coded, "part int, run int, doc_ids array<long>, sizes array<long>, n_tokens long, blocks array<binary>").write.parquet(path)
 
 
-def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """What token files hold, per document: ``doc_id, start`` (ids before it), ``n_tokens, ids_crc32`` and ``ids``.
+def read_tokens(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
+    """What token files hold, per document: ``doc_id, start`` (ids before it), ``n_tokens, ids_crc32`` and, if asked for, ``ids``.
 
     The checksum is that of the ids as little-endian unsigned 32-bit integers. A damaged block fails the read.
     """
@@ -113,12 +107,13 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 own = np.split(ids, ends[:-1])
                 for start in range(0, len(own), 2000):
                     part = slice(start, start + 2000)
-                    yield pd.DataFrame({
+                    found = pd.DataFrame({
                         "doc_id": pd.array([None if i is None or i != i else int(i) for i in row.doc_ids[part]], "Int64"), "start": row.start + ends[part] - sizes[part],
-                        "n_tokens": sizes[part], "ids_crc32": [zlib.crc32(i.tobytes()) for i in own[part]], "ids": pd.Series([i.astype(np.int32) for i in own[part]], dtype=object),
+                        "n_tokens": sizes[part], "ids_crc32": [zlib.crc32(i.tobytes()) for i in own[part]],
                     })
+                    yield found.assign(ids=pd.Series([i.astype(np.int32) for i in own[part]], dtype=object)) if with_ids else found
 
-    return rows.join(starts, ["part", "run"]).mapInPandas(documents, "doc_id long, start long, n_tokens long, ids_crc32 long, ids array<int>")
+    return rows.join(starts, ["part", "run"]).mapInPandas(documents, "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids)
 
 
 def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
@@ -126,4 +121,4 @@ def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
     path = work_path(spark, "llm", f"tokens-{uuid.uuid4().hex}")
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     write_tokens(spark.read.parquet(f"{tables}/documents.parquet"), path, tokenizer, end=2)
-    return read_tokens(spark, path).drop("ids")
+    return read_tokens(spark, path, with_ids=False)
