@@ -1,8 +1,8 @@
-"""SentencePiece encoding and decoding by a Viterbi search that advances many words together.
+"""SentencePiece encoding and decoding; words of one length advance together.
 
-The search finds the pieces with the highest total score, as unigram models define it. The pieces
-of a BPE model carry merge ranks instead of scores; here rank ``r`` counts as ``-log(r + 2)``, so ids
-are of the model's vocabulary and decode to the text, but a word may be cut differently than by merges.
+Unigram models define the pieces of a word as those with the highest total score, which a Viterbi
+search finds. BPE models define them by merges: the two neighbours whose union scores highest become
+one piece, again and again. No search over totals repeats that, so their words are merged instead.
 """
 
 from __future__ import annotations
@@ -10,8 +10,8 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 from itertools import islice
-from math import log
 
 import numpy as np
 import pandas as pd
@@ -21,6 +21,7 @@ from helixline.llm.shingles import mix
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _CELLS = 1 << 18  # characters of equal-length words that advance together, and pieces looked up at once
+_LONG = 400  # characters of a word from which on its merges wait in a heap
 _WORDS = 200_000  # distinct words whose pieces a task remembers before it starts afresh
 
 
@@ -29,11 +30,10 @@ class Pieces:
 
     def __init__(self, pieces: list[tuple[str, float, int]], is_bpe: bool):
         normal = {i for i, (_, _, kind) in enumerate(pieces) if kind in (1, 4)}
-        rank = {i: r for r, i in enumerate(sorted(normal, key=lambda i: (-pieces[i][1], i)))}
-        score = {i: -log(rank[i] + 2) if is_bpe else pieces[i][1] for i in normal}
+        self.merged = {pieces[i][0]: pieces[i][1] for i in normal} if is_bpe else {}
         ids = np.array(sorted(normal, key=lambda i: _hash_of(pieces[i][0])))
         self.keys = np.array([_hash_of(pieces[i][0]) for i in ids], np.uint64)
-        self.ids, self.scores = ids.astype(np.int32), np.array([score[i] for i in ids])
+        self.ids, self.scores = ids.astype(np.int32), np.array([pieces[i][1] for i in ids])
         self.longest = max(len(pieces[i][0]) for i in normal)
         self.unknown_score = float(self.scores.min()) - 10
         self.unknown = next((i for i, p in enumerate(pieces) if p[2] == 2), 0)
@@ -75,7 +75,7 @@ class Pieces:
             step = max(1, _CELLS // length)
             for start in range(0, len(same), step):
                 part = same[start : start + step]
-                own_sizes, own = self._search([words[i] for i in part], length)
+                own_sizes, own = (self._merge if self.merged else self._search)([words[i] for i in part], length)
                 order.append(part)
                 new_sizes.append(own_sizes)
                 flat.append(own)
@@ -92,9 +92,7 @@ class Pieces:
 
     def _search(self, words: list[str], length: int) -> tuple[np.ndarray, np.ndarray]:
         """How many pieces each word gets, and the pieces of all. The words have one length and take each step at once."""
-        codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(-1, length)
-        # A written-out word mark is not a space; it matches no piece and is spelled in bytes.
-        codes = np.where(codes == 0x2581, 0, np.where(codes == 32, 0x2581, codes)).astype(np.uint64).T
+        codes = _codes(words, length)
         count, width = len(words), min(self.longest, length)
         rows = np.arange(count)
         # Totals by position, behind as many places before the word as the longest piece has characters.
@@ -119,8 +117,76 @@ class Pieces:
             at = np.where(live, back[at, rows], 0)
         path = np.array(steps[::-1], np.int64).T
         of, steps_at = np.nonzero(path > np.iinfo(np.int32).min)
-        found = path[of, steps_at]
-        # Characters without a piece are spelled out.
+        return self._spell(words, of, path[of, steps_at])
+
+    def _merge(self, words: list[str], length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The same for BPE models. Words that still merge have equally many parts, so each step joins two parts in all of them."""
+        if length >= _LONG:
+            borders = [self._merge_long(word.replace("▁", "\0").replace(" ", "▁")) for word in words]
+            found = [(np.full(len(b) - 1, at), np.array(b[:-1]), np.array(b[1:])) for at, b in enumerate(borders)]
+        codes = _codes(words, length)
+        # Hashes of each word's first characters; those of any part follow from two of them.
+        sums, powers = np.zeros((length + 1, len(words)), np.uint64), np.multiply.accumulate(np.array([1] + [_BASE] * length, np.uint64))
+        for at in range(length):
+            sums[at + 1] = sums[at] * _BASE + codes[at] + np.uint64(1)
+
+        def look_up(rows: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            key = mix(sums[end, rows] - sums[start, rows] * powers[end - start])
+            at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+            return at, self.keys[at] == key
+
+        def score(rows: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+            at, known = look_up(rows, start, end)
+            return np.where(known, self.scores[at], -np.inf)
+
+        if length < _LONG:
+            found, rows = [], np.arange(len(words))
+            parts = np.tile(np.arange(length + 1), (len(words), 1))
+            # Scores of neighbours' unions, with a place at each end that never merges.
+            unions = np.full((len(words), length + 1), -np.inf)
+            unions[:, 1:-1] = score(rows[:, None], parts[:, :-2], parts[:, 2:])
+            while len(rows):
+                at = unions.argmax(1)
+                ended = unions[np.arange(len(rows)), at] == -np.inf
+                if ended.any():
+                    done = parts[ended]
+                    found.append((np.repeat(rows[ended], done.shape[1] - 1), done[:, :-1].ravel(), done[:, 1:].ravel()))
+                    rows, parts, unions, at = rows[~ended], parts[~ended], unions[~ended], at[~ended]
+                if len(rows):
+                    kept = np.arange(parts.shape[1]) != at[:, None]
+                    parts, unions = parts[kept].reshape(len(rows), -1), unions[kept].reshape(len(rows), -1)
+                    for border in (at - 1, at):  # the borders of the new part
+                        inner = np.flatnonzero((border > 0) & (border < parts.shape[1] - 1))
+                        b = border[inner]
+                        unions[inner, b] = score(rows[inner], parts[inner, b - 1], parts[inner, b + 1])
+        of, start, end = (np.concatenate(column) for column in zip(*found, strict=True))
+        order = np.lexsort((start, of))
+        of, start, end = of[order], start[order], end[order]
+        at, known = look_up(of, start, end)
+        return self._spell(words, of, np.where(known, self.ids[at], -start - 2))
+
+    def _merge_long(self, word: str) -> list[int]:
+        """Borders of a word's pieces, in time that grows with its length."""
+        size, merged = len(word), self.merged
+        after, before = [*range(1, size + 1), size], list(range(-1, size))
+        heap = [(-merged[word[i : i + 2]], i, i + 2) for i in range(size - 1) if word[i : i + 2] in merged]
+        heapify(heap)
+        while heap:
+            _, start, end = heappop(heap)
+            middle = after[start]
+            if middle < 0 or middle >= end or after[middle] != end:
+                continue  # one of the two parts has changed since
+            after[start], after[middle], before[end] = end, -1, start
+            for left, right in ((before[start], end), (start, after[end])):
+                if left >= 0 and right - left > end - start and word[left:right] in merged:
+                    heappush(heap, (-merged[word[left:right]], left, right))
+        borders = [0]
+        while borders[-1] < size:
+            borders.append(after[borders[-1]])
+        return borders
+
+    def _spell(self, words: list[str], of: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Spell out characters without a piece, given as minus their position minus 2."""
         unknown = found < 0
         spelled = [self._spelled(words[word][-at - 2]) for word, at in zip(of[unknown].tolist(), found[unknown].tolist(), strict=True)]
         widths = np.ones(len(found), np.int64)
@@ -155,6 +221,12 @@ class Pieces:
         return text[1:] if text.startswith(" ") else text
 
 
+def _codes(words: list[str], length: int) -> np.ndarray:
+    """Characters of the words by position. A written-out word mark is not a space; it matches no piece and is spelled in bytes."""
+    codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(-1, length)
+    return np.where(codes == 0x2581, 0, np.where(codes == 32, 0x2581, codes)).astype(np.uint64).T
+
+
 def _hash_of(piece: str) -> np.uint64:
     with np.errstate(over="ignore"):
         value, power = np.uint64(0), np.uint64(1)
