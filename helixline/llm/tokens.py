@@ -22,11 +22,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from helixline.llm.coder import BLOCK, LANES, compress, expand
-from helixline.llm.words import WordIds, in_batches, kept_in_worker, library_encoder
+from helixline.llm.coder import BLOCK, compress, expand
+from helixline.llm.words import Encode, WordIds, in_batches, kept_in_worker, library_encoder
 from helixline.session import work_path
 
-RUN = BLOCK * LANES  # token ids in a row, beyond which it ends with the document
+RUN = 2 * BLOCK  # token ids in a row, beyond which it ends with the document
 _START = "\x01"  # marks the first word of a text, the only one without a space before it
 # Texts that can't be cut at each space: byte-level BPE joins a space with white space that follows it.
 _RUNS = rf" [\x09-\x0d\x1c-\x20\x{{85}}\pZ]|(?s:.){_START}"
@@ -44,9 +44,39 @@ def text_encoder(definition: str) -> WordIds:
     tokenizer, parts = Tokenizer.from_str(definition), json.loads(definition)
     splits = parts.get("pre_tokenizer") or {}
     by_word = splits.get("type") == "ByteLevel" and splits.get("use_regex", True) and not splits.get("add_prefix_space") and not parts.get("normalizer")
-    special = [re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
+    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     encode = library_encoder(tokenizer)
-    return WordIds(lambda words: encode([word[1:] if word.startswith(_START) else " " + word for word in words]), whole="|".join([_RUNS, *special]) if by_word else _START)
+    if not by_word or any(" " in content for content in special):
+        return WordIds(lambda texts: encode([text[1:] for text in texts]), whole=_START)
+    return WordIds(_word_encoder(tokenizer, encode), whole="|".join([_RUNS, *map(re.escape, special)]))
+
+
+def _word_encoder(tokenizer, encode: Encode) -> Encode:
+    """Encode words as they are after a space, or without one if they start with ``_START``, by a byte-level BPE."""
+    vocabulary = tokenizer.get_vocab()
+    spaced = np.zeros(max(vocabulary.values()) + 1, bool)
+    spaced[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
+
+    def after_spaces(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        # One text of all words takes half the time; only the first id of each starts with a space.
+        ids = np.array(tokenizer.encode_batch_fast([" " + " ".join(words)], add_special_tokens=False)[0].ids, np.int64)
+        starts = np.flatnonzero(spaced[ids])
+        return (ids, np.diff(starts, append=len(ids))) if len(starts) == len(words) else encode([" " + word for word in words])
+
+    def every(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        first = np.array([word.startswith(_START) for word in words])
+        others = [word for word in words if not word.startswith(_START)]
+        found = [after_spaces(others[start : start + 10_000]) for start in range(0, len(others), 10_000)]
+        counts = np.zeros(len(words), np.int64)
+        counts[~first] = np.concatenate([counts[:0], *(n for _, n in found)])
+        ids = np.concatenate([counts[:0], *(part for part, _ in found)])
+        if first.any():
+            places = np.cumsum(counts)[first]
+            own, counts[first] = encode([word[1:] for word in words if word.startswith(_START)])
+            ids = np.insert(ids, np.repeat(places, counts[first]), own)
+        return ids, counts
+
+    return every
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end: int) -> None:
@@ -65,7 +95,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end: int) -> N
 
         def done() -> pa.RecordBatch:
             ids = np.concatenate(run)
-            blocks = compress([ids[i : i + BLOCK] for i in range(0, len(ids), BLOCK)])
+            blocks = compress(np.array_split(ids, -(-len(ids) // BLOCK)))
             return pa.RecordBatch.from_pylist([{"part": part, "run": at, "doc_ids": names, "sizes": sizes, "n_tokens": len(ids), "blocks": blocks}], _ROW)
 
         for batch in batches:
